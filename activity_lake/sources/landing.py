@@ -34,32 +34,30 @@ _HEADER_SCHEMA = StructType([StructField("uri", StringType()), StructField("head
 _HEADER_PEEK_BYTES = 1 << 16
 
 
-def _first_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Read the first line of each file named in a batch of URIs."""
-    from pyarrow import fs as pafs
-
-    for batch in batches:
-        heads = []
-        for uri in batch["uri"]:
-            filesystem, path = pafs.FileSystem.from_uri(uri)
-            with filesystem.open_input_stream(path) as f:
-                data = f.read(_HEADER_PEEK_BYTES)
-            if not data:
-                heads.append(None)
-                continue
-            line = data.split(b"\n", 1)[0]
-            heads.append(line.decode("utf-8", errors="replace"))
-        yield pd.DataFrame({"uri": batch["uri"], "header_line": heads})
-
-
 def read_file_headers(spark: SparkSession, uris: DataFrame) -> DataFrame:
     """First line of each file in column ``uri``; null for empty files.
 
     The peek is spread over tasks, so a landing folder of many files is
     checked in parallel; each task reads at most the first 64 KiB of a file.
     """
+    peek = _HEADER_PEEK_BYTES
+
+    # Defined here so that it is shipped to the Python workers by value.
+    def first_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyarrow import fs as pafs
+
+        for batch in batches:
+            heads = []
+            for uri in batch["uri"]:
+                filesystem, path = pafs.FileSystem.from_uri(uri)
+                with filesystem.open_input_stream(path) as f:
+                    data = f.read(peek)
+                line = data.split(b"\n", 1)[0] if data else None
+                heads.append(None if line is None else line.decode("utf-8", errors="replace"))
+            yield pd.DataFrame({"uri": batch["uri"], "header_line": heads})
+
     n = max(1, min(spark.sparkContext.defaultParallelism, 256))
-    return uris.select("uri").repartition(n).mapInPandas(_first_lines, _HEADER_SCHEMA)
+    return uris.select("uri").repartition(n).mapInPandas(first_lines, _HEADER_SCHEMA)
 
 
 def list_landing(spark: SparkSession, root: str, headers: bool = True) -> DataFrame:
