@@ -30,17 +30,23 @@ def _as_col(c) -> Column:
 
 
 def event_epoch_seconds(text) -> Column:
-    """Epoch seconds named by event time text, or null when it is unreadable."""
+    """Epoch seconds named by event time text, or null when it is unreadable.
+
+    One regular-expression test checks the shape; the fields are then cut
+    out by position, so each row costs a single regex match.
+    """
     t = F.trim(_as_col(text))
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, EVENT_TIME_PATTERN, i)
+    def cut(pos: int, length: int) -> Column:
+        return F.substring(t, pos, length)
 
-    day = F.try_to_date(F.concat_ws("-", part(1), part(2), part(3)), "yyyy-MM-dd")
-    hh, mi, ss = part(4).cast("int"), part(5).cast("int"), part(6).cast("int")
-    off_h = F.coalesce(F.nullif(part(9), F.lit("")).cast("int"), F.lit(0))
-    off_m = F.coalesce(F.nullif(part(10), F.lit("")).cast("int"), F.lit(0))
-    sign = F.when(part(8) == "-", F.lit(-1)).otherwise(F.lit(1))
+    day = F.try_to_date(cut(1, 10), "yyyy-MM-dd")
+    hh, mi, ss = cut(12, 2).cast("int"), cut(15, 2).cast("int"), cut(18, 2).cast("int")
+    zone = F.substring(t, 20, 6)
+    has_offset = zone.startswith("+") | zone.startswith("-")
+    off_h = F.when(has_offset, F.substring(zone, 2, 2).cast("int")).otherwise(F.lit(0))
+    off_m = F.when(has_offset, F.substring(zone, 5, 2).cast("int")).otherwise(F.lit(0))
+    sign = F.when(zone.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
     offset = sign * (off_h * 3600 + off_m * 60)
     readable = (
         t.rlike(EVENT_TIME_PATTERN)
@@ -48,8 +54,8 @@ def event_epoch_seconds(text) -> Column:
         & (hh < 24)
         & (mi < 60)
         & (ss < 60)
-        & (off_m < 60)
         & (off_h < 24)
+        & (off_m < 60)
     )
     epoch = F.unix_date(day).cast("long") * _SECONDS_PER_DAY + hh * 3600 + mi * 60 + ss - offset
     return F.when(readable, epoch)

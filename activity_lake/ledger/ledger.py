@@ -39,23 +39,31 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LEDGER_SCHEMA).parquet(path)
 
 
+def next_ledger_id(spark: SparkSession, path: str) -> int:
+    """The id the next recorded outcome gets: stored maximum plus one."""
+    current = read_ledger(spark, path).agg(F.max("id")).first()[0]
+    return (current or 0) + 1
+
+
 def record_loads(
     spark: SparkSession,
     path: str,
     outcomes: Iterable[Sequence],
+    first_id: int | None = None,
 ) -> DataFrame:
     """Append outcomes to the ledger at ``path``, creating it when absent.
 
     Each outcome is ``(partition_key, process_name, status, error_message,
     timezone, type)``. Ids continue from the stored maximum in the given
-    order; ``last_updated`` is the time of recording. Returns the rows
-    written. Any failure to write raises.
+    order, or from ``first_id`` when the caller tracks them; ``last_updated``
+    is the time of recording. Returns the rows written. Any failure to
+    write raises.
     """
     outcomes = [tuple(o) for o in outcomes]
     if not outcomes:
         return spark.createDataFrame([], LEDGER_SCHEMA)
-    current = read_ledger(spark, path).agg(F.max("id")).first()[0]
-    first_id = (current or 0) + 1
+    if first_id is None:
+        first_id = next_ledger_id(spark, path)
     rows = [(first_id + i, *o) for i, o in enumerate(outcomes)]
     df = spark.createDataFrame(
         rows,

@@ -26,7 +26,13 @@ from pyspark.sql import functions as F
 from activity_lake.catalog.tables import create_external_table, repair_partitions
 from activity_lake.functions.event_time import check_zone
 from activity_lake.functions.periods import month_range
-from activity_lake.ledger.ledger import exclude_loaded, ledger_path, read_ledger, record_loads
+from activity_lake.ledger.ledger import (
+    exclude_loaded,
+    ledger_path,
+    next_ledger_id,
+    read_ledger,
+    record_loads,
+)
 from activity_lake.operators.labels import with_partition
 from activity_lake.schema import (
     DEFAULT_TABLE,
@@ -101,8 +107,19 @@ def outcomes_frame(spark: SparkSession, outcomes: list[Outcome]) -> DataFrame:
     )
 
 
-def _record(spark: SparkSession, job: Job, period: str, status: str, message: str | None) -> None:
-    record_loads(spark, job.ledger, [(job.grain, period, status, message, job.zone, TYPE_FILE)])
+class _Recorder:
+    """Appends a job's outcomes to its ledger, numbering them as it goes."""
+
+    def __init__(self, spark: SparkSession, job: Job) -> None:
+        self.spark, self.job = spark, job
+        self.next_id = next_ledger_id(spark, job.ledger)
+
+    def __call__(self, period: str, status: str, message: str | None) -> None:
+        job = self.job
+        record_loads(
+            self.spark, job.ledger, [(job.grain, period, status, message, job.zone, TYPE_FILE)], self.next_id
+        )
+        self.next_id += 1
 
 
 def _load(spark: SparkSession, job: Job, merge_all: bool) -> list[Outcome]:
@@ -118,14 +135,15 @@ def _load(spark: SparkSession, job: Job, merge_all: bool) -> list[Outcome]:
     if not todo:
         return list(outcomes.values())
     files = period_files(spark, job.landing_root, job.start, job.end, [p for p, _ in todo])
+    record = _Recorder(spark, job)
     for period, started in todo:
         if not files[period]:
             message = f"no data file for period {period} under {job.landing_root}"
             log.error(message)
-            _record(spark, job, period, FAILURE, message)
+            record(period, FAILURE, message)
             outcomes[period] = Outcome(period, FAILURE, 0, message)
             continue
-        _record(spark, job, period, STARTED, None)
+        record(period, STARTED, None)
         try:
             seen = Observation(f"rows_{period}")
             batch = read_layout_groups(spark, [(period, u, h) for u, h in files[period]]).drop("period")
@@ -138,10 +156,10 @@ def _load(spark: SparkSession, job: Job, merge_all: bool) -> list[Outcome]:
         except Exception as exc:
             message = f"{period}: {type(exc).__name__}: {exc}"
             log.exception("load of %s failed", period)
-            _record(spark, job, period, FAILURE, message)
+            record(period, FAILURE, message)
             outcomes[period] = Outcome(period, FAILURE, 0, message)
             continue
-        _record(spark, job, period, SUCCESS, "")
+        record(period, SUCCESS, "")
         outcomes[period] = Outcome(period, SUCCESS, n)
     return list(outcomes.values())
 

@@ -68,6 +68,21 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
         out.close()
 
 
+def first_line(spark: SparkSession, path: str, limit: int = 1 << 16) -> str | None:
+    """First line of a file (up to ``limit`` bytes, without its newline); None if empty."""
+    fs = _fs(spark, path)
+    stream = fs.open(_path(spark, path))
+    try:
+        jvm = _jvm(spark)
+        bounded = jvm.org.apache.commons.io.input.BoundedInputStream(stream, limit)
+        data = bytes(jvm.org.apache.commons.io.IOUtils.toByteArray(bounded))
+    finally:
+        stream.close()
+    if not data:
+        return None
+    return data.split(b"\n", 1)[0].decode("utf-8", errors="replace")
+
+
 def list_files(spark: SparkSession, root: str) -> list[tuple[str, int, int]]:
     """(path, size, modification millis) of every file below ``root``."""
     fs = _fs(spark, root)

@@ -17,7 +17,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from activity_lake.functions.periods import belongs_to_period, month_range, period_month_index
 from activity_lake.schema import EVENT_COLUMNS
-from activity_lake.session import list_files, qualify
+from activity_lake.session import first_line, list_files, qualify
 
 LISTING_SCHEMA = StructType(
     [
@@ -34,12 +34,22 @@ _HEADER_SCHEMA = StructType([StructField("uri", StringType()), StructField("head
 _HEADER_PEEK_BYTES = 1 << 16
 
 
+# Up to this many files are peeked from the Spark driver; more are peeked
+# by Spark tasks, as Spark itself lists many paths in parallel.
+PARALLEL_PEEK_THRESHOLD = 32
+
+
 def read_file_headers(spark: SparkSession, uris: DataFrame) -> DataFrame:
     """First line of each file in column ``uri``; null for empty files.
 
-    The peek is spread over tasks, so a landing folder of many files is
-    checked in parallel; each task reads at most the first 64 KiB of a file.
+    A few files are read through the driver's Hadoop file system; a large
+    landing folder is peeked by tasks in parallel, each reading at most the
+    first 64 KiB of a file.
     """
+    listed = [r["uri"] for r in uris.select("uri").limit(PARALLEL_PEEK_THRESHOLD + 1).collect()]
+    if len(listed) <= PARALLEL_PEEK_THRESHOLD:
+        rows = [(u, first_line(spark, u)) for u in listed]
+        return spark.createDataFrame(rows, _HEADER_SCHEMA)
     peek = _HEADER_PEEK_BYTES
 
     # Defined here so that it is shipped to the Python workers by value.
