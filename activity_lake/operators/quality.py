@@ -198,3 +198,26 @@ def merge_preview(
         F.count_if(F.col("_ns") == 0).alias("n_new"),
         F.count_if(both_sides & ~F.col("_best._row._stored")).alias("n_changed"),
     )
+
+
+def sessions_across_days(labelled: DataFrame, source_col: str = "source_file") -> DataFrame:
+    """Sessions whose rows fall on two or more labels or come from two or more file periods.
+
+    Per non-null session: rows, distinct non-null labels, distinct file
+    periods, and the first and last label. Rows are first reduced per
+    (session, label, period), so a session with millions of rows is
+    pre-aggregated before its own group is formed.
+    """
+    step = (
+        labelled.where(F.col("user_session").isNotNull())
+        .groupBy("user_session", LABEL_COL, file_period(source_col).alias("_period"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    per = step.groupBy("user_session").agg(
+        F.sum("_n").cast("bigint").alias("n_rows"),
+        F.countDistinct(LABEL_COL).alias("n_days"),
+        F.countDistinct("_period").alias("n_periods"),
+        F.min(LABEL_COL).alias("first_label"),
+        F.max(LABEL_COL).alias("last_label"),
+    )
+    return per.where((F.col("n_days") >= 2) | (F.col("n_periods") >= 2))

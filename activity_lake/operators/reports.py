@@ -59,3 +59,47 @@ def partition_skew(store: DataFrame) -> DataFrame:
         F.coalesce(F.col("_top.n"), F.lit(0)).cast("bigint").alias("top_user_rows"),
         (F.coalesce(F.col("_top.n"), F.lit(0)) / F.col("n_rows")).cast("double").alias("top_share"),
     )
+
+
+def funnel_by_day(store: DataFrame) -> DataFrame:
+    """Per label: sessions, and sessions that viewed, carted and purchased.
+
+    Event types count as written, so only exact ``view``, ``cart`` and
+    ``purchase`` mark a stage. Rows without a session are left out. A
+    session that spans two labels counts on each. Sessions are reduced
+    first (partial aggregation per label and session), then counted.
+    """
+    per_session = (
+        store.where(F.col("user_session").isNotNull())
+        .groupBy(LABEL_COL, "user_session")
+        .agg(
+            F.max((F.col("event_type") == "view").cast("int")).alias("_v"),
+            F.max((F.col("event_type") == "cart").cast("int")).alias("_c"),
+            F.max((F.col("event_type") == "purchase").cast("int")).alias("_p"),
+        )
+    )
+    counts = per_session.groupBy(LABEL_COL).agg(
+        F.count(F.lit(1)).alias("n_sessions"),
+        F.sum(F.coalesce("_v", F.lit(0))).cast("bigint").alias("n_viewed"),
+        F.sum(F.coalesce("_c", F.lit(0))).cast("bigint").alias("n_carted"),
+        F.sum(F.coalesce("_p", F.lit(0))).cast("bigint").alias("n_purchased"),
+    )
+    return counts.withColumn(
+        "purchase_rate",
+        F.when(F.col("n_viewed") > 0, F.col("n_purchased") / F.col("n_viewed")).cast("double"),
+    )
+
+
+def category_daily_revenue(store: DataFrame) -> DataFrame:
+    """Per label and top-level category: purchases and their revenue in cents.
+
+    The top-level category is the text of ``category_code`` before the first
+    dot; a null code is its own group. Only rows whose ``event_type`` is
+    exactly ``purchase`` count; null prices add no revenue.
+    """
+    purchases = store.where(F.col("event_type") == "purchase")
+    top = F.substring_index(F.col("category_code"), ".", 1)
+    return purchases.groupBy(LABEL_COL, top.alias("top_category")).agg(
+        F.count(F.lit(1)).alias("n_purchases"),
+        F.coalesce(F.sum(F.round(F.col("price") * 100).cast("bigint")), F.lit(0)).cast("bigint").alias("revenue_cents"),
+    )

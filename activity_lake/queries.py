@@ -256,3 +256,18 @@ def relabel_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 def local_day(ts_col: str = "event_time"):
     """Seoul day label of an instant column."""
     return local_label(ts_col, ZONE, GRAIN)
+
+
+def funnel_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stored Seoul day: sessions that viewed, carted and purchased."""
+    return reports.funnel_by_day(stored_table(spark, tables_dir))
+
+
+def category_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stored Seoul day and top-level category: purchases and revenue in cents."""
+    return reports.category_daily_revenue(stored_table(spark, tables_dir))
+
+
+def sessions_across_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw sessions spread over two or more Seoul days or monthly file periods."""
+    return quality.sessions_across_days(labelled_raw(spark, tables_dir))

@@ -297,6 +297,30 @@ SELECT event_time, event_type, product_id, category_id, category_code, brand, pr
        strftime(timezone('America/New_York', CAST(event_time AS TIMESTAMPTZ)), '%Y-%m-%d-%H') AS partition_date
 FROM store"""
 
+SESSION_FUNNEL_SQL = """
+WITH s AS (
+    SELECT partition_date, user_session,
+           max(CAST(event_type = 'view' AS INT)) AS v, max(CAST(event_type = 'cart' AS INT)) AS c,
+           max(CAST(event_type = 'purchase' AS INT)) AS p
+    FROM activity_store WHERE user_session IS NOT NULL GROUP BY ALL
+)
+SELECT partition_date, count(*) AS n_sessions, CAST(sum(coalesce(v, 0)) AS BIGINT) AS n_viewed,
+       CAST(sum(coalesce(c, 0)) AS BIGINT) AS n_carted, CAST(sum(coalesce(p, 0)) AS BIGINT) AS n_purchased,
+       CASE WHEN sum(coalesce(v, 0)) > 0 THEN sum(coalesce(p, 0)) / sum(coalesce(v, 0)) END AS purchase_rate
+FROM s GROUP BY partition_date"""
+
+CATEGORY_REVENUE_SQL = """
+SELECT partition_date, split_part(category_code, '.', 1) AS top_category, count(*) AS n_purchases,
+       CAST(coalesce(sum(CAST(round(price * 100) AS BIGINT)), 0) AS BIGINT) AS revenue_cents
+FROM activity_store WHERE event_type = 'purchase' GROUP BY ALL"""
+
+SESSIONS_ACROSS_DAYS_SQL = f"""WITH {DAY_RAW_CTE}
+SELECT user_session, count(*) AS n_rows, count(DISTINCT partition_date) AS n_days,
+       count(DISTINCT split_part(source_file, '.csv', 1)) AS n_periods,
+       min(partition_date) AS first_label, max(partition_date) AS last_label
+FROM day_raw WHERE user_session IS NOT NULL GROUP BY user_session
+HAVING count(DISTINCT partition_date) >= 2 OR count(DISTINCT split_part(source_file, '.csv', 1)) >= 2"""
+
 # Query name -> reference SQL, for the queries of activity_lake.queries.
 BY_QUERY = {
     "parse_event_time": PARSE_EVENT_TIME_SQL,
@@ -332,4 +356,7 @@ BY_QUERY = {
     "hourly_event_counts": HOURLY_EVENT_COUNTS_SQL,
     "partition_skew": PARTITION_SKEW_SQL,
     "relabel_store": NEW_YORK_HOURLY_STORE_SQL,
+    "funnel_by_day": SESSION_FUNNEL_SQL,
+    "category_daily_revenue": CATEGORY_REVENUE_SQL,
+    "sessions_across_days": SESSIONS_ACROSS_DAYS_SQL,
 }
