@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from activity_lake.catalog.tables import create_external_table, repair_partitions
 from activity_lake.functions.event_time import check_zone
-from activity_lake.functions.periods import month_range
+from activity_lake.functions.periods import month_range, period_order
 from activity_lake.ledger.ledger import (
     exclude_loaded,
     ledger_path,
@@ -122,7 +122,22 @@ class _Recorder:
         self.next_id += 1
 
 
-def _load(spark: SparkSession, job: Job, merge_all: bool) -> list[Outcome]:
+def _batch(spark: SparkSession, job: Job, period: str, files, seen: Observation) -> DataFrame:
+    rows = read_layout_groups(spark, [(period, u, h) for u, h in files]).drop("period")
+    return with_partition(rows.observe(seen, F.count(F.lit(1)).alias("n")), job.zone, job.grain)
+
+
+def _count(seen: Observation) -> int:
+    got = seen.get
+    return int(got["n"]) if got else 0
+
+
+def _failure(exc: Exception, period: str) -> str:
+    return f"{period}: {type(exc).__name__}: {exc}"
+
+
+def _plan(spark: SparkSession, job: Job):
+    """Periods to load as (period, started), their files, outcomes so far, and a recorder."""
     require_utc(spark)
     job.validate()
     finish_pending_replacements(spark, job.root)
@@ -133,28 +148,45 @@ def _load(spark: SparkSession, job: Job, merge_all: bool) -> list[Outcome]:
     ]
     outcomes = {p: Outcome(p, SKIPPED) for p in job.periods}
     if not todo:
-        return list(outcomes.values())
+        return todo, {}, outcomes, None
     files = period_files(spark, job.landing_root, job.start, job.end, [p for p, _ in todo])
-    record = _Recorder(spark, job)
+    return todo, files, outcomes, _Recorder(spark, job)
+
+
+def _missing(job: Job, period: str, record, outcomes) -> None:
+    message = f"no data file for period {period} under {job.landing_root}"
+    log.error(message)
+    record(period, FAILURE, message)
+    outcomes[period] = Outcome(period, FAILURE, 0, message)
+
+
+def load_months(spark: SparkSession, job: Job) -> list[Outcome]:
+    """Normal incremental load; returns one outcome per period of the range.
+
+    Periods run in calendar order. A period with a recorded success is
+    skipped without opening its files. A period whose earlier load was
+    started but never finished is merged, so what that load wrote is not
+    doubled (this also removes source repeats from the partitions it
+    touches); every other period is appended as read, repeats kept. A
+    period without a data file, or whose load fails, is recorded as a
+    failure and the other periods continue.
+    """
+    todo, files, outcomes, record = _plan(spark, job)
     for period, started in todo:
         if not files[period]:
-            message = f"no data file for period {period} under {job.landing_root}"
-            log.error(message)
-            record(period, FAILURE, message)
-            outcomes[period] = Outcome(period, FAILURE, 0, message)
+            _missing(job, period, record, outcomes)
             continue
         record(period, STARTED, None)
         try:
             seen = Observation(f"rows_{period}")
-            batch = read_layout_groups(spark, [(period, u, h) for u, h in files[period]]).drop("period")
-            batch = with_partition(batch.observe(seen, F.count(F.lit(1)).alias("n")), job.zone, job.grain)
-            if merge_all or started:
+            batch = _batch(spark, job, period, files[period], seen)
+            if started:
                 merge_partitions(spark, batch, job.root)
             else:
                 append_partitions(batch, job.root)
-            n = int(seen.get["n"]) if seen.get else 0
+            n = _count(seen)
         except Exception as exc:
-            message = f"{period}: {type(exc).__name__}: {exc}"
+            message = _failure(exc, period)
             log.exception("load of %s failed", period)
             record(period, FAILURE, message)
             outcomes[period] = Outcome(period, FAILURE, 0, message)
@@ -164,20 +196,49 @@ def _load(spark: SparkSession, job: Job, merge_all: bool) -> list[Outcome]:
     return list(outcomes.values())
 
 
-def load_months(spark: SparkSession, job: Job) -> list[Outcome]:
-    """Normal incremental load; returns one outcome per period of the range.
+def recover_months(spark: SparkSession, job: Job) -> list[Outcome]:
+    """Recovery load: merge every period without a recorded success.
 
-    A period without a data file, or whose load fails, is recorded as a
-    failure and the other periods continue. Note that a period merged after
-    an interrupted load also loses source repeats in the partitions it
-    touches.
+    All periods to recover are merged in one pass: a key's survivor comes
+    from the latest period holding it, stored rows last, which is what
+    merging the periods one by one in calendar order gives, but every
+    touched partition is read and rewritten once. A period without files
+    or with an unreadable header is recorded as a failure and left out.
     """
-    return _load(spark, job, merge_all=False)
-
-
-def recover_months(spark: SparkSession, job: Job) -> list[Outcome]:
-    """Recovery load: merge every period without a recorded success."""
-    return _load(spark, job, merge_all=True)
+    todo, files, outcomes, record = _plan(spark, job)
+    batches, seen = [], {}
+    for period, _ in todo:
+        if not files[period]:
+            _missing(job, period, record, outcomes)
+            continue
+        try:
+            seen[period] = Observation(f"rows_{period}")
+            batch = _batch(spark, job, period, files[period], seen[period])
+        except Exception as exc:
+            message = _failure(exc, period)
+            record(period, FAILURE, message)
+            outcomes[period] = Outcome(period, FAILURE, 0, message)
+            continue
+        record(period, STARTED, None)
+        batches.append((period, batch.withColumn("_priority", F.lit(-period_order(period)))))
+    if not batches:
+        return list(outcomes.values())
+    union = batches[0][1]
+    for _, b in batches[1:]:
+        union = union.unionByName(b)
+    try:
+        merge_partitions(spark, union, job.root, priority="_priority")
+    except Exception as exc:
+        log.exception("recovery merge failed")
+        for period, _ in batches:
+            message = _failure(exc, period)
+            record(period, FAILURE, message)
+            outcomes[period] = Outcome(period, FAILURE, 0, message)
+        return list(outcomes.values())
+    for period, _ in batches:
+        record(period, SUCCESS, "")
+        outcomes[period] = Outcome(period, SUCCESS, _count(seen[period]))
+    return list(outcomes.values())
 
 
 def publish_table(spark: SparkSession, job: Job) -> DataFrame:

@@ -20,10 +20,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from activity_lake.operators.dedup import deduplicate
 from activity_lake.operators.labels import with_partition
-from activity_lake.schema import LABEL_COL, MERGE_KEY, STORE_COLUMNS, SURVIVOR_ORDER
+from activity_lake.schema import LABEL_COL, MERGE_KEY, STORE_COLUMNS, STORE_SCHEMA, SURVIVOR_ORDER
 from activity_lake.session import (
     list_dirs,
     list_files,
@@ -41,6 +42,8 @@ from activity_lake.sources.store import (
 log = logging.getLogger(__name__)
 
 _STAGING_SUFFIX = "__staging"
+# Rank of stored rows in a merge: after every incoming batch.
+_STORED_RANK = 2**31 - 1
 _APPLIED = "_APPLIED"
 
 
@@ -136,26 +139,41 @@ def merge_partitions(
     root: str,
     key: Sequence[str] = MERGE_KEY,
     order: Sequence[str] = SURVIVOR_ORDER,
+    priority: str | None = None,
 ) -> list[str | None]:
     """Upsert a labelled batch into the store under ``root``.
 
     Each partition the batch touches (null included) becomes one row per
     merge key among its stored rows and the incoming rows, incoming rows
-    winning, then the survivor order. Other partitions keep their files.
+    winning, then the survivor order. ``priority`` optionally names an
+    integer column of ``incoming`` ranking several batches merged at once
+    (lower wins), so merging periods together equals merging them one by
+    one in order. Other partitions keep their files.
+
     The incoming batch is read once: it is staged first, its labels come
     from the staged folder names, and only those stored partitions are read.
-    Returns the labels replaced.
+    The merged partitions are staged completely before any of them replaces
+    a partition of ``root``. Returns the labels replaced.
     """
     finish_pending_replacements(spark, root)
     run_dir = f"{staging_root(root)}/{uuid.uuid4().hex}"
     arrived = f"{run_dir}/incoming"
-    _writer(incoming, rebalance=True).mode("errorifexists").parquet(arrived)
+    rank = F.col(priority).cast("int") if priority else F.lit(0)
+    (
+        incoming.select(*STORE_COLUMNS, rank.alias("_rank"))
+        .hint("rebalance", LABEL_COL)
+        .write.partitionBy(LABEL_COL)
+        .option("compression", "snappy")
+        .mode("errorifexists")
+        .parquet(arrived)
+    )
     labels = _labels_in(spark, arrived)
     if not labels:
         remove_path(spark, run_dir)
         return []
-    batch = read_store(spark, arrived).withColumn("_rank", F.lit(0))
-    stored = read_partitions(spark, root, labels).withColumn("_rank", F.lit(1))
+    staged_schema = StructType(STORE_SCHEMA.fields[:-1] + [StructField("_rank", IntegerType()), STORE_SCHEMA.fields[-1]])
+    batch = spark.read.schema(staged_schema).parquet(arrived)
+    stored = read_partitions(spark, root, labels).withColumn("_rank", F.lit(_STORED_RANK))
     union = batch.unionByName(stored)
     merged = deduplicate(union, list(key) + [LABEL_COL], order, rank="_rank")
     staged = f"{run_dir}/rows"
