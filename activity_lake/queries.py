@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from activity_lake.functions.event_time import local_label
 from activity_lake.functions.periods import month_range
 from activity_lake.ledger import ledger as ledger_ops
 from activity_lake.operators import labels as label_ops
@@ -253,11 +252,6 @@ def relabel_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_store(spark, target)
 
 
-def local_day(ts_col: str = "event_time"):
-    """Seoul day label of an instant column."""
-    return local_label(ts_col, ZONE, GRAIN)
-
-
 def funnel_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per stored Seoul day: sessions that viewed, carted and purchased."""
     return reports.funnel_by_day(stored_table(spark, tables_dir))

@@ -102,13 +102,12 @@ def read_layout_groups(
 
 
 def _data_files(spark: SparkSession, path: str) -> list[tuple[str, str, str | None]]:
-    """Data files at ``path``: the file itself or the part files below it."""
-    listing = list_landing(spark, path)
-    rel = F.col("path")
-    visible = (
-        rel.endswith(".csv") & ~rel.rlike(r"(^|/)[._]")
-    ) | (F.col("uri").rlike(r"\.csv$") & (rel == F.col("uri")))
-    rows = listing.where(visible).select("uri", "header_line").collect()
+    """Data files at ``path``: the file itself, or the visible ``.csv`` files below it."""
+    listing = list_landing(spark, path, headers=False)
+    below = F.col("path") != F.col("uri")
+    visible = F.col("uri").endswith(".csv") & (~below | ~F.col("path").rlike(r"(^|/)[._]"))
+    chosen = listing.where(visible)
+    rows = with_headers(spark, chosen).select("uri", "header_line").collect()
     return [("", r["uri"], r["header_line"]) for r in rows]
 
 

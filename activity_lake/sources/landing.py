@@ -46,9 +46,8 @@ def read_file_headers(spark: SparkSession, uris: DataFrame) -> DataFrame:
     landing folder is peeked by tasks in parallel, each reading at most the
     first 64 KiB of a file.
     """
-    listed = [r["uri"] for r in uris.select("uri").limit(PARALLEL_PEEK_THRESHOLD + 1).collect()]
-    if len(listed) <= PARALLEL_PEEK_THRESHOLD:
-        rows = [(u, first_line(spark, u)) for u in listed]
+    if uris.count() <= PARALLEL_PEEK_THRESHOLD:
+        rows = [(r["uri"], first_line(spark, r["uri"])) for r in uris.select("uri").collect()]
         return spark.createDataFrame(rows, _HEADER_SCHEMA)
     peek = _HEADER_PEEK_BYTES
 

@@ -18,6 +18,9 @@ from activity_lake.schema import LABEL_COL, STORE_SCHEMA, normalise_grain
 from activity_lake.session import path_exists
 
 DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Above this many labels, partitions are chosen by a partition filter
+# instead of one existence check per directory.
+MAX_LABELS_BY_PATH = 512
 _PLAIN_LABEL = re.compile(r"^[0-9A-Za-z_.+-]+$")
 
 
@@ -66,7 +69,8 @@ def read_partitions(spark: SparkSession, root: str, labels: Iterable[str | None]
     labels = list(dict.fromkeys(labels))
     if not path_exists(spark, root):
         return empty_store(spark)
-    if not all(v is None or _PLAIN_LABEL.match(v) for v in labels):
+    if len(labels) > MAX_LABELS_BY_PATH or not all(v is None or _PLAIN_LABEL.match(v) for v in labels):
+        # Many labels (fine grains): let the partition filter prune the listing.
         return read_store(spark, root).where(label_filter(labels))
     dirs = [d for d in (partition_dir(root, v) for v in labels) if path_exists(spark, d)]
     if not dirs:

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 from collections import Counter
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -159,3 +158,14 @@ def test_deduplicate_matches_brute_force_and_is_order_free(spark, rows):
     assert multiset(again) == multiset(got)
     shuffled = deduplicate(df.orderBy(F.rand(3)), MERGE_KEY + ["partition_date"], SURVIVOR_ORDER)
     assert multiset(shuffled) == multiset(got)
+
+
+def test_compaction_splits_heavy_partitions_near_the_target(utc):
+    root = os.path.join(scratch(), "store")
+    heavy = [("2019-11-01 01:00:00", "view", i, 10, "a.b", "acme", 1.0, 7, "c", "2019-11-01") for i in range(2000)]
+    sinks.append_partitions(store_rows(utc, heavy).repartition(8), root, rebalance=False)
+    before = multiset(read_store(utc, root))
+    sinks.compact_partitions(utc, root, target_file_bytes=4096)
+    assert multiset(read_store(utc, root)) == before
+    files = [f for f in os.listdir(os.path.join(root, "partition_date=2019-11-01")) if f.endswith(".parquet")]
+    assert len(files) > 1
