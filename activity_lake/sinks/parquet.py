@@ -211,28 +211,49 @@ def deduplicate_store(
     return replace_partitions(spark, root, rows)
 
 
-def compact_partitions(spark: SparkSession, root: str, target_file_bytes: int = 128 << 20) -> None:
-    """Rewrite every partition into few files of about ``target_file_bytes``.
-
-    Rows are unchanged. The compacted copy is staged before it replaces the
-    partitions; the ``rebalance`` hint splits heavy labels over several
-    tasks, and ``maxRecordsPerFile`` caps each file near the target size.
+def _fragmented_labels(spark: SparkSession, root: str, target_file_bytes: int) -> tuple[list[str | None], int]:
+    """Labels holding more files than their size needs, and those labels' bytes."""
+    per_label: dict[str | None, list[int]] = {}
+    for uri, size, _ in list_files(spark, root):
+        if not uri.endswith(".parquet"):
+            continue
+        parent = uri.rsplit("/", 2)[-2]
+        if not parent.startswith(LABEL_COL + "="):
+            continue
+        value = parent[len(LABEL_COL) + 1:]
+        per_label.setdefault(None if value == DEFAULT_PARTITION else value, []).append(size)
+    chosen, total = [], 0
+    for label, sizes in per_label.items():
+        needed = max(1, -(-sum(sizes) // target_file_bytes))
+        if len(sizes) > needed:
+            chosen.append(label)
+            total += sum(sizes)
+    return chosen, total
+
+
+def compact_partitions(spark: SparkSession, root: str, target_file_bytes: int = 128 << 20) -> list[str | None]:
+    """Rewrite fragmented partitions into few files of about ``target_file_bytes``.
+
+    Only partitions with more files than their size needs are read and
+    rewritten; rows are unchanged. The compacted copy is staged before it
+    replaces the partitions. The ``rebalance`` hint splits heavy labels over
+    several tasks, and ``maxRecordsPerFile`` caps each file near the target
+    size, so a crawler's heavy day still ends up in several files. Returns
+    the labels rewritten.
     """
     finish_pending_replacements(spark, root)
-    files = [f for f in list_files(spark, root) if f[0].endswith(".parquet")]
-    if not files:
-        return
-    total_bytes = sum(size for _, size, _ in files)
-    store = read_store(spark, root)
-    n_rows = store.count()
+    labels, total_bytes = _fragmented_labels(spark, root, target_file_bytes)
+    if not labels:
+        return []
+    rows = read_partitions(spark, root, labels)
+    n_rows = rows.count()
     if n_rows == 0:
-        return
-    bytes_per_row = max(1.0, total_bytes / n_rows)
-    max_records = max(1, int(target_file_bytes / bytes_per_row))
+        return []
+    max_records = max(1, int(target_file_bytes / max(1.0, total_bytes / n_rows)))
     run_dir = f"{staging_root(root)}/{uuid.uuid4().hex}"
     staged = f"{run_dir}/rows"
     (
-        _writer(store, rebalance=True)
+        _writer(rows, rebalance=True)
         .option("maxRecordsPerFile", max_records)
         .mode("errorifexists")
         .parquet(staged)
@@ -245,6 +266,7 @@ def compact_partitions(spark: SparkSession, root: str, target_file_bytes: int =
         .parquet(root)
     )
     remove_path(spark, run_dir)
+    return labels
 
 
 def relabel_store(

@@ -169,3 +169,13 @@ def test_compaction_splits_heavy_partitions_near_the_target(utc):
     assert multiset(read_store(utc, root)) == before
     files = [f for f in os.listdir(os.path.join(root, "partition_date=2019-11-01")) if f.endswith(".parquet")]
     assert len(files) > 1
+
+
+def test_compaction_leaves_compact_partitions_alone(utc):
+    root = os.path.join(scratch(), "store")
+    sinks.append_partitions(store_rows(utc, STORED), root)
+    sinks.append_partitions(store_rows(utc, INCOMING[:1] * 3).repartition(3), root, rebalance=False)
+    before = set(os.listdir(os.path.join(root, "partition_date=2019-10-30")))
+    assert sinks.compact_partitions(utc, root) == ["2019-11-01"]
+    assert set(os.listdir(os.path.join(root, "partition_date=2019-10-30"))) == before
+    assert sinks.compact_partitions(utc, root) == []
