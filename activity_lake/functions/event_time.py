@@ -41,11 +41,11 @@ def event_epoch_seconds(text) -> Column:
         return F.substring(t, pos, length)
 
     day = F.try_to_date(cut(1, 10), "yyyy-MM-dd")
-    hh, mi, ss = cut(12, 2).cast("int"), cut(15, 2).cast("int"), cut(18, 2).cast("int")
+    hh, mi, ss = cut(12, 2).try_cast("int"), cut(15, 2).try_cast("int"), cut(18, 2).try_cast("int")
     zone = F.substring(t, 20, 6)
     has_offset = zone.startswith("+") | zone.startswith("-")
-    off_h = F.when(has_offset, F.substring(zone, 2, 2).cast("int")).otherwise(F.lit(0))
-    off_m = F.when(has_offset, F.substring(zone, 5, 2).cast("int")).otherwise(F.lit(0))
+    off_h = F.when(has_offset, F.substring(zone, 2, 2).try_cast("int")).otherwise(F.lit(0))
+    off_m = F.when(has_offset, F.substring(zone, 5, 2).try_cast("int")).otherwise(F.lit(0))
     sign = F.when(zone.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
     offset = sign * (off_h * 3600 + off_m * 60)
     readable = (

@@ -75,7 +75,7 @@ def period_month_index(period) -> Column:
     year = F.regexp_extract(c, r"^(\d{4})-([A-Z][a-z]{2})$", 1)
     name = F.regexp_extract(c, r"^(\d{4})-([A-Z][a-z]{2})$", 2)
     month = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), name)
-    return F.when(month > 0, year.cast("int") * 12 + month.cast("int") - 1)
+    return F.when(month > 0, year.try_cast("int") * 12 + month.cast("int") - 1)
 
 
 def belongs_to_period(path, period) -> Column:

@@ -80,7 +80,7 @@ def parse_landing_files(files: DataFrame, landing_root_uri: str) -> DataFrame:
     types = {f.name: f.dataType for f in EVENT_SCHEMA.fields}
 
     def pick(name: str):
-        text = F.element_at(values, F.array_position("_layout", F.lit(name)).cast("int"))
+        text = F.try_element_at(values, F.array_position("_layout", F.lit(name)).cast("int"))
         if name == TIME_COL:
             return parse_event_time_col(text).alias(name)
         if types[name].simpleString() == "string":

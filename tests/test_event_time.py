@@ -117,3 +117,14 @@ def test_labels_agree_with_zoneinfo(spark, seconds, zone):
     for s in seconds:
         want = dt.datetime.fromtimestamp(s, ZoneInfo(zone)).strftime("%Y-%m-%d-%H-%M-%S")
         assert got[s] == want
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_parse_rule_never_raises_in_either_sql_mode(spark, ansi):
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        got = _parse(spark, ["2019-1x-01 00:00:00", "abcd-ef-gh ij:kl:mn", "2019-10-01 1a:00:00 UTC",
+                             "2019-10-01T00:00:00+xx:yy", "2019-10-01 00:00:00"])
+        assert got == [None, None, None, None, _epoch(2019, 10, 1)]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
