@@ -221,3 +221,35 @@ def sessions_across_days(labelled: DataFrame, source_col: str = "source_file") -
         F.max(LABEL_COL).alias("last_label"),
     )
     return per.where((F.col("n_days") >= 2) | (F.col("n_periods") >= 2))
+
+
+def price_changes(source: DataFrame, stored: DataFrame, key: Sequence[str] = MERGE_KEY) -> DataFrame:
+    """Events on both sides whose set of prices differs between the files and the store.
+
+    Per merge key and label present on both sides: row counts, price range
+    on each side, and how many price values only one side has (null counts
+    as a value). Rows are grouped by (key, label, price) first and then by
+    key, so no price list is ever gathered.
+    """
+    keyed = list(key) + [LABEL_COL]
+    both = source.select(*keyed, "price", F.lit(1).alias("_s"), F.lit(0).alias("_t")).unionByName(
+        stored.select(*keyed, "price", F.lit(0).alias("_s"), F.lit(1).alias("_t"))
+    )
+    per_price = both.groupBy(*keyed, "price").agg(F.sum("_s").alias("_s"), F.sum("_t").alias("_t"))
+    src_price = F.when(F.col("_s") > 0, F.col("price"))
+    sto_price = F.when(F.col("_t") > 0, F.col("price"))
+    per_key = per_price.groupBy(*keyed).agg(
+        F.sum("_s").cast("bigint").alias("n_source"),
+        F.sum("_t").cast("bigint").alias("n_stored"),
+        F.min(src_price).alias("source_min_price"),
+        F.max(src_price).alias("source_max_price"),
+        F.min(sto_price).alias("stored_min_price"),
+        F.max(sto_price).alias("stored_max_price"),
+        F.count_if((F.col("_s") > 0) & (F.col("_t") == 0)).alias("n_prices_only_source"),
+        F.count_if((F.col("_t") > 0) & (F.col("_s") == 0)).alias("n_prices_only_stored"),
+    )
+    return per_key.where(
+        (F.col("n_source") > 0)
+        & (F.col("n_stored") > 0)
+        & ((F.col("n_prices_only_source") > 0) | (F.col("n_prices_only_stored") > 0))
+    )

@@ -265,3 +265,8 @@ def category_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sessions_across_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw sessions spread over two or more Seoul days or monthly file periods."""
     return quality.sessions_across_days(labelled_raw(spark, tables_dir))
+
+
+def price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events whose prices differ between the October-December files and the store."""
+    return quality.price_changes(_checked_source(spark, tables_dir), stored_table(spark, tables_dir))

@@ -321,6 +321,22 @@ SELECT user_session, count(*) AS n_rows, count(DISTINCT partition_date) AS n_day
 FROM day_raw WHERE user_session IS NOT NULL GROUP BY user_session
 HAVING count(DISTINCT partition_date) >= 2 OR count(DISTINCT split_part(source_file, '.csv', 1)) >= 2"""
 
+PRICE_CHANGES_SQL = f"""WITH {DAY_RAW_CTE}, {_CHECKED_SOURCE}, {STORE_CTE},
+both_sides AS (SELECT event_time, user_id, product_id, event_type, user_session, partition_date, price, 1 AS s, 0 AS t
+               FROM source
+               UNION ALL
+               SELECT event_time, user_id, product_id, event_type, user_session, partition_date, price, 0, 1 FROM store),
+per_price AS (SELECT event_time, user_id, product_id, event_type, user_session, partition_date, price,
+                     sum(s) AS s, sum(t) AS t FROM both_sides GROUP BY ALL)
+SELECT event_time, user_id, product_id, event_type, user_session, partition_date,
+       CAST(sum(s) AS BIGINT) AS n_source, CAST(sum(t) AS BIGINT) AS n_stored,
+       min(price) FILTER (WHERE s > 0) AS source_min_price, max(price) FILTER (WHERE s > 0) AS source_max_price,
+       min(price) FILTER (WHERE t > 0) AS stored_min_price, max(price) FILTER (WHERE t > 0) AS stored_max_price,
+       count(*) FILTER (WHERE s > 0 AND t = 0) AS n_prices_only_source,
+       count(*) FILTER (WHERE t > 0 AND s = 0) AS n_prices_only_stored
+FROM per_price GROUP BY event_time, user_id, product_id, event_type, user_session, partition_date
+HAVING sum(s) > 0 AND sum(t) > 0 AND (count(*) FILTER (WHERE s > 0 AND t = 0) > 0 OR count(*) FILTER (WHERE t > 0 AND s = 0) > 0)"""
+
 # Query name -> reference SQL, for the queries of activity_lake.queries.
 BY_QUERY = {
     "parse_event_time": PARSE_EVENT_TIME_SQL,
@@ -359,4 +375,5 @@ BY_QUERY = {
     "funnel_by_day": SESSION_FUNNEL_SQL,
     "category_daily_revenue": CATEGORY_REVENUE_SQL,
     "sessions_across_days": SESSIONS_ACROSS_DAYS_SQL,
+    "price_changes": PRICE_CHANGES_SQL,
 }
