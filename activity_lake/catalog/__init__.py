@@ -1 +1 @@
-"""catalog"""
+"""The external catalog table over the store."""

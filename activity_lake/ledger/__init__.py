@@ -1 +1 @@
-"""ledger"""
+"""The append-only ledger of load outcomes."""

@@ -1 +1 @@
-"""operators"""
+"""DataFrame operators: labelling, deduplication, quality checks and reports."""

@@ -1 +1 @@
-"""plans"""
+"""End-to-end jobs: normal load, recovery load and publishing."""

@@ -1 +1 @@
-"""sinks"""
+"""Sinks: appending, overwriting, merging and compacting store partitions."""

@@ -1 +1 @@
-"""streaming"""
+"""Continuous ingest of landing files with Structured Streaming."""
