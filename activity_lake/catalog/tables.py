@@ -82,11 +82,12 @@ def insert_dynamic(df: DataFrame, name: str) -> None:
     """Append a labelled batch to the table; each row goes to its label's partition.
 
     Columns are matched to the table's order; new partitions are registered
-    by the insert itself.
+    by the insert itself. Rows are spread with the ``rebalance`` hint on the
+    label, so a hot day is split over several tasks.
     """
     spark = df.sparkSession
     cols = [c.name for c in spark.catalog.listColumns(name)]
-    df.select(*cols).write.insertInto(name)
+    df.select(*cols).hint("rebalance", LABEL_COL).write.insertInto(name)
     spark.catalog.refreshTable(name)
 
 
