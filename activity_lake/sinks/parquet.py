@@ -58,15 +58,14 @@ def append_partitions(df: DataFrame, root: str, rebalance: bool = True) -> None:
     """Append a labelled batch under ``root``, keeping repeats.
 
     New files are added beside the existing ones, which are never rewritten.
+    A partition swap left staged by a stopped run is finished first, so it
+    can never be replayed over these rows later.
     """
+    finish_pending_replacements(df.sparkSession, root)
     _writer(df, rebalance).mode("append").parquet(root)
 
 
-def overwrite_partitions(df: DataFrame, root: str, rebalance: bool = True) -> None:
-    """Replace exactly the partitions ``df`` has rows for; leave all others.
-
-    Uses dynamic partition overwrite, so the table root is never cleared.
-    """
+def _overwrite(df: DataFrame, root: str, rebalance: bool) -> None:
     (
         _writer(df, rebalance)
         .mode("overwrite")
@@ -75,6 +74,16 @@ def overwrite_partitions(df: DataFrame, root: str, rebalance: bool = True) -> No
     )
 
 
+def overwrite_partitions(df: DataFrame, root: str, rebalance: bool = True) -> None:
+    """Replace exactly the partitions ``df`` has rows for; leave all others.
+
+    Uses dynamic partition overwrite, so the table root is never cleared.
+    A partition swap left staged by a stopped run is finished first.
+    """
+    finish_pending_replacements(df.sparkSession, root)
+    _overwrite(df, root, rebalance)
+
+
 def staging_root(root: str) -> str:
     """Folder beside the table root that holds staged partition contents."""
     return root.rstrip("/") + _STAGING_SUFFIX
@@ -90,7 +99,7 @@ def _labels_in(spark: SparkSession, folder: str) -> list[str | None]:
 
 
 def _swap_in(spark: SparkSession, root: str, staged: str) -> None:
-    overwrite_partitions(read_store(spark, staged), root, rebalance=False)
+    _overwrite(read_store(spark, staged), root, rebalance=False)
 
 
 def finish_pending_replacements(spark: SparkSession, root: str) -> int:

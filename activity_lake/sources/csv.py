@@ -149,9 +149,7 @@ def period_files(
     wanted = month_range(start, end) if periods is None else list(periods)
     listing = list_landing(spark, landing_root, headers=False)
     chosen = select_period_files(listing, start, end).where(F.col("period").isin(wanted))
-    rows = with_headers(spark, chosen.withColumn("modified_at", F.lit(None))).join(
-        chosen.select("uri", "period"), "uri"
-    ).select("period", "uri", "header_line").collect()
+    rows = with_headers(spark, chosen).select("period", "uri", "header_line").collect()
     out: dict[str, list[tuple[str, str | None]]] = {p: [] for p in wanted}
     for r in rows:
         out[r["period"]].append((r["uri"], r["header_line"]))

@@ -90,16 +90,18 @@ def list_landing(spark: SparkSession, root: str, headers: bool = True) -> DataFr
     )
     if not headers:
         return files.select("path", "size_bytes", "modified_at", F.lit(None).cast("string").alias("header_line"), "uri")
-    return with_headers(spark, files)
+    return with_headers(spark, files).select("path", "size_bytes", "modified_at", "header_line", "uri")
 
 
 def with_headers(spark: SparkSession, files: DataFrame) -> DataFrame:
-    """Add ``header_line`` to a listing with ``uri``, ``path`` and ``size_bytes``."""
+    """Add ``header_line`` to a listing with ``uri``, ``path`` and ``size_bytes``.
+
+    Other columns of ``files`` are kept.
+    """
     csv = files.where(F.col("path").endswith(".csv") & (F.col("size_bytes") > 0))
     heads = read_file_headers(spark, csv)
-    return files.drop("header_line").join(heads, "uri", "left").select(
-        "path", "size_bytes", "modified_at", "header_line", "uri"
-    )
+    kept = [c for c in files.columns if c != "header_line"]
+    return files.select(*kept).join(heads, "uri", "left")
 
 
 def select_period_files(listing: DataFrame, start: str, end: str) -> DataFrame:

@@ -179,3 +179,15 @@ def test_compaction_leaves_compact_partitions_alone(utc):
     assert sinks.compact_partitions(utc, root) == ["2019-11-01"]
     assert set(os.listdir(os.path.join(root, "partition_date=2019-10-30"))) == before
     assert sinks.compact_partitions(utc, root) == []
+
+
+def test_append_finishes_a_pending_swap_first(utc):
+    root = _store(utc, STORED)
+    staged = os.path.join(sinks.staging_root(root), "run1", "rows")
+    sinks._overwrite(store_rows(utc, STORED[:2] + INCOMING[:1]), staged, rebalance=False)
+    with open(os.path.join(staged, "_SUCCESS"), "w"):
+        pass
+    sinks.append_partitions(store_rows(utc, [INCOMING[0][:6] + (9.0,) + INCOMING[0][7:]]), root)
+    # The later append survives: the staged swap was applied before it, not after.
+    assert _prices(read_store(utc, root)) == [1.0, 2.0, 4.0, 9.0]
+    assert sinks.finish_pending_replacements(utc, root) == 0
