@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampType
 
 from activity_lake.functions.periods import belongs_to_period, month_range, period_month_index
 from activity_lake.schema import EVENT_COLUMNS
@@ -42,9 +42,11 @@ PARALLEL_PEEK_THRESHOLD = 32
 def read_file_headers(spark: SparkSession, uris: DataFrame) -> DataFrame:
     """First line of each file in column ``uri``; null for empty files.
 
-    A few files are read through the driver's Hadoop file system; a large
-    landing folder is peeked by tasks in parallel, each reading at most the
-    first 64 KiB of a file.
+    A few files are read through the Spark driver's Hadoop file system. A
+    large landing folder is peeked by Spark tasks in parallel, each reading
+    at most the first 64 KiB of a file with pyarrow; a file whose scheme
+    pyarrow cannot open there is peeked through the driver instead. The
+    result is one short row per file, like the listing itself.
     """
     if uris.count() <= PARALLEL_PEEK_THRESHOLD:
         rows = [(r["uri"], first_line(spark, r["uri"])) for r in uris.select("uri").collect()]
@@ -56,17 +58,28 @@ def read_file_headers(spark: SparkSession, uris: DataFrame) -> DataFrame:
         from pyarrow import fs as pafs
 
         for batch in batches:
-            heads = []
+            heads, done = [], []
             for uri in batch["uri"]:
-                filesystem, path = pafs.FileSystem.from_uri(uri)
-                with filesystem.open_input_stream(path) as f:
-                    data = f.read(peek)
+                try:
+                    filesystem, path = pafs.FileSystem.from_uri(uri)
+                    with filesystem.open_input_stream(path) as f:
+                        data = f.read(peek)
+                except Exception:
+                    heads.append(None)
+                    done.append(False)
+                    continue
                 line = data.split(b"\n", 1)[0] if data else None
                 heads.append(None if line is None else line.decode("utf-8", errors="replace"))
-            yield pd.DataFrame({"uri": batch["uri"], "header_line": heads})
+                done.append(True)
+            yield pd.DataFrame({"uri": batch["uri"], "header_line": heads, "peeked": done})
 
     n = max(1, min(spark.sparkContext.defaultParallelism, 256))
-    return uris.select("uri").repartition(n).mapInPandas(first_lines, _HEADER_SCHEMA)
+    schema = StructType(_HEADER_SCHEMA.fields + [StructField("peeked", BooleanType())])
+    peeked = uris.select("uri").repartition(n).mapInPandas(first_lines, schema).collect()
+    rows = [
+        (r["uri"], r["header_line"] if r["peeked"] else first_line(spark, r["uri"])) for r in peeked
+    ]
+    return spark.createDataFrame(rows, _HEADER_SCHEMA)
 
 
 def list_landing(spark: SparkSession, root: str, headers: bool = True) -> DataFrame:
