@@ -5,17 +5,17 @@ example incoming before stored rows), then ``category_id``,
 ``category_code``, ``brand`` and ``price``, each ascending with nulls last.
 Rows still tied are identical, so the result never depends on input order.
 
-The survivor is found with a grouped ``min`` over a struct of the sort
-fields and the row, which Spark computes with partial aggregation before
-the shuffle: a key held by millions of rows is reduced on the map side and
-never gathers in one task.
+The survivor is the first row of ``row_number()`` over the key, ordered as
+above. Spark plans this as a window group limit: each map task keeps only
+the first row per key before the shuffle, so a key held by millions of
+rows is reduced on the map side and never gathers in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from activity_lake.schema import MERGE_KEY, SURVIVOR_ORDER
@@ -44,8 +44,7 @@ def deduplicate(
     ``rank`` names an optional column sorted before ``order``; it is dropped
     from the result. Columns keep their input order.
     """
-    key = list(key)
     cols = [c for c in df.columns if c != rank]
-    payload = [c for c in cols if c not in key]
-    best = df.groupBy(*key).agg(F.min(survivor_struct(order, payload, rank)).alias("_best"))
-    return best.select(*[F.col(c) if c in key else F.col(f"_best._row.{c}").alias(c) for c in cols])
+    sort = ([F.col(rank).asc()] if rank is not None else []) + [F.col(c).asc_nulls_last() for c in order]
+    first = Window.partitionBy(*[F.col(c) for c in key]).orderBy(*sort)
+    return df.withColumn("_survivor", F.row_number().over(first)).where(F.col("_survivor") == 1).select(*cols)
