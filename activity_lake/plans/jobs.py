@@ -108,18 +108,27 @@ def outcomes_frame(spark: SparkSession, outcomes: list[Outcome]) -> DataFrame:
 
 
 class _Recorder:
-    """Appends a job's outcomes to its ledger, numbering them as it goes."""
+    """Appends a job's outcomes to its ledger, numbering them as it goes.
+
+    Outcomes are held until ``flush``: a job flushes right before each
+    write, so a period's ``started`` row is stored before its data, and
+    the previous period's ``success`` row travels in the same append.
+    """
 
     def __init__(self, spark: SparkSession, job: Job) -> None:
         self.spark, self.job = spark, job
         self.next_id = next_ledger_id(spark, job.ledger)
+        self.pending: list[tuple] = []
 
     def __call__(self, period: str, status: str, message: str | None) -> None:
         job = self.job
-        record_loads(
-            self.spark, job.ledger, [(job.grain, period, status, message, job.zone, TYPE_FILE)], self.next_id
-        )
-        self.next_id += 1
+        self.pending.append((job.grain, period, status, message, job.zone, TYPE_FILE))
+
+    def flush(self) -> None:
+        if self.pending:
+            record_loads(self.spark, self.job.ledger, self.pending, self.next_id)
+            self.next_id += len(self.pending)
+            self.pending = []
 
 
 def _batch(spark: SparkSession, job: Job, period: str, files, seen: Observation) -> DataFrame:
@@ -177,6 +186,7 @@ def load_months(spark: SparkSession, job: Job) -> list[Outcome]:
             _missing(job, period, record, outcomes)
             continue
         record(period, STARTED, None)
+        record.flush()
         try:
             seen = Observation(f"rows_{period}")
             batch = _batch(spark, job, period, files[period], seen)
@@ -193,6 +203,8 @@ def load_months(spark: SparkSession, job: Job) -> list[Outcome]:
             continue
         record(period, SUCCESS, "")
         outcomes[period] = Outcome(period, SUCCESS, n)
+    if record is not None:
+        record.flush()
     return list(outcomes.values())
 
 
@@ -206,6 +218,8 @@ def recover_months(spark: SparkSession, job: Job) -> list[Outcome]:
     or with an unreadable header is recorded as a failure and left out.
     """
     todo, files, outcomes, record = _plan(spark, job)
+    if record is None:
+        return list(outcomes.values())
     batches, seen = [], {}
     for period, _ in todo:
         if not files[period]:
@@ -222,7 +236,9 @@ def recover_months(spark: SparkSession, job: Job) -> list[Outcome]:
         record(period, STARTED, None)
         batches.append((period, batch.withColumn("_priority", F.lit(-period_order(period)))))
     if not batches:
+        record.flush()
         return list(outcomes.values())
+    record.flush()
     union = batches[0][1]
     for _, b in batches[1:]:
         union = union.unionByName(b)
@@ -234,10 +250,12 @@ def recover_months(spark: SparkSession, job: Job) -> list[Outcome]:
             message = _failure(exc, period)
             record(period, FAILURE, message)
             outcomes[period] = Outcome(period, FAILURE, 0, message)
+        record.flush()
         return list(outcomes.values())
     for period, _ in batches:
         record(period, SUCCESS, "")
         outcomes[period] = Outcome(period, SUCCESS, _count(seen[period]))
+    record.flush()
     return list(outcomes.values())
 
 

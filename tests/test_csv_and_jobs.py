@@ -241,3 +241,12 @@ def test_headers_are_peeked_by_tasks_for_many_files(utc, monkeypatch):
     assert listing["2019-Nov.csv/part-00001.csv"] == SWAPPED
     nov = csv_source.read_csv(utc, f"{root}/2019-Nov.csv")
     assert sorted(r["user_id"] for r in nov.collect()) == [9, 10]
+
+
+def test_ledger_marks_each_period_started_before_its_outcome(utc):
+    landing, output = _landing(), os.path.join(scratch(), "out")
+    job = _job(landing, output, start="2019-Sep", end="2019-Nov")
+    jobs.load_months(utc, job)
+    got = [(r["process_name"], r["status"]) for r in L.read_ledger(utc, job.ledger).orderBy("id").collect()]
+    assert got == [("2019-Sep", "failure"), ("2019-Oct", "started"), ("2019-Oct", "success"),
+                   ("2019-Nov", "started"), ("2019-Nov", "success")]
