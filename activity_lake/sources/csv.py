@@ -19,6 +19,7 @@ from activity_lake.schema import EVENT_COLUMNS, EVENT_SCHEMA, TIME_COL
 from activity_lake.sources.landing import (
     check_file_headers,
     clean_header,
+    list_data_files,
     list_landing,
     select_period_files,
     with_headers,
@@ -103,10 +104,10 @@ def read_layout_groups(
 
 def _data_files(spark: SparkSession, path: str) -> list[tuple[str, str, str | None]]:
     """Data files at ``path``: the file itself, or the visible ``.csv`` files below it."""
-    listing = list_landing(spark, path, headers=False)
-    below = F.col("path") != F.col("uri")
-    visible = F.col("uri").endswith(".csv") & (~below | ~F.col("path").rlike(r"(^|/)[._]"))
-    chosen = listing.where(visible)
+    parent, _, name = path.rstrip("/").rpartition("/")
+    listing = list_data_files(spark, parent or ".", [name])
+    below = F.substr(F.col("path"), F.lit(len(name) + 2))
+    chosen = listing.where((F.col("path") == name) | ~below.rlike(r"(^|/)[._]"))
     rows = with_headers(spark, chosen).select("uri", "header_line").collect()
     return [("", r["uri"], r["header_line"]) for r in rows]
 
@@ -147,7 +148,7 @@ def period_files(
     file.
     """
     wanted = month_range(start, end) if periods is None else list(periods)
-    listing = list_landing(spark, landing_root, headers=False)
+    listing = list_data_files(spark, landing_root, [f"{p}.csv" for p in wanted])
     chosen = select_period_files(listing, start, end).where(F.col("period").isin(wanted))
     rows = with_headers(spark, chosen).select("period", "uri", "header_line").collect()
     out: dict[str, list[tuple[str, str | None]]] = {p: [] for p in wanted}

@@ -17,7 +17,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 
 from activity_lake.functions.periods import belongs_to_period, month_range, period_month_index
 from activity_lake.schema import EVENT_COLUMNS
-from activity_lake.session import first_line, list_files, qualify
+from activity_lake.session import first_line, list_files, path_exists, qualify
 
 LISTING_SCHEMA = StructType(
     [
@@ -106,6 +106,30 @@ def list_landing(spark: SparkSession, root: str, headers: bool = True) -> DataFr
     return with_headers(spark, files).select("path", "size_bytes", "modified_at", "header_line", "uri")
 
 
+def list_data_files(spark: SparkSession, root: str, names: list[str]) -> DataFrame:
+    """(path, size_bytes, modified_at, uri) of the ``.csv`` files at ``root/<name>``.
+
+    Each name is a file or a folder; folders are searched recursively.
+    Spark's file index does the listing (in parallel when there are many
+    folders) and skips hidden names; only file metadata is read, never
+    content. ``path`` is relative to ``root``.
+    """
+    base = qualify(spark, root).rstrip("/") + "/"
+    targets = [t for t in (f"{root.rstrip('/')}/{n}" for n in names) if path_exists(spark, t)]
+    schema = "path string, size_bytes bigint, modified_at timestamp, uri string"
+    if not targets:
+        return spark.createDataFrame([], schema)
+    files = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", "*.csv")
+        .option("recursiveFileLookup", "true")
+        .load(targets)
+        .select(F.col("path").alias("uri"), F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modified_at"))
+    )
+    rel = F.when(F.col("uri").startswith(base), F.substr("uri", F.lit(len(base) + 1))).otherwise(F.col("uri"))
+    return files.select(rel.alias("path"), "size_bytes", "modified_at", "uri")
+
+
 def with_headers(spark: SparkSession, files: DataFrame) -> DataFrame:
     """Add ``header_line`` to a listing with ``uri``, ``path`` and ``size_bytes``.
 
