@@ -250,3 +250,16 @@ def test_ledger_marks_each_period_started_before_its_outcome(utc):
     got = [(r["process_name"], r["status"]) for r in L.read_ledger(utc, job.ledger).orderBy("id").collect()]
     assert got == [("2019-Sep", "failure"), ("2019-Oct", "started"), ("2019-Oct", "success"),
                    ("2019-Nov", "started"), ("2019-Nov", "success")]
+
+
+def test_command_line_loads_and_reports(utc, capsys):
+    from activity_lake.__main__ import main
+
+    landing, output = _landing(), os.path.join(scratch(), "out")
+    code = main(["--landing-root", landing, "--output-root", output, "--start", "2019-Sep", "--end", "2019-nov",
+                 "--grain", "DAY", "--no-publish"])
+    lines = capsys.readouterr().out.strip().splitlines()
+    assert code == 1
+    assert [line.split("\t")[:3] for line in lines] == [
+        ["2019-Sep", "failure", "0"], ["2019-Oct", "success", "5"], ["2019-Nov", "success", "2"]]
+    assert read_store(utc, f"{output}/Asia/Seoul/day").count() == 7
