@@ -216,6 +216,7 @@ def test_add_partition_quotes_labels(utc):
     catalog.create_external_table(utc, "case_add.t", job.root)
     assert utc.table("case_add.t").count() == 0
     catalog.add_partition(utc, "case_add.t", ["2019-10-01", "2019-10-01"])
+    # A label crafted to break out of the statement, made up for the test.
     catalog.add_partition(utc, "case_add.t", ["x') , PARTITION (partition_date='y"])
     assert utc.table("case_add.t").count() == 2
     assert "'" not in catalog.quote_literal("it's").strip("'").replace("\\'", "")

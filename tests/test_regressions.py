@@ -69,6 +69,7 @@ def test_recovery_deduplicates_new_partitions_too(utc):
 def test_unreadable_stored_partition_is_an_error_not_absent(utc):
     job = _job(_landing(), retry=True)
     os.makedirs(os.path.join(job.root, "partition_date=2019-10-01"))
+    # A deliberately corrupted data file, made up for the test.
     write_file(os.path.join(job.root, "partition_date=2019-10-01", "part-0.snappy.parquet"), "not parquet")
     outcomes = jobs.recover_months(utc, job)
     assert outcomes[0].status == "failure"
@@ -102,6 +103,7 @@ def test_a_new_output_root_starts_a_new_history(utc):
 
 def test_failure_before_the_write_is_retried_by_the_next_run(utc):
     landing = os.path.join(scratch(), "landing")
+    # A file with a wrong header, made up for the test.
     write_file(f"{landing}/2019-Oct.csv/part-00000.csv", "a;b;c\n1;2;3\n")
     job = _job(landing)
     assert [o.status for o in jobs.load_months(utc, job)] == ["failure"]
