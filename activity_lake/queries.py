@@ -54,6 +54,7 @@ def period_batch(spark: SparkSession, tables_dir: str, period: str = BATCH_PERIO
 
 
 def stored_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored table in its ten stored columns."""
     return table(spark, tables_dir, "activity_store").select(*STORE_COLUMNS)
 
 
@@ -72,30 +73,37 @@ def with_local_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def with_partition_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows labelled with their Seoul local year, the coarsest grain."""
     return labelled_raw(spark, tables_dir, ZONE, "year")
 
 
 def with_partition_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows labelled with their Seoul local month."""
     return labelled_raw(spark, tables_dir, ZONE, "month")
 
 
 def with_partition_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows labelled with their Seoul local day, the label the store is partitioned by."""
     return labelled_raw(spark, tables_dir, ZONE, "day")
 
 
 def with_partition_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows labelled with their Seoul local hour."""
     return labelled_raw(spark, tables_dir, ZONE, "hour")
 
 
 def with_partition_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows labelled with their Seoul local minute (a projection, never written)."""
     return labelled_raw(spark, tables_dir, ZONE, "minute")
 
 
 def with_partition_second(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows labelled with their Seoul local second, the finest grain (a projection)."""
     return labelled_raw(spark, tables_dir, ZONE, "second")
 
 
 def with_partition_hour_new_york(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows labelled with their New York local hour, where daylight saving shifts the offset."""
     return labelled_raw(spark, tables_dir, "America/New_York", "hour")
 
 
@@ -150,10 +158,12 @@ def merge_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Ledger -------------------------------------------------------------------------
 
 def current_load_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current outcome of every load and catalog step: the latest ledger row of each."""
     return ledger_ops.current_load_status(table(spark, tables_dir, "load_ledger"))
 
 
 def failed_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Period loads whose current outcome is a failure or an unfinished start: a recovery work list."""
     return ledger_ops.failed_loads(table(spark, tables_dir, "load_ledger"))
 
 
@@ -166,16 +176,19 @@ def exclude_loaded(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Landing listing ---------------------------------------------------------------
 
 def select_period_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data files of the periods 2019-Nov..2020-Feb in the landing listing."""
     return landing.select_period_files(table(spark, tables_dir, "input_files"), "2019-Nov", "2020-Feb").select(
         "period", "path", "size_bytes"
     )
 
 
 def missing_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods of 2019-Sep..2020-Apr without a data file, which a load records as failures."""
     return landing.missing_periods(table(spark, tables_dir, "input_files"), "2019-Sep", "2020-Apr")
 
 
 def check_file_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Header check of every CSV file of the landing listing before loading."""
     return landing.check_file_headers(table(spark, tables_dir, "input_files"))
 
 
@@ -190,32 +203,39 @@ def quarantine_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event keys repeated in the raw files, with row and distinct-version counts."""
     return quality.duplicate_keys(stored_form(table(spark, tables_dir, "activity_raw")).select(*EVENT_COLUMNS))
 
 
 def late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows whose event falls in another UTC month than the file carrying it."""
     return quality.late_rows(table(spark, tables_dir, "activity_raw"))
 
 
 def shared_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seoul days fed by two or more monthly file periods, which a reload must merge."""
     return quality.shared_partitions(labelled_raw(spark, tables_dir))
 
 
 def period_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per monthly file period: files, rows, unreadable times, late rows and days fed."""
     require_utc(spark)
     return quality.period_load_report(table(spark, tables_dir, "activity_raw"), ZONE)
 
 
 def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing values per column and monthly file period, as a check before loading."""
     return quality.null_profile(table(spark, tables_dir, "activity_raw"))
 
 
 def check_store_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored rows filed under a label other than their Seoul day, such as old UTC-day labels."""
     require_utc(spark)
     return quality.check_store_labels(stored_table(spark, tables_dir), ZONE, GRAIN)
 
 
 def _checked_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled rows of the October-December files, the periods the store should hold."""
     raw = table(spark, tables_dir, "activity_raw")
     cond = F.lit(False)
     for p in CHECKED_PERIODS:
@@ -234,10 +254,12 @@ def reconcile_store_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hourly_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw events per Seoul local hour and event type as written."""
     return reports.hourly_event_counts(labelled_raw(spark, tables_dir, ZONE, "hour"))
 
 
 def partition_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stored Seoul day: rows and the share of the busiest user, to plan file splits."""
     return reports.partition_skew(stored_table(spark, tables_dir))
 
 
