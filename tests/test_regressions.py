@@ -1,4 +1,4 @@
-"""Behaviour where the original loader went wrong, and injected faults."""
+"""Merges by column name, the configured grain, recorded outcomes, catalog failures and injected faults."""
 
 from __future__ import annotations
 
