@@ -14,7 +14,8 @@ outside the period naming rule are dropped.
   idempotent, so a batch replayed after a restart changes nothing.
 
 Progress of both lives in the checkpoint folder passed in, which must be
-on shared storage on a cluster.
+on shared storage on a cluster. Micro-batches take at most 1000 new files
+by default, so a backlog is worked off in bounded steps.
 """
 
 from __future__ import annotations
@@ -98,7 +99,7 @@ def start_ingest(
     zone: str = "Asia/Seoul",
     grain: str = "day",
     available_now: bool = True,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = 1000,
 ) -> StreamingQuery:
     """Append every new landing file's rows, labelled, to the store at ``store``."""
     files = landing_stream(spark, landing_root, max_files_per_trigger)
@@ -124,7 +125,7 @@ def start_upsert(
     zone: str = "Asia/Seoul",
     grain: str = "day",
     available_now: bool = True,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = 1000,
 ) -> StreamingQuery:
     """Merge every new landing file's rows into the store, one micro-batch at a time."""
     files = landing_stream(spark, landing_root, max_files_per_trigger)
