@@ -128,3 +128,24 @@ def test_parse_rule_never_raises_in_either_sql_mode(spark, ansi):
         assert got == [None, None, None, None, _epoch(2019, 10, 1)]
     finally:
         spark.conf.set("spark.sql.ansi.enabled", "true")
+
+
+def test_grain_labels_are_prefixes_of_the_second_label_on_real_rows(utc, sf001):
+    from activity_lake import queries as Q
+
+    raw = Q.parse_event_time(utc, sf001)
+    labels = raw.select(*[local_label("event_time", "Asia/Seoul", g).alias(g) for g in GRAIN_LENGTHS])
+    bad = labels.where(
+        F.col("second").isNotNull()
+        & ~F.expr(" AND ".join(f"{g} = substring(second, 1, {n})" for g, n in GRAIN_LENGTHS.items()))
+    )
+    assert bad.count() == 0
+    assert labels.where(F.col("second").isNull() & F.col("year").isNotNull()).count() == 0
+
+
+def test_seoul_wall_clock_is_nine_hours_ahead_on_real_rows(utc, sf001):
+    from activity_lake import queries as Q
+
+    df = Q.with_local_time(utc, sf001).where(F.col("event_time").isNotNull())
+    gap = F.unix_seconds(F.to_utc_timestamp(F.col("event_time_Asia_Seoul").cast("timestamp"), "UTC")) - F.unix_seconds("event_time")
+    assert {r[0] for r in df.select(gap).distinct().collect()} == {9 * 3600}
