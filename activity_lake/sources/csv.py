@@ -21,8 +21,8 @@ from activity_lake.sources.landing import (
     clean_header,
     list_data_files,
     list_landing,
+    peek_headers,
     select_period_files,
-    with_headers,
 )
 
 # Reader options for RFC 4180 style files: doubled quotes inside quoted
@@ -108,8 +108,9 @@ def _data_files(spark: SparkSession, path: str) -> list[tuple[str, str, str | No
     listing = list_data_files(spark, parent or ".", [name])
     below = F.substr(F.col("path"), F.lit(len(name) + 2))
     chosen = listing.where((F.col("path") == name) | ~below.rlike(r"(^|/)[._]"))
-    rows = with_headers(spark, chosen).select("uri", "header_line").collect()
-    return [("", r["uri"], r["header_line"]) for r in rows]
+    rows = chosen.select("uri", "size_bytes").collect()
+    heads = peek_headers(spark, [r["uri"] for r in rows if r["size_bytes"] > 0])
+    return [("", r["uri"], heads.get(r["uri"])) for r in rows]
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType = EVENT_SCHEMA) -> DataFrame:
@@ -150,10 +151,11 @@ def period_files(
     wanted = month_range(start, end) if periods is None else list(periods)
     listing = list_data_files(spark, landing_root, [f"{p}.csv" for p in wanted])
     chosen = select_period_files(listing, start, end).where(F.col("period").isin(wanted))
-    rows = with_headers(spark, chosen).select("period", "uri", "header_line").collect()
+    rows = chosen.select("period", "path", "uri", "size_bytes").collect()
+    heads = peek_headers(spark, [r["uri"] for r in rows if r["path"].endswith(".csv") and r["size_bytes"] > 0])
     out: dict[str, list[tuple[str, str | None]]] = {p: [] for p in wanted}
     for r in rows:
-        out[r["period"]].append((r["uri"], r["header_line"]))
+        out[r["period"]].append((r["uri"], heads.get(r["uri"])))
     return out
 
 

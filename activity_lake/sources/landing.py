@@ -39,18 +39,17 @@ _HEADER_PEEK_BYTES = 1 << 16
 PARALLEL_PEEK_THRESHOLD = 32
 
 
-def read_file_headers(spark: SparkSession, uris: DataFrame) -> DataFrame:
-    """First line of each file in column ``uri``; null for empty files.
+def peek_headers(spark: SparkSession, uris: list[str]) -> dict[str, str | None]:
+    """First line of each file, by URI; None for empty files.
 
     A few files are read through the Spark driver's Hadoop file system. A
     large landing folder is peeked by Spark tasks in parallel, each reading
     at most the first 64 KiB of a file with pyarrow; a file whose scheme
     pyarrow cannot open there is peeked through the driver instead. The
-    result is one short row per file, like the listing itself.
+    result is one short entry per file, like the listing itself.
     """
-    if uris.count() <= PARALLEL_PEEK_THRESHOLD:
-        rows = [(r["uri"], first_line(spark, r["uri"])) for r in uris.select("uri").collect()]
-        return spark.createDataFrame(rows, _HEADER_SCHEMA)
+    if len(uris) <= PARALLEL_PEEK_THRESHOLD:
+        return {u: first_line(spark, u) for u in uris}
     peek = _HEADER_PEEK_BYTES
 
     # Defined here so that it is shipped to the Python workers by value.
@@ -75,11 +74,15 @@ def read_file_headers(spark: SparkSession, uris: DataFrame) -> DataFrame:
 
     n = max(1, min(spark.sparkContext.defaultParallelism, 256))
     schema = StructType(_HEADER_SCHEMA.fields + [StructField("peeked", BooleanType())])
-    peeked = uris.select("uri").repartition(n).mapInPandas(first_lines, schema).collect()
-    rows = [
-        (r["uri"], r["header_line"] if r["peeked"] else first_line(spark, r["uri"])) for r in peeked
-    ]
-    return spark.createDataFrame(rows, _HEADER_SCHEMA)
+    listed = spark.createDataFrame([(u,) for u in uris], "uri string")
+    peeked = listed.repartition(n).mapInPandas(first_lines, schema).collect()
+    return {r["uri"]: r["header_line"] if r["peeked"] else first_line(spark, r["uri"]) for r in peeked}
+
+
+def read_file_headers(spark: SparkSession, uris: DataFrame) -> DataFrame:
+    """(uri, header_line) for the files in column ``uri``; see ``peek_headers``."""
+    heads = peek_headers(spark, [r["uri"] for r in uris.select("uri").collect()])
+    return spark.createDataFrame(list(heads.items()), _HEADER_SCHEMA)
 
 
 def list_landing(spark: SparkSession, root: str, headers: bool = True) -> DataFrame:
