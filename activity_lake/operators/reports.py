@@ -103,3 +103,40 @@ def category_daily_revenue(store: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_purchases"),
         F.coalesce(F.sum(F.round(F.col("price") * 100).cast("bigint")), F.lit(0)).cast("bigint").alias("revenue_cents"),
     )
+
+
+def crawler_share_by_day(store: DataFrame, min_share: float = 0.05) -> DataFrame:
+    """Per label: rows made by heavy view-only users, to set bot traffic apart.
+
+    A heavy view-only user of a label makes at least ``min_share`` of the
+    label's rows and has no row there other than an exact ``view``. Rows
+    are counted per (label, user) first; the per-label totals (one row per
+    label) are then joined back, so no label's users are gathered in one
+    task. Rows without a user never count as heavy.
+    """
+    per_user = store.groupBy(LABEL_COL, "user_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(F.coalesce(F.col("event_type") != "view", F.lit(True))).alias("_other"),
+    )
+    totals = per_user.groupBy(LABEL_COL).agg(F.sum("_n").alias("n_rows"))
+    bounds = totals.select(F.col(LABEL_COL).alias("_label"), F.col("n_rows").alias("_total"))
+    heavy = (
+        per_user.join(bounds, per_user[LABEL_COL].eqNullSafe(bounds["_label"]))
+        .where(
+            F.col("user_id").isNotNull()
+            & (F.col("_other") == 0)
+            & (F.col("_n") >= F.lit(min_share) * F.col("_total"))
+        )
+        .groupBy(F.col(LABEL_COL).alias("_heavy_label"))
+        .agg(F.count(F.lit(1)).alias("n_heavy_users"), F.sum("_n").alias("heavy_rows"))
+    )
+    return (
+        totals.join(heavy, totals[LABEL_COL].eqNullSafe(heavy["_heavy_label"]), "left")
+        .select(
+            LABEL_COL,
+            F.col("n_rows").cast("bigint"),
+            F.coalesce("n_heavy_users", F.lit(0)).cast("bigint").alias("n_heavy_users"),
+            F.coalesce("heavy_rows", F.lit(0)).cast("bigint").alias("heavy_rows"),
+            (F.coalesce("heavy_rows", F.lit(0)) / F.col("n_rows")).cast("double").alias("heavy_share"),
+        )
+    )

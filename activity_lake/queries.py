@@ -292,3 +292,8 @@ def sessions_across_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 def price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events whose prices differ between the October-December files and the store."""
     return quality.price_changes(_checked_source(spark, tables_dir), stored_table(spark, tables_dir))
+
+
+def crawler_share_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stored Seoul day: rows of users making at least 5% of the day with views only."""
+    return reports.crawler_share_by_day(stored_table(spark, tables_dir))

@@ -337,6 +337,23 @@ SELECT event_time, user_id, product_id, event_type, user_session, partition_date
 FROM per_price GROUP BY event_time, user_id, product_id, event_type, user_session, partition_date
 HAVING sum(s) > 0 AND sum(t) > 0 AND (count(*) FILTER (WHERE s > 0 AND t = 0) > 0 OR count(*) FILTER (WHERE t > 0 AND s = 0) > 0)"""
 
+CRAWLER_SHARE_SQL = """
+WITH u AS (
+    SELECT partition_date, user_id, count(*) AS n,
+           count(*) FILTER (WHERE event_type IS DISTINCT FROM 'view') AS other
+    FROM activity_store GROUP BY ALL
+),
+t AS (SELECT partition_date, sum(n) AS n_rows FROM u GROUP BY partition_date),
+h AS (
+    SELECT u.partition_date, count(*) AS n_heavy_users, sum(u.n) AS heavy_rows
+    FROM u JOIN t ON u.partition_date IS NOT DISTINCT FROM t.partition_date
+    WHERE u.user_id IS NOT NULL AND u.other = 0 AND u.n >= 0.05 * t.n_rows
+    GROUP BY u.partition_date
+)
+SELECT t.partition_date, CAST(t.n_rows AS BIGINT) AS n_rows, CAST(coalesce(h.n_heavy_users, 0) AS BIGINT) AS n_heavy_users,
+       CAST(coalesce(h.heavy_rows, 0) AS BIGINT) AS heavy_rows, coalesce(h.heavy_rows, 0) / t.n_rows AS heavy_share
+FROM t LEFT JOIN h ON t.partition_date IS NOT DISTINCT FROM h.partition_date"""
+
 # Query name -> reference SQL, for the queries of activity_lake.queries.
 BY_QUERY = {
     "parse_event_time": PARSE_EVENT_TIME_SQL,
@@ -376,4 +393,5 @@ BY_QUERY = {
     "category_daily_revenue": CATEGORY_REVENUE_SQL,
     "sessions_across_days": SESSIONS_ACROSS_DAYS_SQL,
     "price_changes": PRICE_CHANGES_SQL,
+    "crawler_share_by_day": CRAWLER_SHARE_SQL,
 }
