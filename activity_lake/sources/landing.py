@@ -88,6 +88,11 @@ def read_file_headers(spark: SparkSession, uris: DataFrame) -> DataFrame:
 def list_landing(spark: SparkSession, root: str, headers: bool = True) -> DataFrame:
     """Listing of a landing folder: path below ``root``, size, change time, header.
 
+    Every file is listed, hidden ones (markers, checksums, ``_temporary``)
+    included, so this is an audit tool: it walks the folder from the Spark
+    driver. Loaders use ``list_data_files``, which lets Spark's file index
+    list only the folders of the periods wanted.
+
     ``header_line`` is the first line of each non-empty ``.csv`` file and
     null for every other file; with ``headers=False`` no file is opened and
     the column is null. ``uri`` is the full file URI.
