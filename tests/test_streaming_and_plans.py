@@ -82,6 +82,7 @@ def test_read_partitions_opens_only_requested_directories(utc, sf001):
 def test_projections_stay_in_the_jvm_and_prune_columns(utc, sf001):
     plan = _plan(Q.with_partition_day(utc, sf001))
     assert "Python" not in plan
+    assert "*(1) Project" in plan  # inside whole-stage code generation
     counts = _plan(Q.hourly_event_counts(utc, sf001))
     assert "ReadSchema: struct<event_time:string,event_type:string>" in counts
 
