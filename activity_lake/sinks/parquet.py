@@ -159,8 +159,9 @@ def merge_partitions(
     (lower wins), so merging periods together equals merging them one by
     one in order. Other partitions keep their files.
 
-    The incoming batch is read once: it is staged first, its labels come
-    from the staged folder names, and only those stored partitions are read.
+    The incoming batch is read once: it is staged first as read (no
+    shuffle), its labels come from a scan of that one column, and only
+    those stored partitions are read.
     The merged partitions are staged completely before any of them replaces
     a partition of ``root``. Returns the labels replaced.
     """
@@ -168,20 +169,19 @@ def merge_partitions(
     run_dir = f"{staging_root(root)}/{uuid.uuid4().hex}"
     arrived = f"{run_dir}/incoming"
     rank = F.col(priority).cast("int") if priority else F.lit(0)
+    # Staged as read, without a shuffle; its labels come from one small column scan.
     (
         incoming.select(*STORE_COLUMNS, rank.alias("_rank"))
-        .hint("rebalance", LABEL_COL)
-        .write.partitionBy(LABEL_COL)
-        .option("compression", "snappy")
+        .write.option("compression", "snappy")
         .mode("errorifexists")
         .parquet(arrived)
     )
-    labels = _labels_in(spark, arrived)
+    staged_schema = StructType(STORE_SCHEMA.fields + [StructField("_rank", IntegerType())])
+    batch = spark.read.schema(staged_schema).parquet(arrived)
+    labels = [r[0] for r in batch.select(LABEL_COL).distinct().collect()]
     if not labels:
         remove_path(spark, run_dir)
         return []
-    staged_schema = StructType(STORE_SCHEMA.fields[:-1] + [StructField("_rank", IntegerType()), STORE_SCHEMA.fields[-1]])
-    batch = spark.read.schema(staged_schema).parquet(arrived)
     stored = read_partitions(spark, root, labels).withColumn("_rank", F.lit(_STORED_RANK))
     union = batch.unionByName(stored)
     merged = deduplicate(union, list(key) + [LABEL_COL], order, rank="_rank")
