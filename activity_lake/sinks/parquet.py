@@ -267,8 +267,9 @@ def compact_partitions(spark: SparkSession, root: str, target_file_bytes: int =
         .mode("errorifexists")
         .parquet(staged)
     )
+    # The staged files already have their final sizes; the swap copies them without a shuffle.
     (
-        _writer(read_store(spark, staged), rebalance=True)
+        _writer(read_store(spark, staged), rebalance=False)
         .option("maxRecordsPerFile", max_records)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
