@@ -20,7 +20,6 @@ from activity_lake.sources.landing import (
     check_file_headers,
     clean_header,
     list_data_files,
-    list_landing,
     peek_headers,
     select_period_files,
 )
