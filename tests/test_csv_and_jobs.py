@@ -264,3 +264,17 @@ def test_command_line_loads_and_reports(utc, capsys):
     assert [line.split("\t")[:3] for line in lines] == [
         ["2019-Sep", "failure", "0"], ["2019-Oct", "success", "5"], ["2019-Nov", "success", "2"]]
     assert read_store(utc, f"{output}/Asia/Seoul/day").count() == 7
+
+
+def test_period_files_skip_hidden_and_misnamed_files(utc):
+    root = _landing()
+    write_file(f"{root}/2019-Oct.csv/_part=1/part-9.csv", HEADER + "\n")
+    write_file(f"{root}/2019-Oct.csv/.hidden/part-8.csv", HEADER + "\n")
+    write_file(f"{root}/2019-Oct.csv/part-7.txt", "not a data file\n")
+    write_file(f"{root}/2019-Oct.csv/sub/part-6.csv", HEADER + "\n")
+    files = csv_source.period_files(utc, root, "2019-Oct", "2019-Nov")
+    names = {p: sorted(u.split(f"{p}.csv/")[-1] for u, _ in fs) for p, fs in files.items()}
+    assert names == {
+        "2019-Oct": ["part-00000.csv", "sub/part-6.csv"],
+        "2019-Nov": ["part-00000.csv", "part-00001.csv", "part-00002.csv"],
+    }
