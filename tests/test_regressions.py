@@ -120,3 +120,15 @@ def test_append_conserves_rows(utc):
     sinks.append_partitions(batch, root)
     assert read_store(utc, root).count() == 10
     assert multiset(read_store(utc, root).where(F.col("product_id") == 0)) == multiset(batch.where("product_id = 0").union(batch.where("product_id = 0")))
+
+
+def test_recovery_keeps_the_latest_periods_row_for_a_key(utc):
+    landing = os.path.join(scratch(), "landing")
+    # The same made-up event resent in the next month's file with another price.
+    late = "2019-10-31 15:30:00 UTC,cart,2,12,a.c,acme,9.0,8,s2"
+    write_file(f"{landing}/2019-Oct.csv/part-00000.csv", "\n".join([HEADER] + ROWS) + "\n")
+    write_file(f"{landing}/2019-Nov.csv/part-00000.csv", "\n".join([HEADER, late]) + "\n")
+    job = _job(landing, end="2019-Nov", retry=True)
+    jobs.recover_months(utc, job)
+    prices = sorted(r["price"] for r in read_store(utc, job.root).collect())
+    assert prices == [1.0, 2.5, 9.0]
