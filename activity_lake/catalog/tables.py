@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from activity_lake.schema import LABEL_COL, STORE_SCHEMA
+from activity_lake.sinks.parquet import finish_pending_replacements
 from activity_lake.sources.store import DEFAULT_PARTITION
 
 
@@ -78,6 +79,12 @@ def add_partition(spark: SparkSession, name: str, labels: Iterable[str]) -> None
     spark.catalog.refreshTable(name)
 
 
+def table_location(spark: SparkSession, name: str) -> str:
+    """Folder that holds the table's partitions."""
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {quote_ident(name)}")
+    return details.where("col_name = 'Location'").select("data_type").first()[0]
+
+
 def insert_dynamic(df: DataFrame, name: str) -> None:
     """Append a labelled batch to the table; each row goes to its label's partition.
 
@@ -86,6 +93,8 @@ def insert_dynamic(df: DataFrame, name: str) -> None:
     label, so a hot day is split over several tasks.
     """
     spark = df.sparkSession
+    # A replacement that a stopped merge left would undo this insert if finished later.
+    finish_pending_replacements(spark, table_location(spark, name))
     cols = [c.name for c in spark.catalog.listColumns(name)]
     df.select(*cols).hint("rebalance", LABEL_COL).write.insertInto(name)
     spark.catalog.refreshTable(name)

@@ -19,7 +19,7 @@ from activity_lake.schema import normalise_grain
 # Readable event time text: a date, a space or 'T', a clock time, then
 # nothing, ' UTC', 'Z' or a +hh:mm / -hh:mm offset.
 EVENT_TIME_PATTERN = (
-    r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})( UTC|Z|([+-])(\d{2}):(\d{2}))?$"
+    r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})( UTC|Z|([+-])(\d{2}):(\d{2}))?\z"
 )
 
 _SECONDS_PER_DAY = 86400

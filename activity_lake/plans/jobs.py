@@ -146,7 +146,7 @@ def _failure(exc: Exception, period: str) -> str:
 
 
 def _plan(spark: SparkSession, job: Job):
-    """Periods to load as (period, started), their files, outcomes so far, and a recorder."""
+    """Periods to load as (period, started), outcomes so far, and a recorder."""
     require_utc(spark)
     job.validate()
     finish_pending_replacements(spark, job.root)
@@ -157,16 +157,25 @@ def _plan(spark: SparkSession, job: Job):
     ]
     outcomes = {p: Outcome(p, SKIPPED) for p in job.periods}
     if not todo:
-        return todo, {}, outcomes, None
-    files = period_files(spark, job.landing_root, job.start, job.end, [p for p, _ in todo])
-    return todo, files, outcomes, _Recorder(spark, job)
+        return todo, outcomes, None
+    return todo, outcomes, _Recorder(spark, job)
 
 
-def _missing(job: Job, period: str, record, outcomes) -> None:
-    message = f"no data file for period {period} under {job.landing_root}"
-    log.error(message)
-    record(period, FAILURE, message)
-    outcomes[period] = Outcome(period, FAILURE, 0, message)
+def _files(spark: SparkSession, job: Job, period: str, record, outcomes) -> list:
+    """Files of a period with their headers; without any, records the failure.
+
+    Headers are read period by period, so an unreadable file fails its own only.
+    """
+    try:
+        files = period_files(spark, job.landing_root, period, period)[period]
+        message = "" if files else f"no data file for period {period} under {job.landing_root}"
+    except Exception as exc:
+        files, message = [], _failure(exc, period)
+    if not files:
+        log.error(message)
+        record(period, FAILURE, message)
+        outcomes[period] = Outcome(period, FAILURE, 0, message)
+    return files
 
 
 def load_months(spark: SparkSession, job: Job) -> list[Outcome]:
@@ -180,16 +189,16 @@ def load_months(spark: SparkSession, job: Job) -> list[Outcome]:
     period without a data file, or whose load fails, is recorded as a
     failure and the other periods continue.
     """
-    todo, files, outcomes, record = _plan(spark, job)
+    todo, outcomes, record = _plan(spark, job)
     for period, started in todo:
-        if not files[period]:
-            _missing(job, period, record, outcomes)
+        files = _files(spark, job, period, record, outcomes)
+        if not files:
             continue
         record(period, STARTED, None)
         record.flush()
         try:
             seen = Observation(f"rows_{period}")
-            batch = _batch(spark, job, period, files[period], seen)
+            batch = _batch(spark, job, period, files, seen)
             if started:
                 merge_partitions(spark, batch, job.root)
             else:
@@ -215,25 +224,28 @@ def recover_months(spark: SparkSession, job: Job) -> list[Outcome]:
     from the latest period holding it, stored rows last, which is what
     merging the periods one by one in calendar order gives, but every
     touched partition is read and rewritten once. A period without files
-    or with an unreadable header is recorded as a failure and left out.
+    or with an unreadable header is recorded as a failure and left out. If the
+    joint merge fails, the periods are merged one by one, so that only those
+    that cannot be read fail.
     """
-    todo, files, outcomes, record = _plan(spark, job)
+    todo, outcomes, record = _plan(spark, job)
     if record is None:
         return list(outcomes.values())
-    batches, seen = [], {}
+    batches, seen, files_of = [], {}, {}
     for period, _ in todo:
-        if not files[period]:
-            _missing(job, period, record, outcomes)
+        files = _files(spark, job, period, record, outcomes)
+        if not files:
             continue
         try:
             seen[period] = Observation(f"rows_{period}")
-            batch = _batch(spark, job, period, files[period], seen[period])
+            batch = _batch(spark, job, period, files, seen[period])
         except Exception as exc:
             message = _failure(exc, period)
             record(period, FAILURE, message)
             outcomes[period] = Outcome(period, FAILURE, 0, message)
             continue
         record(period, STARTED, None)
+        files_of[period] = files
         batches.append((period, batch.withColumn("_priority", F.lit(-period_order(period)))))
     if not batches:
         record.flush()
@@ -242,19 +254,26 @@ def recover_months(spark: SparkSession, job: Job) -> list[Outcome]:
     union = batches[0][1]
     for _, b in batches[1:]:
         union = union.unionByName(b)
+    failed: dict[str, str] = {}
     try:
         merge_partitions(spark, union, job.root, priority="_priority")
-    except Exception as exc:
-        log.exception("recovery merge failed")
+    except Exception:
+        log.exception("joint recovery merge failed; merging the periods one by one")
         for period, _ in batches:
-            message = _failure(exc, period)
-            record(period, FAILURE, message)
-            outcomes[period] = Outcome(period, FAILURE, 0, message)
-        record.flush()
-        return list(outcomes.values())
+            try:
+                seen[period] = Observation(f"rows_{period}_alone")
+                again = _batch(spark, job, period, files_of[period], seen[period])
+                merge_partitions(spark, again, job.root)
+            except Exception as exc:
+                log.exception("recovery of %s failed", period)
+                failed[period] = _failure(exc, period)
     for period, _ in batches:
-        record(period, SUCCESS, "")
-        outcomes[period] = Outcome(period, SUCCESS, _count(seen[period]))
+        if period in failed:
+            record(period, FAILURE, failed[period])
+            outcomes[period] = Outcome(period, FAILURE, 0, failed[period])
+        else:
+            record(period, SUCCESS, "")
+            outcomes[period] = Outcome(period, SUCCESS, _count(seen[period]))
     record.flush()
     return list(outcomes.values())
 
@@ -269,6 +288,7 @@ def publish_table(spark: SparkSession, job: Job) -> DataFrame:
     require_utc(spark)
     step = "HiveOperation"
     try:
+        finish_pending_replacements(spark, job.root)
         create_external_table(spark, job.table, job.root)
         step = "HiveMetadataRepair"
         repair_partitions(spark, job.table)

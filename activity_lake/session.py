@@ -7,6 +7,7 @@ stores and local disks.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -97,6 +98,14 @@ def list_files(spark: SparkSession, root: str) -> list[tuple[str, int, int]]:
     return out
 
 
+def move_file(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file, creating the folder it goes to."""
+    fs, to = _fs(spark, target), _path(spark, target)
+    fs.mkdirs(to.getParent())
+    if not fs.rename(_path(spark, source), to):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def list_dirs(spark: SparkSession, root: str) -> list[str]:
     """Names of the direct sub-directories of ``root``."""
     fs = _fs(spark, root)
@@ -116,13 +125,16 @@ def shared_scratch(spark: SparkSession) -> str:
     """A fresh folder under the cluster's shared checkpoint folder.
 
     The folder comes from ``spark.checkpoint.dir``. Only when the session
-    names none (a local test session) is a local temporary folder created
-    and set as the checkpoint folder.
+    names none and everything runs in one process is a local temporary folder
+    created and set as the checkpoint folder; on a cluster, whose executors do
+    not share one, that is an error.
     """
     base = spark.conf.get(CHECKPOINT_CONF, None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         base = tempfile.mkdtemp(prefix="activity-lake-")
         spark.conf.set(CHECKPOINT_CONF, base)
         spark.sparkContext.setCheckpointDir(base)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampType
 
-from activity_lake.functions.periods import belongs_to_period, month_range, period_month_index
+from activity_lake.functions.periods import belongs_to_period, month_range, path_period, period_month_index
 from activity_lake.schema import EVENT_COLUMNS
 from activity_lake.session import first_line, list_files, path_exists, qualify
 
@@ -160,8 +160,9 @@ def select_period_files(listing: DataFrame, start: str, end: str) -> DataFrame:
     spark = listing.sparkSession
     periods = spark.createDataFrame([(p,) for p in month_range(start, end)], "period string")
     extra = [c for c in ("header_line", "uri") if c in listing.columns]
+    named = path_period(listing["path"])
     return listing.join(
-        F.broadcast(periods), belongs_to_period(listing["path"], periods["period"]), "inner"
+        F.broadcast(periods), (named == periods["period"]) & belongs_to_period(listing["path"], named), "inner"
     ).select("period", "path", "size_bytes", *extra)
 
 

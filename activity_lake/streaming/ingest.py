@@ -1,17 +1,15 @@
 """Continuous ingest of monthly part files as they land.
 
-The landing folder is watched with Structured Streaming's file source.
-Each new CSV file arrives as one row holding its whole text, so its header
-line travels with its data lines: the header gives the column layout of
-that file, and every data line is parsed with ``from_csv`` and bound by
-header name. Hidden files (``.`` or ``_`` prefixes, such as checksums,
-markers and ``_temporary`` folders) are skipped by the source; files
-outside the period naming rule are dropped.
-
-* ``start_ingest`` appends rows through Spark's Parquet file sink, whose
-  commit log makes every file count exactly once across restarts.
+Structured Streaming's file source watches the landing folder and passes on the
+paths of new CSV files. Each micro-batch reads its files as a monthly load does:
+columns bind by header name, large files are split over tasks, and a file whose
+header lacks a column fails the batch instead of being passed over. Hidden files
+(``.`` or ``_`` prefixes) and files outside the period naming rule are skipped.
+
+* ``start_ingest`` appends the rows. They are written beside the store and moved
+  in, so a batch replayed after a restart adds nothing twice.
 * ``start_upsert`` merges each micro-batch into the store; a merge is
-  idempotent, so a batch replayed after a restart changes nothing.
+  idempotent, so a replayed batch changes nothing.
 
 Progress of both lives in the checkpoint folder passed in, which must be
 on shared storage on a cluster. Micro-batches take at most 1000 new files
@@ -20,75 +18,82 @@ by default, so a backlog is worked off in bounded steps.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from activity_lake.functions.event_time import parse_event_time_col
 from activity_lake.functions.periods import belongs_to_period, path_period
 from activity_lake.operators.labels import with_partition
-from activity_lake.schema import EVENT_COLUMNS, EVENT_SCHEMA, LABEL_COL, STORE_COLUMNS, TIME_COL
-from activity_lake.session import qualify
-from activity_lake.sinks.parquet import merge_partitions
+from activity_lake.schema import LABEL_COL, STORE_COLUMNS
+from activity_lake.session import list_files, move_file, path_exists, qualify, write_marker
+from activity_lake.sinks.parquet import finish_pending_replacements, merge_partitions
+from activity_lake.sources.csv import read_layout_groups
+from activity_lake.sources.landing import peek_headers
 
-_LINE_SCHEMA = ", ".join(f"_c{i} string" for i in range(len(EVENT_COLUMNS)))
-_CSV_OPTIONS = {
-    "quote": '"',
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
+#: Ending of the folder beside a store that holds streamed rows until they move in.
+_ARRIVALS = "_arrivals"
 
 
 def landing_stream(spark: SparkSession, landing_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of new ``.csv`` files below ``landing_root``: (file_path, text)."""
+    """Stream of the paths of new ``.csv`` files below ``landing_root``; contents are not read."""
     reader = (
-        spark.readStream.format("text")
-        .option("wholetext", "true")
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length long, content binary")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.csv")
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(landing_root).select(F.col("_metadata.file_path").alias("file_path"), F.col("value"))
+    return reader.load(landing_root).select("path", "length")
 
 
-def parse_landing_files(files: DataFrame, landing_root_uri: str) -> DataFrame:
-    """Rows in the stored form from (file_path, whole text) rows of landing files.
+def read_arrivals(files: DataFrame, landing_root: str, zone: str, grain: str) -> DataFrame | None:
+    """Labelled rows of a micro-batch of files, or None if it has no data file of a period.
 
-    Keeps only data files of a period; binds columns by the file's header,
-    case-insensitively, ignoring a byte-order mark and carriage returns.
-    Files whose header does not name the nine declared columns add nothing.
+    Files are read as in a monthly load: columns bind by header, and a header
+    that lacks a column is an error. The micro-batch then fails and is tried
+    again, so the file is not lost.
     """
-    base = landing_root_uri.rstrip("/") + "/"
-    rel = F.when(F.col("file_path").startswith(base), F.substr("file_path", F.lit(len(base) + 1))).otherwise(
-        F.col("file_path")
-    )
-    kept = files.withColumn("_rel", rel).where(belongs_to_period(F.col("_rel"), path_period(F.col("_rel"))))
-    lines = kept.select(
-        F.posexplode(F.split(F.col("value"), "\n")).alias("_pos", "_line"),
-        F.split(
-            F.lower(F.regexp_replace(F.regexp_replace(F.substring_index("value", "\n", 1), "^\ufeff", ""), "[\r ]+$", "")),
-            ",",
-        ).alias("_layout"),
-    ).withColumn("_line", F.regexp_replace("_line", "\r$", ""))
-    declared = F.array(*[F.lit(c) for c in EVENT_COLUMNS])
-    good = (F.size("_layout") == len(EVENT_COLUMNS)) & (F.array_sort("_layout") == F.array_sort(declared))
-    data = lines.where((F.col("_pos") > 0) & (F.col("_line") != "") & good)
-    fields = F.from_csv(F.col("_line"), _LINE_SCHEMA, _CSV_OPTIONS).alias("_f")
-    parsed = data.select("_layout", fields)
-    values = F.array(*[F.col(f"_f._c{i}") for i in range(len(EVENT_COLUMNS))])
-    types = {f.name: f.dataType for f in EVENT_SCHEMA.fields}
-
-    def pick(name: str):
-        text = F.try_element_at(values, F.array_position("_layout", F.lit(name)).cast("int"))
-        if name == TIME_COL:
-            return parse_event_time_col(text).alias(name)
-        if types[name].simpleString() == "string":
-            return text.alias(name)
-        return text.try_cast(types[name]).alias(name)
-
-    return parsed.select(*[pick(c) for c in EVENT_COLUMNS])
+    spark = files.sparkSession
+    base = qualify(spark, landing_root).rstrip("/") + "/"
+    path = F.when(F.col("path").startswith(base), F.substr("path", F.lit(len(base) + 1))).otherwise(F.col("path"))
+    named = files.where("length > 0").withColumn("name", path).withColumn("period", path_period("name"))
+    found = named.where(belongs_to_period("name", F.col("period"))).select("period", "path").collect()
+    if not found:
+        return None
+    headers = peek_headers(spark, [row["path"] for row in found])
+    rows = read_layout_groups(spark, [(r["period"], r["path"], headers.get(r["path"])) for r in found])
+    return with_partition(rows.drop("period"), zone, grain).select(*STORE_COLUMNS)
+
+
+def append_once(rows: DataFrame, store: str, batch: str) -> None:
+    """Append ``rows`` to the store, once however often this is tried for ``batch``.
+
+    The rows are written beside the store and their files moved in. A second try
+    finds them written and moves the files that are left.
+    """
+    spark = rows.sparkSession
+    arrivals = f"{store.rstrip('/')}{_ARRIVALS}/{batch}"
+    if path_exists(spark, f"{arrivals}/_MOVED"):
+        return
+    finish_pending_replacements(spark, store)
+    if not path_exists(spark, f"{arrivals}/rows/_SUCCESS"):
+        by_label = rows.hint("rebalance", LABEL_COL).write.partitionBy(LABEL_COL).mode("overwrite")
+        by_label.option("compression", "snappy").parquet(f"{arrivals}/rows")
+    inside = qualify(spark, f"{arrivals}/rows").rstrip("/") + "/"
+    for path, _, _ in list_files(spark, f"{arrivals}/rows"):
+        name = path.removeprefix(inside)
+        if not name.startswith("_"):
+            move_file(spark, path, f"{store.rstrip('/')}/{name}")
+    write_marker(spark, f"{arrivals}/_MOVED")
+
+
+def _start(files: DataFrame, take, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = files.writeStream.foreachBatch(take).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
 
 
 def start_ingest(
@@ -101,20 +106,19 @@ def start_ingest(
     available_now: bool = True,
     max_files_per_trigger: int | None = 1000,
 ) -> StreamingQuery:
-    """Append every new landing file's rows, labelled, to the store at ``store``."""
-    files = landing_stream(spark, landing_root, max_files_per_trigger)
-    rows = with_partition(parse_landing_files(files, qualify(spark, landing_root)), zone, grain)
-    writer = (
-        rows.select(*STORE_COLUMNS)
-        .writeStream.format("parquet")
-        .partitionBy(LABEL_COL)
-        .option("compression", "snappy")
-        .option("path", store)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    """Append every new landing file's rows, labelled, to the store at ``store``.
+
+    The store stays an ordinary one: rows stored before remain visible, and
+    loads and merges may write to it in turn with the stream.
+    """
+    run = hashlib.sha256(qualify(spark, checkpoint).encode()).hexdigest()[:12]
+
+    def append(files: DataFrame, batch_id: int) -> None:
+        rows = read_arrivals(files, landing_root, zone, grain)
+        if rows is not None:
+            append_once(rows, store, f"{run}-{batch_id}")
+
+    return _start(landing_stream(spark, landing_root, max_files_per_trigger), append, checkpoint, available_now)
 
 
 def start_upsert(
@@ -128,14 +132,10 @@ def start_upsert(
     max_files_per_trigger: int | None = 1000,
 ) -> StreamingQuery:
     """Merge every new landing file's rows into the store, one micro-batch at a time."""
-    files = landing_stream(spark, landing_root, max_files_per_trigger)
-    rows = with_partition(parse_landing_files(files, qualify(spark, landing_root)), zone, grain)
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_partitions(batch.sparkSession, batch, store)
+    def merge(files: DataFrame, batch_id: int) -> None:
+        rows = read_arrivals(files, landing_root, zone, grain)
+        if rows is not None:
+            merge_partitions(rows.sparkSession, rows, store)
 
-    writer = rows.select(*STORE_COLUMNS).writeStream.foreachBatch(merge_batch).option(
-        "checkpointLocation", checkpoint
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _start(landing_stream(spark, landing_root, max_files_per_trigger), merge, checkpoint, available_now)
