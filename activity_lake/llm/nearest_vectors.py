@@ -79,7 +79,8 @@ def cover_tree(vectors: np.ndarray) -> CoverNode:
             centres.append(members[nearest.argmax()])
             owner, nearest = _closer(members, centres, owner, nearest)
         if nearest.max() > parent.radius / 2:
-            centres = list(members[:: -(-len(members) // FAN_OUT)])
+            # The far-off centres stay, so that every child is smaller than its parent.
+            centres = [*centres[: FAN_OUT // 2], *members[:: -(-len(members) // FAN_OUT)]]
             owner, nearest = _closer(members, centres)
         parts = [(parent.rows[owner == i], centre) for i, centre in enumerate(centres)]
         parent.children = [node(rows, centre) for rows, centre in parts if len(rows)]
