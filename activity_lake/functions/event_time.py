@@ -19,7 +19,7 @@ from activity_lake.schema import normalise_grain
 # Readable event time text: a date, a space or 'T', a clock time, then
 # nothing, ' UTC', 'Z' or a +hh:mm / -hh:mm offset.
 EVENT_TIME_PATTERN = (
-    r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})( UTC|Z|([+-])(\d{2}):(\d{2}))?\z"
+    r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}( UTC|Z|[+-]([01]\d|2[0-3]):[0-5]\d)?\z"
 )
 
 _SECONDS_PER_DAY = 86400
@@ -32,33 +32,15 @@ def _as_col(c) -> Column:
 def event_epoch_seconds(text) -> Column:
     """Epoch seconds named by event time text, or null when it is unreadable.
 
-    One regular-expression test checks the shape; the fields are then cut
-    out by position, so each row costs a single regex match.
+    One regular-expression test checks the shape; Spark's own cast then reads
+    the date and clock time as UTC, and a written offset is taken off.
     """
     t = F.trim(_as_col(text))
-
-    def cut(pos: int, length: int) -> Column:
-        return F.substring(t, pos, length)
-
-    day = F.try_to_date(cut(1, 10), "yyyy-MM-dd")
-    hh, mi, ss = cut(12, 2).try_cast("int"), cut(15, 2).try_cast("int"), cut(18, 2).try_cast("int")
-    zone = F.substring(t, 20, 6)
-    has_offset = zone.startswith("+") | zone.startswith("-")
-    off_h = F.when(has_offset, F.substring(zone, 2, 2).try_cast("int")).otherwise(F.lit(0))
-    off_m = F.when(has_offset, F.substring(zone, 5, 2).try_cast("int")).otherwise(F.lit(0))
-    sign = F.when(zone.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
-    offset = sign * (off_h * 3600 + off_m * 60)
-    readable = (
-        t.rlike(EVENT_TIME_PATTERN)
-        & day.isNotNull()
-        & (hh < 24)
-        & (mi < 60)
-        & (ss < 60)
-        & (off_h < 24)
-        & (off_m < 60)
-    )
-    epoch = F.unix_date(day).cast("long") * _SECONDS_PER_DAY + hh * 3600 + mi * 60 + ss - offset
-    return F.when(readable, epoch)
+    clock = F.unix_seconds(F.concat(F.substring(t, 1, 19), F.lit("Z")).try_cast("timestamp"))
+    minutes = F.substring(t, 21, 2).cast("int") * 60 + F.substring(t, 24, 2).cast("int")
+    ahead = F.when(F.substring(t, 20, 1) == "-", -minutes).otherwise(minutes)
+    offset = F.when(F.length(t) == 25, ahead * 60).otherwise(F.lit(0))
+    return F.when(t.rlike(EVENT_TIME_PATTERN), clock - offset)
 
 
 def parse_event_time_col(text) -> Column:
@@ -97,11 +79,7 @@ def local_label(ts, zone: str, grain: str) -> Column:
     secs = local_epoch_seconds(ts, zone)
     day = F.date_from_unix_date(F.floor(secs / _SECONDS_PER_DAY).cast("int"))
     sod = secs - F.floor(secs / _SECONDS_PER_DAY) * _SECONDS_PER_DAY
-    parts = [F.lpad(F.year(day).cast("string"), 4, "0")]
-    if g != "year":
-        parts.append(_two(F.month(day)))
-    if g not in ("year", "month"):
-        parts.append(_two(F.dayofmonth(day)))
+    parts = [F.substring(day.cast("string"), 1, {"year": 4, "month": 7}.get(g, 10))]
     if g in ("hour", "minute", "second"):
         parts.append(_two(F.floor(sod / 3600)))
     if g in ("minute", "second"):

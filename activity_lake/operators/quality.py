@@ -57,10 +57,8 @@ def duplicate_keys(events: DataFrame, key: Sequence[str] = MERGE_KEY) -> DataFra
 
 def late_rows(raw: DataFrame, source_col: str = "source_file", time_col: str = TIME_COL) -> DataFrame:
     """Rows per (file period, event period) pair that differ; unreadable times left out."""
-    parsed = parse_event_time_col(time_col)
-    rows = raw.select(
-        file_period(source_col).alias("file_period"), utc_month_name(parsed).alias("event_period")
-    ).where(F.col("event_period").isNotNull() & (F.col("file_period") != F.col("event_period")))
+    parsed = raw.select(file_period(source_col).alias("file_period"), parse_event_time_col(time_col).alias("_ts"))
+    rows = parsed.select("file_period", utc_month_name("_ts").alias("event_period")).where(F.col("event_period").isNotNull() & (F.col("file_period") != F.col("event_period")))
     return rows.groupBy("file_period", "event_period").agg(F.count(F.lit(1)).alias("n_rows"))
 
 

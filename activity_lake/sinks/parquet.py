@@ -27,7 +27,6 @@ from activity_lake.operators.labels import with_partition
 from activity_lake.schema import LABEL_COL, MERGE_KEY, STORE_COLUMNS, STORE_SCHEMA, SURVIVOR_ORDER
 from activity_lake.session import (
     list_dirs,
-    list_files,
     path_exists,
     remove_path,
     write_marker,
@@ -220,24 +219,36 @@ def deduplicate_store(
     return replace_partitions(spark, root, rows)
 
 
-def _fragmented_labels(spark: SparkSession, root: str, target_file_bytes: int) -> tuple[list[str | None], int]:
-    """Labels holding more files than their size needs, and those labels' bytes."""
-    per_label: dict[str | None, list[int]] = {}
-    for uri, size, _ in list_files(spark, root):
-        if not uri.endswith(".parquet"):
-            continue
-        parent = uri.rsplit("/", 2)[-2]
-        if not parent.startswith(LABEL_COL + "="):
-            continue
-        value = parent[len(LABEL_COL) + 1:]
-        per_label.setdefault(None if value == DEFAULT_PARTITION else value, []).append(size)
-    chosen, total = [], 0
-    for label, sizes in per_label.items():
-        needed = max(1, -(-sum(sizes) // target_file_bytes))
-        if len(sizes) > needed:
-            chosen.append(label)
-            total += sum(sizes)
-    return chosen, total
+def _partition_files(spark: SparkSession, root: str, target_file_bytes: int) -> DataFrame:
+    """(label, files, needed) of each partition: its data files and how many its size needs."""
+    files = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", "*.parquet")
+        .option("recursiveFileLookup", "true")
+        .load(root)
+    )
+    name = F.regexp_extract("path", f"/{LABEL_COL}=([^/]*)/[^/]*$", 1)
+    needed = F.ceil(F.sum("length") / target_file_bytes)
+    return (
+        files.groupBy(F.nullif(name, F.lit(DEFAULT_PARTITION)).alias("label"))
+        .agg(F.count(F.lit(1)).alias("files"), needed.alias("needed"))
+        .where("label is null or label <> ''")
+    )
+
+
+def _write_files(rows: DataFrame, needed: dict[str | None, int], root: str) -> None:
+    """Overwrite the partitions of ``rows``, each with as many files as ``needed`` says.
+
+    Every file is the output of one task, whatever the session's shuffle settings.
+    """
+    places, total = [], 0
+    for label, files in needed.items():
+        places.append((label, total, files))
+        total += files
+    plan = rows.sparkSession.createDataFrame(places, "_label string, _first int, _files int")
+    file = F.col("_first") + F.pmod(F.xxhash64(*STORE_COLUMNS), F.col("_files"))
+    placed = rows.join(plan, F.col(LABEL_COL).eqNullSafe(F.col("_label"))).withColumn("_file", file.cast("int"))
+    _overwrite(placed.repartitionById(total, "_file"), root, rebalance=False)
 
 
 def compact_partitions(spark: SparkSession, root: str, target_file_bytes: int = 128 << 20) -> list[str | None]:
@@ -245,38 +256,24 @@ def compact_partitions(spark: SparkSession, root: str, target_file_bytes: int =
 
     Only partitions with more files than their size needs are read and
     rewritten; rows are unchanged. The compacted copy is staged before it
-    replaces the partitions. The ``rebalance`` hint splits heavy labels over
-    several tasks, and ``maxRecordsPerFile`` caps each file near the target
-    size, so a crawler's heavy day still ends up in several files. Returns
-    the labels rewritten.
+    replaces the partitions, and its size tells how many files they get in the
+    end, so a second run finds nothing to do. Returns the labels rewritten.
     """
     finish_pending_replacements(spark, root)
-    labels, total_bytes = _fragmented_labels(spark, root, target_file_bytes)
-    if not labels:
+    if not path_exists(spark, root):
         return []
-    rows = read_partitions(spark, root, labels)
-    n_rows = rows.count()
-    if n_rows == 0:
+    found = _partition_files(spark, root, target_file_bytes).where("files > needed").collect()
+    if not found:
         return []
-    max_records = max(1, int(target_file_bytes / max(1.0, total_bytes / n_rows)))
+    needed = {r["label"]: r["needed"] for r in found}
     run_dir = f"{staging_root(root)}/{uuid.uuid4().hex}"
     staged = f"{run_dir}/rows"
-    (
-        _writer(rows, rebalance=True)
-        .option("maxRecordsPerFile", max_records)
-        .mode("errorifexists")
-        .parquet(staged)
-    )
-    # The staged files already have their final sizes; the swap copies them without a shuffle.
-    (
-        _writer(read_store(spark, staged), rebalance=False)
-        .option("maxRecordsPerFile", max_records)
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .parquet(root)
-    )
+    _write_files(read_partitions(spark, root, needed), needed, staged)
+    sizes = _partition_files(spark, staged, target_file_bytes).collect()
+    if sizes:
+        _write_files(read_store(spark, staged), {r["label"]: r["needed"] for r in sizes}, root)
     remove_path(spark, run_dir)
-    return labels
+    return [r["label"] for r in sizes]
 
 
 def relabel_store(

@@ -8,12 +8,12 @@ per file, never per event.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from activity_lake.functions.periods import belongs_to_period, month_range, path_period, period_month_index
 from activity_lake.schema import EVENT_COLUMNS
@@ -30,53 +30,19 @@ LISTING_SCHEMA = StructType(
 
 _HEADER_SCHEMA = StructType([StructField("uri", StringType()), StructField("header_line", StringType())])
 
-# Longest header line read when peeking at a file.
-_HEADER_PEEK_BYTES = 1 << 16
-
-
-# Up to this many files are peeked from the Spark driver; more are peeked
-# by Spark tasks, as Spark itself lists many paths in parallel.
-PARALLEL_PEEK_THRESHOLD = 32
+# Files whose headers are read at the same time.
+_PEEKS_AT_ONCE = 32
 
 
 def peek_headers(spark: SparkSession, uris: list[str]) -> dict[str, str | None]:
     """First line of each file, by URI; None for empty files.
 
-    A few files are read through the Spark driver's Hadoop file system. A
-    large landing folder is peeked by Spark tasks in parallel, each reading
-    at most the first 64 KiB of a file with pyarrow; a file whose scheme
-    pyarrow cannot open there is peeked through the driver instead. The
-    result is one short entry per file, like the listing itself.
+    At most the first 64 KiB of a file are read, through the Hadoop file system
+    of its scheme, so every store that Spark reads will do. The result is one
+    short entry per file, like the listing itself.
     """
-    if len(uris) <= PARALLEL_PEEK_THRESHOLD:
-        return {u: first_line(spark, u) for u in uris}
-    peek = _HEADER_PEEK_BYTES
-
-    # Defined here so that it is shipped to the Python workers by value.
-    def first_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyarrow import fs as pafs
-
-        for batch in batches:
-            heads, done = [], []
-            for uri in batch["uri"]:
-                try:
-                    filesystem, path = pafs.FileSystem.from_uri(uri)
-                    with filesystem.open_input_stream(path) as f:
-                        data = f.read(peek)
-                except Exception:
-                    heads.append(None)
-                    done.append(False)
-                    continue
-                line = data.split(b"\n", 1)[0] if data else None
-                heads.append(None if line is None else line.decode("utf-8", errors="replace"))
-                done.append(True)
-            yield pd.DataFrame({"uri": batch["uri"], "header_line": heads, "peeked": done})
-
-    n = max(1, min(spark.sparkContext.defaultParallelism, 256))
-    schema = StructType(_HEADER_SCHEMA.fields + [StructField("peeked", BooleanType())])
-    listed = spark.createDataFrame([(u,) for u in uris], "uri string")
-    peeked = listed.repartition(n).mapInPandas(first_lines, schema).collect()
-    return {r["uri"]: r["header_line"] if r["peeked"] else first_line(spark, r["uri"]) for r in peeked}
+    with ThreadPoolExecutor(_PEEKS_AT_ONCE) as pool:
+        return dict(zip(uris, pool.map(partial(first_line, spark), uris), strict=True))
 
 
 def read_file_headers(spark: SparkSession, uris: DataFrame) -> DataFrame:

@@ -8,20 +8,16 @@ strings instead of being inferred as dates or numbers.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from activity_lake.schema import LABEL_COL, STORE_SCHEMA, normalise_grain
-from activity_lake.session import path_exists
+from activity_lake.session import list_dirs, path_exists
 
 DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-# Above this many labels, partitions are chosen by a partition filter
-# instead of one existence check per directory.
-MAX_LABELS_BY_PATH = 512
-_PLAIN_LABEL = re.compile(r"^[0-9A-Za-z_.+-]+$")
 
 
 def store_root(output_root: str, zone: str, grain: str) -> str:
@@ -62,17 +58,12 @@ def label_filter(labels: Iterable[str | None], col: str = LABEL_COL):
 def read_partitions(spark: SparkSession, root: str, labels: Iterable[str | None]) -> DataFrame:
     """Stored rows of the given labels, null included, with ``partition_date``.
 
-    Only the requested partition directories are opened: plain labels are
-    read by path with ``basePath`` set, so other partitions are neither
-    listed nor scanned; a label without a directory adds nothing.
+    Only the requested partition directories are opened: the store's folder is
+    listed once and the directories of the labels are read by path, so other
+    partitions are not scanned; a label without a directory adds nothing.
     """
-    labels = list(dict.fromkeys(labels))
-    if not path_exists(spark, root):
-        return empty_store(spark)
-    if len(labels) > MAX_LABELS_BY_PATH or not all(v is None or _PLAIN_LABEL.match(v) for v in labels):
-        # Many labels (fine grains): let the partition filter prune the listing.
-        return read_store(spark, root).where(label_filter(labels))
-    dirs = [d for d in (partition_dir(root, v) for v in labels) if path_exists(spark, d)]
+    names = {partition_dir("", label).lstrip("/") for label in labels}
+    dirs = [f"{root.rstrip('/')}/{name}" for name in list_dirs(spark, root) if unquote(name) in names]
     if not dirs:
         return empty_store(spark)
     return (

@@ -232,14 +232,15 @@ def test_parameters_are_validated_before_any_read():
     assert jobs.Job("/n", "/out", "2019-Oct", "2019-Nov", grain="DAY").root == "/out/Asia/Seoul/day"
 
 
-def test_headers_are_peeked_by_tasks_for_many_files(utc, monkeypatch):
-    from activity_lake.sources import landing
-
+def test_headers_are_peeked_for_many_files(utc):
     root = _landing()
-    monkeypatch.setattr(landing, "PARALLEL_PEEK_THRESHOLD", 0)
+    for part in range(40):
+        with open(f"{root}/2020-Jan-{part}.csv", "w") as file:
+            file.write(f"column_{part}\nvalue\n")
     listing = {r["path"]: r["header_line"] for r in list_landing(utc, root).collect()}
     assert listing["2019-Nov.csv/part-00000.csv"] == "\ufeff" + HEADER.upper() + "\r"
     assert listing["2019-Nov.csv/part-00001.csv"] == SWAPPED
+    assert all(listing[f"2020-Jan-{part}.csv"] == f"column_{part}" for part in range(40))
     nov = csv_source.read_csv(utc, f"{root}/2019-Nov.csv")
     assert sorted(r["user_id"] for r in nov.collect()) == [9, 10]
 

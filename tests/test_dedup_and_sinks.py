@@ -171,6 +171,32 @@ def test_compaction_splits_heavy_partitions_near_the_target(utc):
     assert len(files) > 1
 
 
+def test_compaction_reaches_its_target_whatever_the_shuffle_setting(utc):
+    root = os.path.join(scratch(), "store")
+    rows = utc.range(40_000).selectExpr(
+        "timestamp'2019-11-01 01:00:00' as event_time", "'view' as event_type", "int(id) as product_id",
+        "xxhash64(id) as category_id", "'a.b' as category_code", "'acme' as brand", "double(1) as price",
+        "7 as user_id", "string(xxhash64(id, 1)) as user_session", "if(id % 4 = 0, null, '2019-11-01') as partition_date",
+    )
+    sinks.append_partitions(rows.repartition(30), root, rebalance=False)
+    target = 150_000
+    assert set(sinks.compact_partitions(utc, root, target)) == {None, "2019-11-01"}
+    for name in ("2019-11-01", "__HIVE_DEFAULT_PARTITION__"):
+        folder = os.path.join(root, f"partition_date={name}")
+        sizes = [os.path.getsize(os.path.join(folder, f)) for f in os.listdir(folder) if f.endswith(".parquet")]
+        assert len(sizes) == -(-sum(sizes) // target)
+    assert sinks.compact_partitions(utc, root, target) == []
+    assert read_store(utc, root).exceptAll(rows).isEmpty() and read_store(utc, root).count() == 40_000
+
+
+def test_many_partitions_are_read_by_one_listing(utc):
+    root = os.path.join(scratch(), "store")
+    sinks.append_partitions(store_rows(utc, STORED), root)
+    wanted = ["2019-11-01", None, *(f"1999-01-01-{n}" for n in range(2000))]
+    got = multiset(read_partitions(utc, root, wanted))
+    assert got == multiset(read_store(utc, root).where("partition_date is null or partition_date = '2019-11-01'"))
+
+
 def test_compaction_leaves_compact_partitions_alone(utc):
     root = os.path.join(scratch(), "store")
     sinks.append_partitions(store_rows(utc, STORED), root)
