@@ -6,9 +6,9 @@ Efraimidis-Spirakis sampling: every document draws an exponential key whose
 rate is its quality weight, and documents are taken in key order until their
 prefix sum of words reaches the budget. Keys come from a hash, so reruns agree.
 
-The prefix sum needs no source in one task: keys fall into ordered buckets of
-about ``BUCKET_ROWS`` documents, bucket totals locate the bucket in which the
-budget runs out, and only that bucket is sorted.
+The prefix sum needs no source in one task: the n documents of a source fall into
+about sqrt(n) ordered buckets of sqrt(n) keys, bucket totals locate the bucket in
+which the budget runs out, and only that bucket is sorted.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from activity_lake.llm.intermediate import saved
 
 WEIGHTS = (5, 2, 1)
 MOST_EPOCHS = 3
-BUCKET_ROWS = 20_000
 
 
 def quality_weight(text: Column) -> Column:
@@ -97,7 +96,7 @@ def mix_sources(
         sources.join(targets.drop("source_size"), F.col("source").eqNullSafe(F.col("of")))
         .withColumn("epochs", F.floor(F.col("target") / F.col("source_size")))
         .withColumn("budget", F.col("target") - F.col("epochs") * F.col("source_size"))
-        .withColumn("buckets", F.ceil(F.col("rows") / BUCKET_ROWS))
+        .withColumn("buckets", F.ceil(F.sqrt("rows")))
         .drop("rows", "source")
     )
     # Exponential keys of rate 1 spread evenly over the buckets.
