@@ -18,10 +18,12 @@ names, file metadata, labels and outcomes reach the Spark driver.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from activity_lake.catalog.tables import create_external_table, repair_partitions
 from activity_lake.functions.event_time import check_zone
@@ -36,9 +38,13 @@ from activity_lake.ledger.ledger import (
 from activity_lake.operators.labels import with_partition
 from activity_lake.schema import (
     DEFAULT_TABLE,
+    EVENT_SCHEMA,
     FAILURE,
+    LABEL_COL,
+    MERGE_KEY,
     STARTED,
     SUCCESS,
+    TIME_COL,
     TYPE_FILE,
     TYPE_HIVE,
     normalise_grain,
@@ -60,7 +66,9 @@ class Job:
     ``start`` and ``end`` are inclusive months (``2019-Oct`` or ``2019-10``,
     any case); ``grain`` is ``year`` .. ``second`` in any case; ``retry``
     chooses the recovery load. The ledger defaults to
-    ``<output_root>/process_status``.
+    ``<output_root>/process_status``. ``schema`` declares the columns of the
+    monthly files, ``time_col`` the one that holds the event time, and ``key``
+    the columns that identify an event when batches are merged.
     """
 
     landing_root: str
@@ -72,6 +80,9 @@ class Job:
     retry: bool = False
     table: str = DEFAULT_TABLE
     ledger: str | None = None
+    schema: StructType = field(default_factory=lambda: EVENT_SCHEMA)
+    time_col: str = TIME_COL
+    key: Sequence[str] = tuple(MERGE_KEY)
     periods: list[str] = field(init=False, default_factory=list)
 
     def __post_init__(self) -> None:
@@ -82,6 +93,9 @@ class Job:
         check_zone(self.zone)
         self.grain = normalise_grain(self.grain)
         self.periods = month_range(self.start, self.end)
+        unknown = {self.time_col, *self.key} - set(self.schema.names)
+        if unknown:
+            raise ValueError(f"schema lacks {sorted(unknown)}")
         if self.ledger is None:
             self.ledger = ledger_path(self.output_root)
 
@@ -89,6 +103,11 @@ class Job:
     def root(self) -> str:
         return store_root(self.output_root, self.zone, self.grain)
 
+    @property
+    def stored(self) -> StructType:
+        """Columns of the stored table: those of the files and the label."""
+        return StructType([*self.schema.fields, StructField(LABEL_COL, StringType())])
+
 
 @dataclass
 class Outcome:
@@ -132,8 +151,8 @@ class _Recorder:
 
 
 def _batch(spark: SparkSession, job: Job, period: str, files, seen: Observation) -> DataFrame:
-    rows = read_layout_groups(spark, [(period, u, h) for u, h in files]).drop("period")
-    return with_partition(rows.observe(seen, F.count(F.lit(1)).alias("n")), job.zone, job.grain)
+    rows = read_layout_groups(spark, [(period, u, h) for u, h in files], job.schema, job.time_col).drop("period")
+    return with_partition(rows.observe(seen, F.count(F.lit(1)).alias("n")), job.zone, job.grain, job.time_col)
 
 
 def _count(seen: Observation) -> int:
@@ -200,9 +219,9 @@ def load_months(spark: SparkSession, job: Job) -> list[Outcome]:
             seen = Observation(f"rows_{period}")
             batch = _batch(spark, job, period, files, seen)
             if started:
-                merge_partitions(spark, batch, job.root)
+                merge_partitions(spark, batch, job.root, job.key, schema=job.stored)
             else:
-                append_partitions(batch, job.root)
+                append_partitions(batch, job.root, columns=job.stored.names)
             n = _count(seen)
         except Exception as exc:
             message = _failure(exc, period)
@@ -256,14 +275,14 @@ def recover_months(spark: SparkSession, job: Job) -> list[Outcome]:
         union = union.unionByName(b)
     failed: dict[str, str] = {}
     try:
-        merge_partitions(spark, union, job.root, priority="_priority")
+        merge_partitions(spark, union, job.root, job.key, priority="_priority", schema=job.stored)
     except Exception:
         log.exception("joint recovery merge failed; merging the periods one by one")
         for period, _ in batches:
             try:
                 seen[period] = Observation(f"rows_{period}_alone")
                 again = _batch(spark, job, period, files_of[period], seen[period])
-                merge_partitions(spark, again, job.root)
+                merge_partitions(spark, again, job.root, job.key, schema=job.stored)
             except Exception as exc:
                 log.exception("recovery of %s failed", period)
                 failed[period] = _failure(exc, period)
@@ -289,7 +308,7 @@ def publish_table(spark: SparkSession, job: Job) -> DataFrame:
     step = "HiveOperation"
     try:
         finish_pending_replacements(spark, job.root)
-        create_external_table(spark, job.table, job.root)
+        create_external_table(spark, job.table, job.root, job.stored)
         step = "HiveMetadataRepair"
         repair_partitions(spark, job.table)
     except Exception as exc:

@@ -36,6 +36,7 @@ from activity_lake.sources.store import (
     read_partitions,
     read_store,
     store_root,
+    stored_schema,
 )
 
 log = logging.getLogger(__name__)
@@ -46,27 +47,29 @@ _STORED_RANK = 2**31 - 1
 _APPLIED = "_APPLIED"
 
 
-def _writer(df: DataFrame, rebalance: bool):
-    out = df.select(*STORE_COLUMNS)
+def _writer(df: DataFrame, rebalance: bool, columns: Sequence[str] = STORE_COLUMNS):
+    out = df.select(*columns)
     if rebalance:
         out = out.hint("rebalance", LABEL_COL)
     return out.write.partitionBy(LABEL_COL).option("compression", "snappy")
 
 
-def append_partitions(df: DataFrame, root: str, rebalance: bool = True) -> None:
-    """Append a labelled batch under ``root``, keeping repeats.
+def append_partitions(
+    df: DataFrame, root: str, rebalance: bool = True, columns: Sequence[str] = STORE_COLUMNS
+) -> None:
+    """Append ``columns`` of a labelled batch under ``root``, keeping repeats.
 
     New files are added beside the existing ones, which are never rewritten.
     A partition swap left staged by a stopped run is finished first, so it
     can never be replayed over these rows later.
     """
     finish_pending_replacements(df.sparkSession, root)
-    _writer(df, rebalance).mode("append").parquet(root)
+    _writer(df, rebalance, columns).mode("append").parquet(root)
 
 
-def _overwrite(df: DataFrame, root: str, rebalance: bool) -> None:
+def _overwrite(df: DataFrame, root: str, rebalance: bool, columns: Sequence[str] = STORE_COLUMNS) -> None:
     (
-        _writer(df, rebalance)
+        _writer(df, rebalance, columns)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .parquet(root)
@@ -98,7 +101,9 @@ def _labels_in(spark: SparkSession, folder: str) -> list[str | None]:
 
 
 def _swap_in(spark: SparkSession, root: str, staged: str) -> None:
-    _overwrite(read_store(spark, staged), root, rebalance=False)
+    if _labels_in(spark, staged):
+        rows = read_store(spark, staged, stored_schema(spark, staged))
+        _overwrite(rows, root, rebalance=False, columns=rows.columns)
 
 
 def finish_pending_replacements(spark: SparkSession, root: str) -> int:
@@ -134,7 +139,7 @@ def replace_partitions(spark: SparkSession, root: str, rows: DataFrame) -> list[
     run = f"{uuid.uuid4().hex}"
     run_dir = f"{staging_root(root)}/{run}"
     staged = f"{run_dir}/rows"
-    _writer(rows, rebalance=True).mode("errorifexists").parquet(staged)
+    _writer(rows, rebalance=True, columns=rows.columns).mode("errorifexists").parquet(staged)
     labels = _labels_in(spark, staged)
     _swap_in(spark, root, staged)
     remove_path(spark, run_dir)
@@ -146,14 +151,16 @@ def merge_partitions(
     incoming: DataFrame,
     root: str,
     key: Sequence[str] = MERGE_KEY,
-    order: Sequence[str] = SURVIVOR_ORDER,
+    order: Sequence[str] | None = None,
     priority: str | None = None,
+    schema: StructType = STORE_SCHEMA,
 ) -> list[str | None]:
     """Upsert a labelled batch into the store under ``root``.
 
     Each partition the batch touches (null included) becomes one row per
     merge key among its stored rows and the incoming rows, incoming rows
-    winning, then the survivor order. ``priority`` optionally names an
+    winning, then the smallest values in ``order`` (by default all columns outside
+    the key). ``schema`` declares the stored columns. ``priority`` optionally names an
     integer column of ``incoming`` ranking several batches merged at once
     (lower wins), so merging periods together equals merging them one by
     one in order. Other partitions keep their files.
@@ -170,22 +177,23 @@ def merge_partitions(
     rank = F.col(priority).cast("int") if priority else F.lit(0)
     # Staged as read, without a shuffle; its labels come from one small column scan.
     (
-        incoming.select(*STORE_COLUMNS, rank.alias("_rank"))
+        incoming.select(*schema.names, rank.alias("_rank"))
         .write.option("compression", "snappy")
         .mode("errorifexists")
         .parquet(arrived)
     )
-    staged_schema = StructType(STORE_SCHEMA.fields + [StructField("_rank", IntegerType())])
+    staged_schema = StructType(schema.fields + [StructField("_rank", IntegerType())])
     batch = spark.read.schema(staged_schema).parquet(arrived)
     labels = [r[0] for r in batch.select(LABEL_COL).distinct().collect()]
     if not labels:
         remove_path(spark, run_dir)
         return []
-    stored = read_partitions(spark, root, labels).withColumn("_rank", F.lit(_STORED_RANK))
+    stored = read_partitions(spark, root, labels, schema).withColumn("_rank", F.lit(_STORED_RANK))
     union = batch.unionByName(stored)
-    merged = deduplicate(union, list(key) + [LABEL_COL], order, rank="_rank")
+    keyed = [*key, LABEL_COL]
+    merged = deduplicate(union, keyed, order or [c for c in schema.names if c not in keyed], rank="_rank")
     staged = f"{run_dir}/rows"
-    _writer(merged, rebalance=True).mode("errorifexists").parquet(staged)
+    _writer(merged, rebalance=True, columns=schema.names).mode("errorifexists").parquet(staged)
     _swap_in(spark, root, staged)
     remove_path(spark, run_dir)
     return labels
@@ -215,7 +223,7 @@ def deduplicate_store(
     ]
     if not dup_labels:
         return []
-    rows = deduplicate(read_partitions(spark, root, dup_labels), keyed, order)
+    rows = deduplicate(read_partitions(spark, root, dup_labels, stored_schema(spark, root)), keyed, order)
     return replace_partitions(spark, root, rows)
 
 
@@ -246,9 +254,9 @@ def _write_files(rows: DataFrame, needed: dict[str | None, int], root: str) -> N
         places.append((label, total, files))
         total += files
     plan = rows.sparkSession.createDataFrame(places, "_label string, _first int, _files int")
-    file = F.col("_first") + F.pmod(F.xxhash64(*STORE_COLUMNS), F.col("_files"))
+    file = F.col("_first") + F.pmod(F.xxhash64(*rows.columns), F.col("_files"))
     placed = rows.join(plan, F.col(LABEL_COL).eqNullSafe(F.col("_label"))).withColumn("_file", file.cast("int"))
-    _overwrite(placed.repartitionById(total, "_file"), root, rebalance=False)
+    _overwrite(placed.repartitionById(total, "_file"), root, rebalance=False, columns=rows.columns)
 
 
 def compact_partitions(spark: SparkSession, root: str, target_file_bytes: int = 128 << 20) -> list[str | None]:
@@ -268,10 +276,11 @@ def compact_partitions(spark: SparkSession, root: str, target_file_bytes: int =
     needed = {r["label"]: r["needed"] for r in found}
     run_dir = f"{staging_root(root)}/{uuid.uuid4().hex}"
     staged = f"{run_dir}/rows"
-    _write_files(read_partitions(spark, root, needed), needed, staged)
+    schema = stored_schema(spark, root)
+    _write_files(read_partitions(spark, root, needed, schema), needed, staged)
     sizes = _partition_files(spark, staged, target_file_bytes).collect()
     if sizes:
-        _write_files(read_store(spark, staged), {r["label"]: r["needed"] for r in sizes}, root)
+        _write_files(read_store(spark, staged, schema), {r["label"]: r["needed"] for r in sizes}, root)
     remove_path(spark, run_dir)
     return [r["label"] for r in sizes]
 

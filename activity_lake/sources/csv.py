@@ -15,7 +15,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from activity_lake.functions.event_time import parse_event_time_col
 from activity_lake.functions.periods import month_range
-from activity_lake.schema import EVENT_COLUMNS, EVENT_SCHEMA, TIME_COL
+from activity_lake.schema import EVENT_SCHEMA, TIME_COL
 from activity_lake.sources.landing import (
     check_file_headers,
     clean_header,
@@ -45,29 +45,33 @@ class MissingPeriodError(FileNotFoundError):
     """A period of the month range with no data file in the landing folder."""
 
 
-def _layout_schema(layout: tuple[str, ...], schema: StructType) -> StructType:
+def _layout_schema(layout: tuple[str, ...], schema: StructType, time_col: str) -> StructType:
     by_name = {f.name: f for f in schema.fields}
     fields = []
     for name in layout:
         f = by_name[name]
-        dtype = StringType() if name == TIME_COL else f.dataType
+        dtype = StringType() if name == time_col else f.dataType
         fields.append(StructField(name, dtype))
     return StructType(fields)
 
 
-def _layout_of(header: str) -> tuple[str, ...] | None:
+def _layout_of(header: str, schema: StructType) -> tuple[str, ...] | None:
     cleaned = header.lstrip("\ufeff").rstrip("\r ")
-    names = tuple(n.lower() for n in cleaned.split(","))
-    return names if sorted(names) == sorted(EVENT_COLUMNS) else None
+    declared = {name.lower(): name for name in schema.names}
+    names = [n.lower() for n in cleaned.split(",")]
+    return tuple(declared[n] for n in names) if sorted(names) == sorted(declared) else None
 
 
 def read_layout_groups(
     spark: SparkSession,
     files: list[tuple[str, str, str | None]],
     schema: StructType = EVENT_SCHEMA,
+    time_col: str = TIME_COL,
 ) -> DataFrame:
     """Read (tag, uri, header_line) files into the stored form plus ``period``.
 
+    ``schema`` declares the columns; ``time_col`` is the one parsed as event time.
+
     Files are grouped by (tag, column layout) and each group becomes one CSV
     scan; the groups are stacked with ``unionByName``. Header-only and empty
     files add no rows. A header that does not name the declared columns
@@ -77,7 +81,7 @@ def read_layout_groups(
     for tag, uri, header in files:
         if header is None:
             continue
-        layout = _layout_of(header)
+        layout = _layout_of(header, schema)
         if layout is None:
             raise HeaderError(f"header of {uri} does not name the declared columns: {header!r}")
         groups.setdefault((tag, layout), []).append(uri)
@@ -85,12 +89,11 @@ def read_layout_groups(
     for (tag, layout), uris in sorted(groups.items()):
         part = (
             spark.read.options(**CSV_OPTIONS)
-            .schema(_layout_schema(layout, schema))
+            .schema(_layout_schema(layout, schema, time_col))
             .csv(sorted(uris))
             .select(
                 F.lit(tag).alias("period"),
-                parse_event_time_col(TIME_COL).alias(TIME_COL),
-                *[F.col(c) for c in EVENT_COLUMNS if c != TIME_COL],
+                *[parse_event_time_col(c).alias(c) if c == time_col else F.col(c) for c in schema.names],
             )
         )
         out = part if out is None else out.unionByName(part)

@@ -13,6 +13,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from activity_lake.schema import LABEL_COL, STORE_SCHEMA, normalise_grain
 from activity_lake.session import list_dirs, path_exists
@@ -29,15 +30,21 @@ def store_root(output_root: str, zone: str, grain: str) -> str:
     return f"{output_root.rstrip('/')}/{zone}/{normalise_grain(grain)}"
 
 
-def empty_store(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], STORE_SCHEMA)
+def empty_store(spark: SparkSession, schema: StructType = STORE_SCHEMA) -> DataFrame:
+    return spark.createDataFrame([], schema)
 
 
-def read_store(spark: SparkSession, root: str) -> DataFrame:
+def stored_schema(spark: SparkSession, root: str) -> StructType:
+    """Every column that some file under ``root`` has, and the label as text."""
+    files = spark.read.option("recursiveFileLookup", "true").option("mergeSchema", "true").parquet(root)
+    return StructType([*files.schema.fields, StructField(LABEL_COL, StringType())])
+
+
+def read_store(spark: SparkSession, root: str, schema: StructType = STORE_SCHEMA) -> DataFrame:
     """Every stored row under ``root``; empty when nothing was written yet."""
     if not path_exists(spark, root):
-        return empty_store(spark)
-    return spark.read.schema(STORE_SCHEMA).parquet(root)
+        return empty_store(spark, schema)
+    return spark.read.schema(schema).parquet(root)
 
 
 def partition_dir(root: str, label: str | None) -> str:
@@ -55,7 +62,9 @@ def label_filter(labels: Iterable[str | None], col: str = LABEL_COL):
     return cond
 
 
-def read_partitions(spark: SparkSession, root: str, labels: Iterable[str | None]) -> DataFrame:
+def read_partitions(
+    spark: SparkSession, root: str, labels: Iterable[str | None], schema: StructType = STORE_SCHEMA
+) -> DataFrame:
     """Stored rows of the given labels, null included, with ``partition_date``.
 
     Only the requested partition directories are opened: the store's folder is
@@ -65,9 +74,9 @@ def read_partitions(spark: SparkSession, root: str, labels: Iterable[str | None]
     names = {partition_dir("", label).lstrip("/") for label in labels}
     dirs = [f"{root.rstrip('/')}/{name}" for name in list_dirs(spark, root) if unquote(name) in names]
     if not dirs:
-        return empty_store(spark)
+        return empty_store(spark, schema)
     return (
-        spark.read.schema(STORE_SCHEMA)
+        spark.read.schema(schema)
         .option("basePath", root)
         .parquet(*dirs)
     )

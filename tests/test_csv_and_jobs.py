@@ -7,11 +7,13 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from activity_lake.catalog import tables as catalog
 from activity_lake.ledger import ledger as L
 from activity_lake.plans import jobs
 from activity_lake.schema import LEDGER_SCHEMA
+from activity_lake.sinks import parquet as sinks
 from activity_lake.sources import csv as csv_source
 from activity_lake.sources.landing import list_landing
 from activity_lake.sources.store import read_store
@@ -279,3 +281,21 @@ def test_period_files_skip_hidden_and_misnamed_files(utc):
         "2019-Oct": ["part-00000.csv", "sub/part-6.csv"],
         "2019-Nov": ["part-00000.csv", "part-00001.csv", "part-00002.csv"],
     }
+
+
+def test_files_with_other_columns_load_merge_and_publish(utc):
+    landing, output = scratch(), os.path.join(scratch(), "out")
+    for month, rows in {"2019-Oct": "1,2019-10-01 00:00:00,web\n1,2019-10-01 00:00:00,app\n",
+                        "2019-Nov": "2,2019-11-01 00:00:00 UTC,web\n"}.items():
+        with open(f"{landing}/{month}.csv", "w") as file:
+            file.write("Visit,seen_at,channel\n" + rows)
+    schema = StructType.fromDDL("visit int, seen_at timestamp, channel string")
+    options = {"schema": schema, "time_col": "seen_at", "key": ["visit", "seen_at"], "table": "visits_by_day"}
+    loaded = jobs.run_activity_job(utc, _job(landing, output, start="2019-Oct", end="2019-Nov", **options))
+    assert sorted((r["visit"], r["channel"]) for r in loaded.collect()) == [(1, "app"), (1, "web"), (2, "web")]
+    root = _job(landing, output, start="2019-Oct", end="2019-Nov", **options).root
+    rows = loaded.where("visit = 1 and channel = 'web'").select(*schema.names, "partition_date")
+    sinks.merge_partitions(utc, rows, root, options["key"], schema=loaded.schema)
+    sinks.compact_partitions(utc, root)
+    stored = utc.read.parquet(root)
+    assert sorted((r["visit"], r["channel"]) for r in stored.collect()) == [(1, "web"), (2, "web")]
