@@ -155,7 +155,10 @@ def _batch(spark: SparkSession, job: Job, period: str, files, seen: Observation)
     return with_partition(rows.observe(seen, F.count(F.lit(1)).alias("n")), job.zone, job.grain, job.time_col)
 
 
-def _count(seen: Observation) -> int:
+def _count(seen: Observation, files: list) -> int:
+    """Rows observed in a period's files; Spark observes nothing where all files are empty."""
+    if all(header is None for _, header in files):
+        return 0
     got = seen.get
     return int(got["n"]) if got else 0
 
@@ -222,7 +225,7 @@ def load_months(spark: SparkSession, job: Job) -> list[Outcome]:
                 merge_partitions(spark, batch, job.root, job.key, schema=job.stored)
             else:
                 append_partitions(batch, job.root, columns=job.stored.names)
-            n = _count(seen)
+            n = _count(seen, files)
         except Exception as exc:
             message = _failure(exc, period)
             log.exception("load of %s failed", period)
@@ -292,7 +295,7 @@ def recover_months(spark: SparkSession, job: Job) -> list[Outcome]:
             outcomes[period] = Outcome(period, FAILURE, 0, failed[period])
         else:
             record(period, SUCCESS, "")
-            outcomes[period] = Outcome(period, SUCCESS, _count(seen[period]))
+            outcomes[period] = Outcome(period, SUCCESS, _count(seen[period], files_of[period]))
     record.flush()
     return list(outcomes.values())
 

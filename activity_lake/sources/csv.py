@@ -9,6 +9,8 @@ no type-inference pass is made. Nothing per event passes through Python.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -23,6 +25,7 @@ from activity_lake.sources.landing import (
     peek_headers,
     select_period_files,
 )
+from activity_lake.session import list_files, qualify
 
 # Reader options for RFC 4180 style files: doubled quotes inside quoted
 # values, outer spaces kept, empty fields read as null.
@@ -158,6 +161,12 @@ def period_files(
     out: dict[str, list[tuple[str, str | None]]] = {p: [] for p in wanted}
     for r in rows:
         out[r["period"]].append((r["uri"], heads.get(r["uri"])))
+    for period in wanted:
+        if not out[period]:
+            # Spark's listing leaves out files of 0 bytes, which are files all the same.
+            inside = qualify(spark, f"{landing_root.rstrip('/')}/{period}.csv")
+            found = [uri for uri, size, _ in list_files(spark, inside) if size == 0 and uri.endswith(".csv")]
+            out[period] = [(uri, None) for uri in found if not re.search(r"/[._]", uri.removeprefix(inside))]
     return out
 
 

@@ -299,3 +299,12 @@ def test_files_with_other_columns_load_merge_and_publish(utc):
     sinks.compact_partitions(utc, root)
     stored = utc.read.parquet(root)
     assert sorted((r["visit"], r["channel"]) for r in stored.collect()) == [(1, "web"), (2, "web")]
+
+
+def test_a_period_with_only_an_empty_file_loads_no_rows(utc):
+    landing, output = scratch(), os.path.join(scratch(), "out")
+    os.makedirs(f"{landing}/2019-Nov.csv/_temporary")
+    for name in ("2019-Oct.csv", "2019-Nov.csv/_temporary/part-0.csv"):
+        open(f"{landing}/{name}", "w").close()
+    got = jobs.load_months(utc, _job(landing, output, start="2019-Oct", end="2019-Nov"))
+    assert [(o.period, o.status, o.n_rows_read) for o in got] == [("2019-Oct", "success", 0), ("2019-Nov", "failure", 0)]
