@@ -159,8 +159,8 @@ class CountTree:
         return self.order[at]
 
 
-def links_in_tree(texts: pa.Array, asked: np.ndarray, words: int, percent: int) -> list[tuple[int, int]]:
-    """Pairs that connect all texts linked, directly or through others, to ``asked`` ones.
+def groups_in_tree(texts: pa.Array, asked: np.ndarray, words: int, percent: int) -> np.ndarray:
+    """For each text the first one linked, directly or through others, by links of ``asked`` texts.
 
     Pairs that are connected already are not compared again.
     """
@@ -173,7 +173,7 @@ def links_in_tree(texts: pa.Array, asked: np.ndarray, words: int, percent: int)
     group = (grams & np.uint64(GROUPS - 1)).astype(np.int64)
     counts = np.bincount(row * GROUPS + group, minlength=len(sizes) * GROUPS).reshape(-1, GROUPS)
     tree = CountTree(counts, sizes)
-    joined, pairs = np.arange(len(sizes)), []
+    joined = np.arange(len(sizes))
     for one in np.flatnonzero(asked & (sizes > 0)):
         near = tree.search(counts[one], sizes[one], percent)
         own = grams[offsets[one] : offsets[one + 1]]
@@ -182,20 +182,24 @@ def links_in_tree(texts: pa.Array, asked: np.ndarray, words: int, percent: int)
                 continue
             both = len(np.intersect1d(own, grams[offsets[other] : offsets[other + 1]], assume_unique=True))
             if 100 * both >= percent * (len(own) + sizes[other] - both):
-                pairs.append((int(one), int(other)))
                 joined[joined == joined[other]] = joined[one]
-    return pairs
+    _, first, group = np.unique(joined, return_index=True, return_inverse=True)
+    return first[group]
 
 
 def _tree_links(members: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links within each ``tree`` of ``members`` (tree, id, text, asked)."""
+    """Links ``a`` to ``b``, the smallest id of its group, within each ``tree`` of ``members``.
+
+    ``members`` has the columns tree, id, text and asked.
+    """
 
     def of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tree in _whole_trees(batches):
             ids = tree.column("id").to_numpy()
             asked = tree.column("asked").to_numpy(zero_copy_only=False)
-            pairs = np.array(links_in_tree(tree.column("text"), asked, words, percent), np.int64).reshape(-1, 2)
-            yield pa.RecordBatch.from_arrays([pa.array(ids[pairs[:, 0]]), pa.array(ids[pairs[:, 1]])], ["a", "b"])
+            least = ids[groups_in_tree(tree.column("text"), asked, words, percent)]
+            linked = least != ids
+            yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(least[linked])], ["a", "b"])
 
     return members.repartition("tree").sortWithinPartitions("tree", "id").mapInArrow(of, "a long, b long")
 
@@ -276,14 +280,12 @@ def link_similar_texts(
     links = saved(
         _tree_links(members.select(tree.alias("tree"), "id", F.lit(True).alias("asked")).join(known, "id"), words, percent)
     )
-    found = saved(connected_components(links))
 
     # In families with several trees, texts apart from the first one ask all of them.
-    several = members.filter("trees > 1").join(found.withColumnRenamed("node", "id"), "id", "left")
-    first = found.select(F.col("node").alias("family"), F.col("component").alias("joined"))
-    apart = several.join(first, "family", "left").filter(
-        "id <> family and not coalesce(component = joined, false)"
-    )
+    # The first text has the smallest id, so those that joined it point to it.
+    several = members.filter("trees > 1")
+    joined = links.select(F.col("a").alias("id"), F.col("b").alias("family"))
+    apart = several.filter("id <> family").join(joined, ["id", "family"], "left_anti")
     asking = apart.withColumn("slot", F.explode(F.sequence(F.lit(0).cast("long"), F.col("trees") - 1)))
     asked = (
         several.select(tree.alias("tree"), "id", F.lit(False).alias("asked"))
