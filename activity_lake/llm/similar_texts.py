@@ -255,12 +255,17 @@ def link_similar_texts(
     points = sets.filter("size > 0 and id is not null")
 
     # Texts with equal sets: all point to the first of them, which stands for them.
-    same = saved(
+    # As the firsts are a table of their own, Spark can split the join of a very large group.
+    alike = points.groupBy("size", "whole").agg(F.min("id").alias("first"), F.count("*").alias("texts"))
+    firsts = saved(alike.filter("texts > 1").drop("texts"))
+    equal = saved(
         points.select("id", "size", "whole")
-        .join(points.groupBy("size", "whole").agg(F.min("id").alias("first")), ["size", "whole"])
-        .select("id", "first")
+        .join(firsts, ["size", "whole"])
+        .filter("id <> first")
+        .select(F.col("id").alias("a"), F.col("first").alias("b"), "size", "whole")
     )
-    standing = points.join(same.filter("id = first").select("id").distinct(), "id", "left_semi")
+    repeats = equal.select(F.col("a").alias("id"), "size", "whole")
+    standing = points.join(repeats, ["id", "size", "whole"], "left_anti")
     by_content = Window.partitionBy("key").orderBy("id")
     families = saved(
         standing.select("id", F.explode("keys").alias("key"))
@@ -296,8 +301,7 @@ def link_similar_texts(
     holding = asked.filter("asked").select("tree").distinct()
     more = _tree_links(asked.join(holding, "tree", "left_semi").join(known, "id"), words, percent)
 
-    equal = same.filter("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b"))
-    parts = connected_components(links.unionByName(more).unionByName(equal))
+    parts = connected_components(links.unionByName(more).unionByName(equal.select("a", "b")))
     return sets.join(parts, F.col("id") == F.col("node"), "left").select(
         F.col("id").alias(id_column),
         F.col("size").alias("n_shingles"),
