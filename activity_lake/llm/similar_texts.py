@@ -274,7 +274,8 @@ def link_similar_texts(
         .select("family", "id")
         .distinct()
     )
-    trees = families.groupBy("family").agg(F.ceil(F.count("*") / TREE_TEXTS).alias("trees"))
+    # A table of its own, so that Spark can split the join of a very large family.
+    trees = saved(families.groupBy("family").agg(F.ceil(F.count("*") / TREE_TEXTS).alias("trees")))
     tree = F.xxhash64("family", F.col("slot"))
     dealt = families.join(trees, "family").withColumn("slot", F.pmod(F.xxhash64("id"), F.col("trees")))
     heads = trees.select("family", F.col("family").alias("id"), "trees").withColumn(
