@@ -13,7 +13,8 @@ its family. Texts with equal sets are one point from the start.
 
 A family of many texts is dealt out over several trees, each with the family's
 first text, which ties their groups together. Texts that did not join it are
-then looked up in all trees of the family.
+then compared with the whole family, one pair of blocks of texts at a time, so
+that no task holds more than two blocks.
 """
 
 from __future__ import annotations
@@ -23,14 +24,14 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from activity_lake.llm.components import connected_components
 from activity_lake.llm.intermediate import saved
 from activity_lake.llm.text_arrays import BASE, BYTE_VALUES, mix, powers, text_slices, utf8_bytes
 
-#: Counts per point of the tree, and texts per tree.
+#: Counts per point of the tree, and texts per tree or block.
 GROUPS = 32
 TREE_TEXTS = 1000
 
@@ -159,9 +160,10 @@ class CountTree:
 
 
 def groups_in_tree(texts: pa.Array, asked: np.ndarray, words: int, percent: int) -> np.ndarray:
-    """For each text the first one linked, directly or through others, by links of ``asked`` texts.
+    """For each text the first one linked to it, directly or through others.
 
-    Pairs that are connected already are not compared again.
+    Texts that are ``asked`` are compared with those that are not, or with each
+    other if all are. Pairs that are connected already are not compared again.
     """
     slices = text_slices([pa.RecordBatch.from_arrays([texts], ["text"])])
     parts = [ngram_sets(part.column("text"), words) for part in slices]
@@ -171,10 +173,11 @@ def groups_in_tree(texts: pa.Array, asked: np.ndarray, words: int, percent: int)
     row = np.repeat(np.arange(len(sizes)), sizes)
     group = (grams & np.uint64(GROUPS - 1)).astype(np.int64)
     counts = np.bincount(row * GROUPS + group, minlength=len(sizes) * GROUPS).reshape(-1, GROUPS)
-    tree = CountTree(counts, sizes)
+    held = np.flatnonzero(~asked | asked.all())
+    tree = CountTree(counts[held], sizes[held])
     joined = np.arange(len(sizes))
     for one in np.flatnonzero(asked & (sizes > 0)):
-        near = tree.search(counts[one], sizes[one], percent)
+        near = held[tree.search(counts[one], sizes[one], percent)]
         own = grams[offsets[one] : offsets[one + 1]]
         for other in near[joined[near] != joined[one]]:
             if joined[other] == joined[one] or (asked[other] and other < one):
@@ -203,6 +206,35 @@ def _tree_links(members: DataFrame, words: int, percent: int) -> DataFrame:
     return members.repartition("tree").sortWithinPartitions("tree", "id").mapInArrow(of, "a long, b long")
 
 
+def _block_pairs(members: DataFrame) -> DataFrame:
+    """Trees (tree, id, asked) in which each text that is ``apart`` meets its whole family.
+
+    ``members`` has the columns family, id and apart. The texts apart and the
+    others are dealt into blocks, and a tree holds two blocks, or one that meets
+    itself. Blocks of others do not meet, as their texts are connected.
+    """
+    count = {"apart_blocks": F.count_if("apart"), "other_blocks": F.count_if(~F.col("apart"))}
+    blocks = saved(
+        members.groupBy("family")
+        .agg(*[F.ceil(texts / TREE_TEXTS).alias(name) for name, texts in count.items()])
+        .filter("apart_blocks > 0")
+    )
+    draw = F.xxhash64("id")
+    block = F.when(F.col("apart"), F.pmod(draw, F.col("apart_blocks"))).otherwise(
+        F.col("apart_blocks") + F.pmod(draw, F.col("other_blocks"))
+    )
+    n_met = F.col("apart_blocks") + F.when(F.col("apart"), F.col("other_blocks")).otherwise(0)
+    return (
+        members.join(blocks, "family")
+        .select("family", "id", block.alias("block"), F.explode(F.sequence(F.lit(0).cast("long"), n_met - 1)).alias("met"))
+        .select(
+            F.xxhash64("family", F.least("block", "met"), F.greatest("block", "met")).alias("tree"),
+            "id",
+            (F.col("block") <= F.col("met")).alias("asked"),
+        )
+    )
+
+
 def _whole_trees(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows of each tree in one batch, from batches sorted by tree."""
     held: list[pa.RecordBatch] = []
@@ -265,10 +297,11 @@ def link_similar_texts(
     )
     repeats = equal.select(F.col("a").alias("id"), "size", "whole")
     standing = points.join(repeats, ["id", "size", "whole"], "left_anti")
-    by_content = Window.partitionBy("key").orderBy("id")
+    # Content that very many texts share is a table of its own for the same reason.
+    contents = standing.select("id", F.explode("keys").alias("key"))
+    shared = contents.groupBy("key").agg(F.min("id").alias("family"), F.max("id").alias("last"))
     families = saved(
-        standing.select("id", F.explode("keys").alias("key"))
-        .withColumn("family", F.first("id").over(by_content))
+        contents.join(saved(shared.filter("family <> last").drop("last")), "key")
         .filter("family <> id")
         .select("family", "id")
         .distinct()
@@ -286,20 +319,16 @@ def link_similar_texts(
         _tree_links(members.select(tree.alias("tree"), "id", F.lit(True).alias("asked")).join(known, "id"), words, percent)
     )
 
-    # In families with several trees, texts apart from the first one ask all of them.
+    # In families with several trees, texts apart from the first one meet all others.
     # The first text has the smallest id, so those that joined it point to it.
-    several = members.filter("trees > 1")
-    joined = links.select(F.col("a").alias("id"), F.col("b").alias("family"))
-    apart = several.filter("id <> family").join(joined, ["id", "family"], "left_anti")
-    asking = apart.withColumn("slot", F.explode(F.sequence(F.lit(0).cast("long"), F.col("trees") - 1)))
-    asked = (
-        several.select(tree.alias("tree"), "id", F.lit(False).alias("asked"))
-        .unionByName(asking.select(tree.alias("tree"), "id", F.lit(True).alias("asked")))
-        .groupBy("tree", "id")
-        .agg(F.max("asked").alias("asked"))
+    joined = links.select(F.col("b").alias("family"), F.col("a").alias("id"), F.lit(False).alias("apart")).distinct()
+    several = saved(
+        dealt.filter("trees > 1")
+        .select("family", "id")
+        .join(joined, ["family", "id"], "left")
+        .select("family", "id", F.coalesce("apart", F.lit(True)).alias("apart"))
     )
-    holding = asked.filter("asked").select("tree").distinct()
-    more = _tree_links(asked.join(holding, "tree", "left_semi").join(known, "id"), words, percent)
+    more = _tree_links(_block_pairs(several).join(known, "id"), words, percent)
 
     parts = connected_components(links.unionByName(more).unionByName(equal.select("a", "b")))
     return sets.join(parts, F.col("id") == F.col("node"), "left").select(
