@@ -21,6 +21,9 @@ from activity_lake.llm.text_arrays import text_slices
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 HIDDEN = frozenset("head title script style template noscript iframe object svg math datalist".split())
+#: Tags that can stand in a head; any other tag, or text, ends an open one.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
+FOREIGN = frozenset(("svg", "math"))
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol dl table figure".split())
 BLOCKS = SPACED | frozenset(
     "html body address article aside dd details dialog div dt fieldset figcaption footer form header hr "
@@ -64,6 +67,8 @@ class TreeBuilder(HTMLParser):
         self.open = [self.root]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self.open.pop()
         ended, stop = ENDS.get(tag, (frozenset(), frozenset()))
         for depth in range(len(self.open) - 1, 0, -1):
             name = self.open[depth].tag
@@ -80,7 +85,10 @@ class TreeBuilder(HTMLParser):
             self.open.append(node)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)  # only void tags end themselves
+        self.handle_starttag(tag, attrs)
+        # Only void tags and those of drawings and formulas end themselves.
+        if tag not in VOID and any(node.tag in FOREIGN for node in self.open):
+            self.open.pop()
 
     def handle_endtag(self, tag: str) -> None:
         for depth in range(len(self.open) - 1, 0, -1):
@@ -89,6 +97,8 @@ class TreeBuilder(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and SPACE.sub("", data):
+            self.open.pop()
         self.open[-1].children.append(data)
 
 
