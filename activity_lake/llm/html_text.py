@@ -191,20 +191,23 @@ def table_lines(table: Node) -> list[str]:
     """
     rows: list[list[str]] = []
     outside: list[str] = []
-    stack = list(reversed(table.children))
+    # Nodes with the row they are in; forms and the like may stand between a row and its cells.
+    stack: list[tuple[Node | str, list[str] | None]] = [(child, None) for child in reversed(table.children)]
     while stack:
-        node = stack.pop()
+        node, row = stack.pop()
         if isinstance(node, str):
             outside.extend(node.split())
         elif node.hidden:
             continue
-        elif node.tag == "tr":
-            cells = [x for x in node.children if isinstance(x, Node) and x.tag in ("td", "th") and not x.hidden]
-            rows.append([plain_text(cell) for cell in cells])
+        elif node.tag in ("td", "th") and row is not None:
+            row.append(plain_text(node))
         elif node.tag == "caption":
             outside.append(plain_text(node))
         else:
-            stack.extend(reversed(node.children))
+            if node.tag == "tr":
+                row = []
+                rows.append(row)
+            stack.extend((child, row) for child in reversed(node.children))
     widths: list[int] = []
     for row in rows:
         widths.extend([0] * (len(row) - len(widths)))
