@@ -88,12 +88,14 @@ def mix_sources(
     keyed = docs.select(
         row.alias("row"), F.col(f"`{source_column}`").alias("source"), word_count(text).alias("size"), key.alias("key")
     )
-    slim = saved(keyed.select("source", "size", "key").filter("size > 0"))
+    slim = saved(keyed.select("source", "size", "key"))
 
-    sources = slim.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))
+    # Sources without words have their turn in the weights too.
+    sources = slim.groupBy("source").agg(F.sum("size").alias("source_size"), F.count_if(F.col("size") > 0).alias("rows"))
     targets = source_targets(sources.select("source", "source_size")).withColumnRenamed("source", "of")
     plan = saved(
-        sources.join(targets.drop("source_size"), F.col("source").eqNullSafe(F.col("of")))
+        sources.filter("source_size > 0")
+        .join(targets.drop("source_size"), F.col("source").eqNullSafe(F.col("of")))
         .withColumn("epochs", F.floor(F.col("target") / F.col("source_size")))
         .withColumn("budget", F.col("target") - F.col("epochs") * F.col("source_size"))
         .withColumn("buckets", F.ceil(F.sqrt("rows")))
@@ -101,7 +103,7 @@ def mix_sources(
     )
     # Exponential keys of rate 1 spread evenly over the buckets.
     bucket = F.floor((1 - F.exp(-F.col("key"))) * F.col("buckets"))
-    placed = slim.join(plan, F.col("source").eqNullSafe(F.col("of"))).withColumn("bucket", bucket)
+    placed = slim.filter("size > 0").join(plan, F.col("source").eqNullSafe(F.col("of"))).withColumn("bucket", bucket)
     in_order = Window.partitionBy("of").orderBy("bucket")
     cut = (
         placed.groupBy("of", "budget", "bucket")
