@@ -1,10 +1,10 @@
 """Remove passages that occur earlier in the corpus, byte for byte.
 
 A byte goes when a string of ``LENGTH`` bytes that covers it also starts
-earlier: in a document with a smaller id, or earlier in the same document. A
-suffix array finds such strings as neighbours of equal prefix. Here the
-suffixes are sorted by bucket-pointer refinement, each round being a Spark
-sort on bucket identifiers (64-bit hashes of the bytes that a bucket shares):
+earlier: in a document with a smaller id, or earlier in the same document. Only
+equal strings matter, not the order of all suffixes, so no suffix array is
+built. Strings are parted into ever finer buckets, each round being a Spark
+sort on 64-bit hashes of the bytes that a bucket shares:
 
 1. Initial q-gram buckets. Every string elects one of its ``GRAM``-byte
    substrings, that with the smallest hash (the last of equals). Equal strings
