@@ -99,6 +99,6 @@ def belongs_to_period(path, period) -> Column:
 
 
 def path_period(path) -> Column:
-    """Period named by the first segment of a landing path, if any."""
+    """Period named by the first segment of a landing path; empty if it names no real month."""
     p = F.col(path) if isinstance(path, str) else path
-    return F.regexp_extract(p, r"^(\d{4}-[A-Z][a-z]{2})\.csv(/|$)", 1)
+    return F.regexp_extract(p, rf"^(\d{{4}}-({'|'.join(MONTH_ABBREVIATIONS)}))\.csv(/|$)", 1)
