@@ -2,7 +2,8 @@
 
 The table is generated from the declared schema, points at the store root
 and is external: dropping it keeps the files. Partitions are registered
-from the directories present; inserts register their own.
+from the directories present, each at the folder that holds its current rows;
+inserts register their own.
 """
 
 from __future__ import annotations
@@ -11,11 +12,11 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from activity_lake.schema import LABEL_COL, STORE_SCHEMA
-from activity_lake.sinks.parquet import finish_pending_replacements
-from activity_lake.sources.store import DEFAULT_PARTITION
+from activity_lake.session import path_exists
+from activity_lake.sources.store import DEFAULT_PARTITION, complete_versions, labelled_dirs, partition_folders, versions_root
 
 
 def quote_ident(name: str) -> str:
@@ -46,6 +47,19 @@ def create_external_table(spark: SparkSession, name: str, root: str, schema: Str
     return True
 
 
+def add_columns(spark: SparkSession, name: str, fields: Iterable[StructField]) -> list[str]:
+    """Add those ``fields`` that table ``name`` lacks; rows stored before have null there.
+
+    No file is rewritten. Returns the names added.
+    """
+    present = {c.name.lower() for c in spark.catalog.listColumns(name)}
+    new = [f for f in fields if f.name.lower() not in present]
+    if new:
+        columns = ", ".join(f"{quote_ident(f.name)} {f.dataType.simpleString()}" for f in new)
+        spark.sql(f"ALTER TABLE {quote_ident(name)} ADD COLUMNS ({columns})")
+    return [f.name for f in new]
+
+
 def describe_columns(spark: SparkSession, name: str) -> DataFrame:
     """(position, col_name, data_type, is_partition) of every table column."""
     rows = [
@@ -55,9 +69,32 @@ def describe_columns(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame(rows, "position int, col_name string, data_type string, is_partition boolean")
 
 
+def _partition_spec(label: str | None) -> str:
+    return f"PARTITION ({quote_ident(LABEL_COL)} = {'null' if label is None else quote_literal(label)})"
+
+
 def repair_partitions(spark: SparkSession, name: str) -> None:
-    """Make the catalog list exactly the partition directories present, then refresh."""
-    spark.sql(f"MSCK REPAIR TABLE {quote_ident(name)} SYNC PARTITIONS")
+    """Make the catalog list exactly the partitions stored, each where its current rows are.
+
+    A partition that a merge or another replacement wrote anew is switched by one
+    change of its location, so readers see its old or its new rows.
+    """
+    root = table_location(spark, name)
+    if not path_exists(spark, versions_root(root)):
+        spark.sql(f"MSCK REPAIR TABLE {quote_ident(name)} SYNC PARTITIONS")
+        spark.catalog.refreshTable(name)
+        return
+    alter = f"ALTER TABLE {quote_ident(name)}"
+    stored = partition_folders(spark, root)
+    listed = {row[0] for row in list_partitions(spark, name).collect()}
+    new = [f"{_partition_spec(label)} LOCATION {quote_literal(stored[label])}" for label in stored if label not in listed]
+    if new:
+        spark.sql(f"{alter} ADD IF NOT EXISTS {' '.join(new)}")
+    replaced = {label for version in complete_versions(spark, root) for label in labelled_dirs(spark, version)}
+    for label in replaced & listed:
+        spark.sql(f"{alter} {_partition_spec(label)} SET LOCATION {quote_literal(stored[label])}")
+    for label in listed - stored.keys():
+        spark.sql(f"{alter} DROP IF EXISTS {_partition_spec(label)}")
     spark.catalog.refreshTable(name)
 
 
@@ -71,11 +108,10 @@ def list_partitions(spark: SparkSession, name: str) -> DataFrame:
 
 def add_partition(spark: SparkSession, name: str, labels: Iterable[str]) -> None:
     """Register the given labels' partitions; registering one again is no error."""
+    stored = partition_folders(spark, table_location(spark, name))
     for label in labels:
-        spark.sql(
-            f"ALTER TABLE {quote_ident(name)} ADD IF NOT EXISTS "
-            f"PARTITION ({quote_ident(LABEL_COL)} = {quote_literal(label)})"
-        )
+        place = f" LOCATION {quote_literal(stored[label])}" if label in stored else ""
+        spark.sql(f"ALTER TABLE {quote_ident(name)} ADD IF NOT EXISTS {_partition_spec(label)}{place}")
     spark.catalog.refreshTable(name)
 
 
@@ -93,8 +129,8 @@ def insert_dynamic(df: DataFrame, name: str) -> None:
     label, so a hot day is split over several tasks.
     """
     spark = df.sparkSession
-    # A replacement that a stopped merge left would undo this insert if finished later.
-    finish_pending_replacements(spark, table_location(spark, name))
+    if path_exists(spark, versions_root(table_location(spark, name))):
+        repair_partitions(spark, name)  # Rows must go to the folders in force.
     cols = [c.name for c in spark.catalog.listColumns(name)]
     df.select(*cols).hint("rebalance", LABEL_COL).write.insertInto(name)
     spark.catalog.refreshTable(name)

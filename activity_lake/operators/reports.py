@@ -1,10 +1,11 @@
-"""Reports over labelled activity: daily totals, distinct users, hourly counts, skew."""
+"""Reports over stored activity: daily totals, users, hourly counts, skew, products, retention."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from activity_lake.functions.event_time import local_wall_clock
 from activity_lake.schema import LABEL_COL
 
 
@@ -140,3 +141,45 @@ def crawler_share_by_day(store: DataFrame, min_share: float = 0.05) -> DataFrame
             (F.coalesce("heavy_rows", F.lit(0)) / F.col("n_rows")).cast("double").alias("heavy_share"),
         )
     )
+
+
+def product_catalog(store: DataFrame) -> DataFrame:
+    """The latest known category, brand and price of each product, each found on its own.
+
+    A null in a newer row does not hide an older value. Values without a time are
+    older than all others; of several values at the latest time the smallest counts.
+    """
+    age = F.coalesce(-F.unix_micros("event_time"), F.lit(2**63 - 1))
+
+    def latest(column: str):
+        known = F.when(F.col(column).isNotNull(), F.struct(age.alias("age"), F.col(column).alias("value")))
+        return F.min(known)["value"].alias(column)
+
+    return store.where("product_id is not null").groupBy("product_id").agg(
+        *map(latest, ["category_id", "category_code", "brand", "price"]),
+        F.min("event_time").alias("first_seen"),
+        F.max("event_time").alias("last_seen"),
+    )
+
+
+def weekly_retention(store: DataFrame, zone: str) -> DataFrame:
+    """Of the users first seen in each local week, how many are active in each later week.
+
+    Each user is reduced to the set of their active weeks, so no self-join is needed
+    and repeated rows change nothing.
+    """
+    week = F.trunc(local_wall_clock("event_time", zone).cast("date"), "week")
+    users = (
+        store.where("user_id is not null and event_time is not null")
+        .groupBy("user_id")
+        .agg(F.collect_set(week).alias("weeks"))
+        .select(F.array_min("weeks").alias("cohort"), F.explode("weeks").alias("week"))
+    )
+    counts = users.groupBy("cohort", (F.datediff("week", "cohort") / 7).cast("int").alias("weeks_later")).agg(
+        F.count(F.lit(1)).alias("n_users")
+    )
+    # Every user of a cohort is active in its first week.
+    size = F.max(F.when(F.col("weeks_later") == 0, F.col("n_users"))).over(Window.partitionBy("cohort"))
+    return counts.select(
+        F.date_format("cohort", "yyyy-MM-dd").alias("cohort_week"), "weeks_later", "n_users", (F.col("n_users") / size).alias("share")
+    )

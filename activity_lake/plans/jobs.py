@@ -20,12 +20,13 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from activity_lake.catalog.tables import create_external_table, repair_partitions
+from activity_lake.catalog.tables import add_columns, create_external_table, repair_partitions
 from activity_lake.functions.event_time import check_zone
 from activity_lake.functions.periods import month_range, period_order
 from activity_lake.ledger.ledger import (
@@ -50,7 +51,7 @@ from activity_lake.schema import (
     normalise_grain,
 )
 from activity_lake.session import require_utc
-from activity_lake.sinks.parquet import append_partitions, finish_pending_replacements, merge_partitions
+from activity_lake.sinks.parquet import added_columns, append_partitions, merge_partitions
 from activity_lake.sources.csv import period_files, read_layout_groups
 from activity_lake.sources.store import store_root
 
@@ -68,7 +69,9 @@ class Job:
     chooses the recovery load. The ledger defaults to
     ``<output_root>/process_status``. ``schema`` declares the columns of the
     monthly files, ``time_col`` the one that holds the event time, and ``key``
-    the columns that identify an event when batches are merged.
+    the columns that identify an event when batches are merged. A file needs only
+    ``time_col``: other declared columns may be absent (null), and further ones are
+    stored as text and added to the table when it is published.
     """
 
     landing_root: str
@@ -129,9 +132,10 @@ def outcomes_frame(spark: SparkSession, outcomes: list[Outcome]) -> DataFrame:
 class _Recorder:
     """Appends a job's outcomes to its ledger, numbering them as it goes.
 
-    Outcomes are held until ``flush``: a job flushes right before each
-    write, so a period's ``started`` row is stored before its data, and
-    the previous period's ``success`` row travels in the same append.
+    Outcomes are held until ``flush``. A job flushes right before each write,
+    so that a period's ``started`` row is stored before its data, and right
+    after it, so that a stop later on does not make the next run load the
+    period again.
     """
 
     def __init__(self, spark: SparkSession, job: Job) -> None:
@@ -151,7 +155,8 @@ class _Recorder:
 
 
 def _batch(spark: SparkSession, job: Job, period: str, files, seen: Observation) -> DataFrame:
-    rows = read_layout_groups(spark, [(period, u, h) for u, h in files], job.schema, job.time_col).drop("period")
+    tagged = [(period, uri, header) for uri, header in files]
+    rows = read_layout_groups(spark, tagged, job.schema, job.time_col, any_columns=True).drop("_tag")
     return with_partition(rows.observe(seen, F.count(F.lit(1)).alias("n")), job.zone, job.grain, job.time_col)
 
 
@@ -171,7 +176,6 @@ def _plan(spark: SparkSession, job: Job):
     """Periods to load as (period, started), outcomes so far, and a recorder."""
     require_utc(spark)
     job.validate()
-    finish_pending_replacements(spark, job.root)
     ledger = read_ledger(spark, job.ledger)
     todo = [
         (r["period"], bool(r["started"]))
@@ -222,9 +226,9 @@ def load_months(spark: SparkSession, job: Job) -> list[Outcome]:
             seen = Observation(f"rows_{period}")
             batch = _batch(spark, job, period, files, seen)
             if started:
-                merge_partitions(spark, batch, job.root, job.key, schema=job.stored)
+                merge_partitions(spark, batch, job.root, job.key, schema=batch.schema)
             else:
-                append_partitions(batch, job.root, columns=job.stored.names)
+                append_partitions(batch, job.root, columns=batch.columns)
             n = _count(seen, files)
         except Exception as exc:
             message = _failure(exc, period)
@@ -233,6 +237,7 @@ def load_months(spark: SparkSession, job: Job) -> list[Outcome]:
             outcomes[period] = Outcome(period, FAILURE, 0, message)
             continue
         record(period, SUCCESS, "")
+        record.flush()
         outcomes[period] = Outcome(period, SUCCESS, n)
     if record is not None:
         record.flush()
@@ -273,19 +278,18 @@ def recover_months(spark: SparkSession, job: Job) -> list[Outcome]:
         record.flush()
         return list(outcomes.values())
     record.flush()
-    union = batches[0][1]
-    for _, b in batches[1:]:
-        union = union.unionByName(b)
+    union = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), [batch for _, batch in batches])
+    columns = StructType([f for f in union.schema.fields if f.name != "_priority"])
     failed: dict[str, str] = {}
     try:
-        merge_partitions(spark, union, job.root, job.key, priority="_priority", schema=job.stored)
+        merge_partitions(spark, union, job.root, job.key, priority="_priority", schema=columns)
     except Exception:
         log.exception("joint recovery merge failed; merging the periods one by one")
         for period, _ in batches:
             try:
                 seen[period] = Observation(f"rows_{period}_alone")
                 again = _batch(spark, job, period, files_of[period], seen[period])
-                merge_partitions(spark, again, job.root, job.key, schema=job.stored)
+                merge_partitions(spark, again, job.root, job.key, schema=again.schema)
             except Exception as exc:
                 log.exception("recovery of %s failed", period)
                 failed[period] = _failure(exc, period)
@@ -304,14 +308,15 @@ def publish_table(spark: SparkSession, job: Job) -> DataFrame:
     """Create the table if absent, register every partition, and return it.
 
     Idempotent: running it again, or after the table was dropped, restores
-    the same table. A failed catalog step appends a ``hive`` failure row to
+    the same table. Columns that loads have added since are added to it, and
+    partitions that merges have replaced are switched to their new contents. A failed catalog step appends a ``hive`` failure row to
     the ledger, then raises.
     """
     require_utc(spark)
     step = "HiveOperation"
     try:
-        finish_pending_replacements(spark, job.root)
         create_external_table(spark, job.table, job.root, job.stored)
+        add_columns(spark, job.table, added_columns(spark, job.root))
         step = "HiveMetadataRepair"
         repair_partitions(spark, job.table)
     except Exception as exc:

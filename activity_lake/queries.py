@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from activity_lake.functions.periods import month_range
 from activity_lake.ledger import ledger as ledger_ops
 from activity_lake.operators import labels as label_ops
-from activity_lake.operators import quality, reports
+from activity_lake.operators import quality, reports, sessions
 from activity_lake.operators.dedup import deduplicate as dedup_rows
 from activity_lake.schema import EVENT_COLUMNS, LABEL_COL, STORE_COLUMNS
 from activity_lake.session import require_utc, shared_scratch
@@ -266,11 +266,8 @@ def partition_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
 def relabel_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored table copied to a New York hourly store, read back."""
     require_utc(spark)
-    rows = label_ops.with_partition(
-        stored_table(spark, tables_dir).drop(LABEL_COL), "America/New_York", "hour"
-    )
-    target = f"{shared_scratch(spark)}/store/America/New_York/hour"
-    sinks.overwrite_partitions(rows, target)
+    rows = stored_table(spark, tables_dir)
+    target = sinks.relabel_store(rows, f"{shared_scratch(spark)}/store", "America/New_York", "hour")
     return read_store(spark, target)
 
 
@@ -297,3 +294,34 @@ def price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def crawler_share_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per stored Seoul day: rows of users making at least 5% of the day with views only."""
     return reports.crawler_share_by_day(stored_table(spark, tables_dir))
+
+
+def build_session_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shopping sessions, written as a table partitioned by Seoul day and read back."""
+    require_utc(spark)
+    rows = sessions.session_table(stored_table(spark, tables_dir), ZONE)
+    path = f"{shared_scratch(spark)}/sessions"
+    rows.hint("rebalance", LABEL_COL).write.partitionBy(LABEL_COL).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def session_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per Seoul day, how common each path of views, carts and purchases is."""
+    require_utc(spark)
+    return sessions.session_paths(stored_table(spark, tables_dir), ZONE)
+
+
+def also_viewed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each product, the five others most often viewed in the same sessions."""
+    return sessions.also_viewed(stored_table(spark, tables_dir))
+
+
+def product_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest known category, brand and price of each product."""
+    return reports.product_catalog(stored_table(spark, tables_dir))
+
+
+def weekly_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per week of first activity, how many users come back in each later week."""
+    require_utc(spark)
+    return reports.weekly_retention(stored_table(spark, tables_dir), ZONE)

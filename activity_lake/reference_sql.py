@@ -354,6 +354,52 @@ SELECT t.partition_date, CAST(t.n_rows AS BIGINT) AS n_rows, CAST(coalesce(h.n_h
        CAST(coalesce(h.heavy_rows, 0) AS BIGINT) AS heavy_rows, coalesce(h.heavy_rows, 0) / t.n_rows AS heavy_share
 FROM t LEFT JOIN h ON t.partition_date IS NOT DISTINCT FROM h.partition_date"""
 
+SESSION_TABLE_SQL = f"""WITH {STORE_CTE},
+ranked AS (SELECT *, row_number() OVER (PARTITION BY event_time, user_id, product_id, event_type, user_session
+           ORDER BY category_id NULLS LAST, category_code NULLS LAST, brand NULLS LAST, price NULLS LAST) AS _rn FROM store)
+SELECT user_session, min(user_id) AS user_id, min(event_time) AS started_at, max(event_time) AS ended_at,
+       count(*) AS n_events, count(DISTINCT product_id) AS n_products,
+       count(*) FILTER (WHERE event_type = 'purchase') AS n_purchases,
+       CAST(coalesce(sum(CAST(round(price * 100) AS BIGINT)) FILTER (WHERE event_type = 'purchase'), 0) AS BIGINT) AS revenue_cents,
+       strftime(min(event_time) + INTERVAL 9 HOUR, '%Y-%m-%d') AS partition_date
+FROM ranked WHERE _rn = 1 AND user_session IS NOT NULL GROUP BY user_session"""
+
+SESSION_PATHS_SQL = f"""WITH {STORE_CTE},
+steps AS (SELECT DISTINCT user_session, event_time, event_type,
+                 list_position(['view', 'cart', 'purchase'], event_type) AS _step
+          FROM store WHERE event_type IN ('view', 'cart', 'purchase') AND user_session IS NOT NULL AND event_time IS NOT NULL),
+marked AS (SELECT *, lag(event_type) OVER w AS _before FROM steps WINDOW w AS (PARTITION BY user_session ORDER BY event_time, _step)),
+paths AS (SELECT user_session, strftime(min(event_time) + INTERVAL 9 HOUR, '%Y-%m-%d') AS partition_date,
+                 string_agg(event_type, '>' ORDER BY event_time, _step) FILTER (WHERE event_type IS DISTINCT FROM _before) AS path
+          FROM marked GROUP BY user_session),
+counts AS (SELECT partition_date, path, count(*) AS n_sessions FROM paths GROUP BY ALL)
+SELECT *, n_sessions / sum(n_sessions) OVER (PARTITION BY partition_date) AS share,
+       row_number() OVER (PARTITION BY partition_date ORDER BY n_sessions DESC, path) AS path_rank FROM counts"""
+
+ALSO_VIEWED_SQL = """
+WITH seen AS (SELECT DISTINCT user_session, product_id FROM activity_store
+              WHERE event_type = 'view' AND user_session IS NOT NULL AND product_id IS NOT NULL),
+pairs AS (SELECT a.product_id, b.product_id AS related_product_id, count(*) AS n_sessions
+          FROM seen a JOIN seen b ON a.user_session = b.user_session AND a.product_id <> b.product_id GROUP BY ALL)
+SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY n_sessions DESC, related_product_id) AS position
+FROM pairs QUALIFY position <= 5"""
+
+_LATEST = """(SELECT arg_min({0}, (CASE WHEN event_time IS NULL THEN 1 ELSE 0 END, -epoch_us(coalesce(event_time, TIMESTAMP '1970-01-01')), {0}))
+  FROM store s WHERE s.product_id = p.product_id AND {0} IS NOT NULL) AS {0}"""
+PRODUCT_CATALOG_SQL = f"""WITH {STORE_CTE},
+p AS (SELECT product_id, min(event_time) AS first_seen, max(event_time) AS last_seen FROM store
+      WHERE product_id IS NOT NULL GROUP BY product_id)
+SELECT *, {", ".join(_LATEST.format(c) for c in ("category_id", "category_code", "brand", "price"))} FROM p"""
+
+WEEKLY_RETENTION_SQL = f"""WITH {STORE_CTE},
+active AS (SELECT DISTINCT user_id, date_trunc('week', event_time + INTERVAL 9 HOUR)::DATE AS week FROM store
+           WHERE user_id IS NOT NULL AND event_time IS NOT NULL),
+first_week AS (SELECT user_id, min(week) AS cohort FROM active GROUP BY user_id),
+sizes AS (SELECT cohort, count(*) AS size FROM first_week GROUP BY cohort)
+SELECT strftime(cohort, '%Y-%m-%d') AS cohort_week, CAST((week - cohort) // 7 AS INT) AS weeks_later,
+       count(*) AS n_users, count(*) / any_value(size) AS share
+FROM active JOIN first_week USING (user_id) JOIN sizes USING (cohort) GROUP BY cohort, week"""
+
 # Query name -> reference SQL, for the queries of activity_lake.queries.
 BY_QUERY = {
     "parse_event_time": PARSE_EVENT_TIME_SQL,
@@ -394,4 +440,9 @@ BY_QUERY = {
     "sessions_across_days": SESSIONS_ACROSS_DAYS_SQL,
     "price_changes": PRICE_CHANGES_SQL,
     "crawler_share_by_day": CRAWLER_SHARE_SQL,
+    "build_session_table": SESSION_TABLE_SQL,
+    "session_paths": SESSION_PATHS_SQL,
+    "also_viewed": ALSO_VIEWED_SQL,
+    "product_catalog": PRODUCT_CATALOG_SQL,
+    "weekly_retention": WEEKLY_RETENTION_SQL,
 }

@@ -9,7 +9,9 @@ no type-inference pass is made. Nothing per event passes through Python.
 
 from __future__ import annotations
 
+import csv
 import re
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from activity_lake.functions.event_time import parse_event_time_col
 from activity_lake.functions.periods import month_range
-from activity_lake.schema import EVENT_SCHEMA, TIME_COL
+from activity_lake.schema import EVENT_SCHEMA, LABEL_COL, TIME_COL
 from activity_lake.sources.landing import (
     check_file_headers,
     clean_header,
@@ -40,6 +42,10 @@ CSV_OPTIONS = {
 }
 
 
+# Names that a file cannot use for its columns: the stored label and helper columns of a load.
+_RESERVED = (LABEL_COL, "_tag", "_rank", "_priority", "_survivor")
+
+
 class HeaderError(ValueError):
     """A CSV file whose header does not name the declared columns."""
 
@@ -48,21 +54,16 @@ class MissingPeriodError(FileNotFoundError):
     """A period of the month range with no data file in the landing folder."""
 
 
-def _layout_schema(layout: tuple[str, ...], schema: StructType, time_col: str) -> StructType:
-    by_name = {f.name: f for f in schema.fields}
-    fields = []
-    for name in layout:
-        f = by_name[name]
-        dtype = StringType() if name == time_col else f.dataType
-        fields.append(StructField(name, dtype))
-    return StructType(fields)
-
-
-def _layout_of(header: str, schema: StructType) -> tuple[str, ...] | None:
+def _layout_of(header: str, schema: StructType, time_col: str, any_columns: bool) -> tuple[StructField, ...] | None:
+    """The columns of a file as its header names them, or None if the header will not do."""
     cleaned = header.lstrip("\ufeff").rstrip("\r ")
-    declared = {name.lower(): name for name in schema.names}
-    names = [n.lower() for n in cleaned.split(",")]
-    return tuple(declared[n] for n in names) if sorted(names) == sorted(declared) else None
+    names = [name.lower() for name in next(csv.reader([cleaned]), [])]
+    declared = {f.name.lower(): f for f in schema.fields}
+    fits = time_col.lower() in names if any_columns else set(names) == set(declared)
+    if not fits or len(set(names)) < len(names) or {"", *_RESERVED} & set(names):
+        return None
+    fields = [declared.get(name, StructField(name, StringType())) for name in names]
+    return tuple(StructField(f.name, StringType()) if f.name == time_col else f for f in fields)
 
 
 def read_layout_groups(
@@ -70,41 +71,36 @@ def read_layout_groups(
     files: list[tuple[str, str, str | None]],
     schema: StructType = EVENT_SCHEMA,
     time_col: str = TIME_COL,
+    any_columns: bool = False,
 ) -> DataFrame:
-    """Read (tag, uri, header_line) files into the stored form plus ``period``.
+    """Read (tag, uri, header_line) files into the stored form plus ``_tag``.
 
     ``schema`` declares the columns; ``time_col`` is the one parsed as event time.
 
     Files are grouped by (tag, column layout) and each group becomes one CSV
     scan; the groups are stacked with ``unionByName``. Header-only and empty
     files add no rows. A header that does not name the declared columns
-    raises ``HeaderError``.
+    raises ``HeaderError``. With ``any_columns`` a file needs only ``time_col``:
+    declared columns that it lacks are null, and its further columns follow the
+    declared ones as text, under their lower-case names.
     """
-    groups: dict[tuple[str, tuple[str, ...]], list[str]] = {}
+    groups: dict[tuple[str, tuple[StructField, ...]], list[str]] = {}
     for tag, uri, header in files:
         if header is None:
             continue
-        layout = _layout_of(header, schema)
+        layout = _layout_of(header, schema, time_col, any_columns)
         if layout is None:
-            raise HeaderError(f"header of {uri} does not name the declared columns: {header!r}")
+            raise HeaderError(f"header of {uri} does not name the columns needed: {header!r}")
         groups.setdefault((tag, layout), []).append(uri)
-    out = None
-    for (tag, layout), uris in sorted(groups.items()):
-        part = (
-            spark.read.options(**CSV_OPTIONS)
-            .schema(_layout_schema(layout, schema, time_col))
-            .csv(sorted(uris))
-            .select(
-                F.lit(tag).alias("period"),
-                *[parse_event_time_col(c).alias(c) if c == time_col else F.col(c) for c in schema.names],
-            )
-        )
-        out = part if out is None else out.unionByName(part)
-    if out is None:
-        out = spark.createDataFrame([], "period string").select(
-            "period", *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
-        )
-    return out
+    out = spark.createDataFrame([], StructType([StructField("_tag", StringType()), *schema.fields]))
+    parts = []
+    for (tag, layout), uris in groups.items():
+        part = spark.read.options(**CSV_OPTIONS).schema(StructType(list(layout))).csv(sorted(uris))
+        part = part.withColumn(time_col, parse_event_time_col(time_col)).withColumn("_tag", F.lit(tag))
+        absent = {f.name: F.lit(None).cast(f.dataType) for f in schema.fields if f.name not in part.columns}
+        part = part.withColumns(absent)
+        parts.append(part.select("_tag", *schema.names, *(c for c in part.columns if c not in ("_tag", *schema.names))))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts) if parts else out
 
 
 def _data_files(spark: SparkSession, path: str) -> list[tuple[str, str, str | None]]:
@@ -128,7 +124,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType = EVENT_SCHEMA)
     files = _data_files(spark, path)
     if not files:
         raise MissingPeriodError(f"no data file at {path}")
-    return read_layout_groups(spark, files, schema).drop("period")
+    return read_layout_groups(spark, files, schema).drop("_tag")
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
@@ -176,19 +172,21 @@ def read_months(
     start: str,
     end: str,
     schema: StructType = EVENT_SCHEMA,
+    time_col: str = TIME_COL,
+    any_columns: bool = False,
 ) -> DataFrame:
     """Read every data file of the periods ``start``..``end``, tagged with ``period``.
 
     ``period`` is the period of the file a line came from, so late rows
     keep their file's period. A period without a data file raises
-    ``MissingPeriodError`` naming it.
+    ``MissingPeriodError`` naming it. ``any_columns`` is as in ``read_layout_groups``.
     """
     files = period_files(spark, landing_root, start, end)
     missing = [p for p, fs in files.items() if not fs]
     if missing:
         raise MissingPeriodError(f"no data file for period(s) {', '.join(missing)} under {landing_root}")
     flat = [(p, uri, head) for p, fs in files.items() for uri, head in fs]
-    return read_layout_groups(spark, flat, schema)
+    return read_layout_groups(spark, flat, schema, time_col, any_columns).withColumnRenamed("_tag", "period")
 
 
 __all__ = [

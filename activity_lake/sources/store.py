@@ -4,13 +4,23 @@ The store lives under ``<output>/<zone>/<grain>`` with one directory
 ``partition_date=<label>`` per label and null labels in Spark's default
 partition. It is always read with the declared schema, so labels stay
 strings instead of being inferred as dates or numbers.
+
+Replaced partitions are not changed in place. Their new contents lie in a
+version folder ``<root>__versions/<number>`` with the same directories; it
+counts from the moment Spark marks it complete (``_SUCCESS``), for all its
+labels at once. A label's rows are in its newest complete version, else under
+the root. The catalog table points each partition at that folder, so analysts
+read the table; ``read_store`` and ``read_partitions`` read the same rows by path.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable
+from functools import reduce
 from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -34,14 +44,64 @@ def empty_store(spark: SparkSession, schema: StructType = STORE_SCHEMA) -> DataF
     return spark.createDataFrame([], schema)
 
 
-def stored_schema(spark: SparkSession, root: str) -> StructType:
-    """Every column that some file under ``root`` has, and the label as text."""
-    files = spark.read.option("recursiveFileLookup", "true").option("mergeSchema", "true").parquet(root)
-    return StructType([*files.schema.fields, StructField(LABEL_COL, StringType())])
+def versions_root(root: str) -> str:
+    """Folder beside the table root that holds the new contents of replaced partitions."""
+    return f"{root.rstrip('/')}__versions"
+
+
+def labelled_dirs(spark: SparkSession, folder: str) -> dict[str | None, str]:
+    """The partition directories directly below ``folder``, by label."""
+    found = {}
+    for name in list_dirs(spark, folder):
+        if name.startswith(LABEL_COL + "="):
+            value = unquote(name[len(LABEL_COL) + 1:])
+            found[None if value == DEFAULT_PARTITION else value] = f"{folder.rstrip('/')}/{name}"
+    return found
+
+
+def complete_versions(spark: SparkSession, root: str) -> list[str]:
+    """Version folders in force, oldest first; those of stopped runs are left out."""
+    base = versions_root(root)
+    return [f"{base}/{name}" for name in sorted(list_dirs(spark, base)) if path_exists(spark, f"{base}/{name}/_SUCCESS")]
+
+
+def partition_folders(spark: SparkSession, root: str) -> dict[str | None, str]:
+    """The folder that holds the rows of each stored label. Only directories are listed."""
+    folders = labelled_dirs(spark, root)
+    for version in complete_versions(spark, root):
+        folders |= labelled_dirs(spark, version)
+    return folders
+
+
+def files_schema(spark: SparkSession, folders: Iterable[str]) -> StructType:
+    """Every column that some file in ``folders`` has, and the label as text.
+
+    Only the ends of the files are read, by Spark tasks.
+    """
+    label = StructField(LABEL_COL, StringType())
+    reader = spark.read.option("recursiveFileLookup", "true").option("mergeSchema", "true")
+    try:
+        return StructType([*reader.parquet(*folders).schema.fields, label])
+    except AnalysisException as exc:
+        if exc.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return StructType([label])  # The folders hold no file.
+
+
+def read_folders(spark: SparkSession, folders: Iterable[str], schema: StructType) -> DataFrame:
+    """Rows of partition directories, with their labels; one scan per version they lie in."""
+    by_base = defaultdict(list)
+    for folder in folders:
+        by_base[folder.rpartition("/")[0]].append(folder)
+    reader = spark.read.schema(schema)
+    scans = [reader.option("basePath", base).parquet(*dirs) for base, dirs in sorted(by_base.items())]
+    return reduce(DataFrame.unionByName, scans) if scans else empty_store(spark, schema)
 
 
 def read_store(spark: SparkSession, root: str, schema: StructType = STORE_SCHEMA) -> DataFrame:
-    """Every stored row under ``root``; empty when nothing was written yet."""
+    """Every stored row of the store at ``root``; empty when nothing was written yet."""
+    if path_exists(spark, versions_root(root)):
+        return read_folders(spark, partition_folders(spark, root).values(), schema)
     if not path_exists(spark, root):
         return empty_store(spark, schema)
     return spark.read.schema(schema).parquet(root)
@@ -67,16 +127,9 @@ def read_partitions(
 ) -> DataFrame:
     """Stored rows of the given labels, null included, with ``partition_date``.
 
-    Only the requested partition directories are opened: the store's folder is
+    Only the requested partition directories are opened: the store's folders are
     listed once and the directories of the labels are read by path, so other
     partitions are not scanned; a label without a directory adds nothing.
     """
-    names = {partition_dir("", label).lstrip("/") for label in labels}
-    dirs = [f"{root.rstrip('/')}/{name}" for name in list_dirs(spark, root) if unquote(name) in names]
-    if not dirs:
-        return empty_store(spark, schema)
-    return (
-        spark.read.schema(schema)
-        .option("basePath", root)
-        .parquet(*dirs)
-    )
+    folders = partition_folders(spark, root)
+    return read_folders(spark, [folders[label] for label in dict.fromkeys(labels) if label in folders], schema)

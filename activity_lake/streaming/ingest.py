@@ -27,10 +27,11 @@ from pyspark.sql.streaming import StreamingQuery
 from activity_lake.functions.periods import belongs_to_period, path_period
 from activity_lake.operators.labels import with_partition
 from activity_lake.schema import LABEL_COL, STORE_COLUMNS
-from activity_lake.session import list_files, move_file, path_exists, qualify, write_marker
-from activity_lake.sinks.parquet import finish_pending_replacements, merge_partitions
+from activity_lake.session import list_dirs, list_files, move_file, path_exists, qualify, write_marker
+from activity_lake.sinks.parquet import merge_partitions
 from activity_lake.sources.csv import read_layout_groups
 from activity_lake.sources.landing import peek_headers
+from activity_lake.sources.store import partition_folders
 
 #: Ending of the folder beside a store that holds streamed rows until they move in.
 _ARRIVALS = "_arrivals"
@@ -65,7 +66,7 @@ def read_arrivals(files: DataFrame, landing_root: str, zone: str, grain: str) ->
         return None
     headers = peek_headers(spark, [row["path"] for row in found])
     rows = read_layout_groups(spark, [(r["period"], r["path"], headers.get(r["path"])) for r in found])
-    return with_partition(rows.drop("period"), zone, grain).select(*STORE_COLUMNS)
+    return with_partition(rows, zone, grain).select(*STORE_COLUMNS)
 
 
 def append_once(rows: DataFrame, store: str, batch: str) -> None:
@@ -78,18 +79,25 @@ def append_once(rows: DataFrame, store: str, batch: str) -> None:
     arrivals = f"{store.rstrip('/')}{_ARRIVALS}/{batch}"
     if path_exists(spark, f"{arrivals}/_MOVED"):
         return
-    finish_pending_replacements(spark, store)
     if not path_exists(spark, f"{arrivals}/rows/_SUCCESS"):
         by_label = rows.hint("rebalance", LABEL_COL).write.partitionBy(LABEL_COL).mode("overwrite")
         by_label.option("compression", "snappy").parquet(f"{arrivals}/rows")
     inside = qualify(spark, f"{arrivals}/rows").rstrip("/") + "/"
+    replaced = {folder.rpartition("/")[2]: folder for folder in partition_folders(spark, store).values()}
     for path, _, _ in list_files(spark, f"{arrivals}/rows"):
-        name = path.removeprefix(inside)
-        if not name.startswith("_"):
-            move_file(spark, path, f"{store.rstrip('/')}/{name}")
+        folder, _, name = path.removeprefix(inside).rpartition("/")
+        if folder:
+            target = replaced.get(folder, f"{store.rstrip('/')}/{folder}")
+            move_file(spark, path, f"{target}/{name}")
     write_marker(spark, f"{arrivals}/_MOVED")
 
 
+def unfinished_arrivals(spark: SparkSession, store: str) -> list[str]:
+    """Folders of streamed rows that a stopped stream has not moved into the store yet."""
+    base = f"{store.rstrip('/')}{_ARRIVALS}"
+    return [f"{base}/{name}" for name in list_dirs(spark, base) if not path_exists(spark, f"{base}/{name}/_MOVED")]
+
+
 def _start(files: DataFrame, take, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = files.writeStream.foreachBatch(take).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -9,10 +9,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from activity_lake.catalog.tables import create_external_table, insert_dynamic, repair_partitions
 from activity_lake.operators.dedup import deduplicate
 from activity_lake.schema import MERGE_KEY, STORE_COLUMNS, SURVIVOR_ORDER
 from activity_lake.sinks import parquet as sinks
-from activity_lake.sources.store import read_partitions, read_store
+from activity_lake.sources.store import partition_folders, read_partitions, read_store, versions_root
 from helpers import multiset, scratch, store_rows
 
 # Columns: event_time, event_type, product_id, category_id, category_code, brand, price, user_id,
@@ -79,25 +80,67 @@ def test_null_labels_round_trip(utc):
     assert read_partitions(utc, root, ["2019-11-01"]).count() == 2
 
 
-def test_pending_replacement_is_finished_by_the_next_write(utc):
+def _stopped_merge(spark, root, merged_rows):
+    """Write new contents of partitions as a run does that stops before Spark marks them complete."""
+    version = sinks._write_version(store_rows(spark, merged_rows), root, ())
+    os.remove(os.path.join(version, "_SUCCESS"))
+    return version
+
+
+def test_a_replacement_counts_once_it_is_complete(utc):
     root = _store(utc, STORED)
-    staged = os.path.join(sinks.staging_root(root), "run1", "rows")
-    # Stage the merged contents, as a run that stopped mid-swap leaves them.
-    merged = store_rows(utc, STORED[:2] + INCOMING[:1])
-    sinks.overwrite_partitions(merged, staged)
-    with open(os.path.join(staged, "_SUCCESS"), "w"):
+    version = _stopped_merge(utc, root, STORED[:2] + INCOMING[:1])
+    assert _prices(read_store(utc, root)) == [1.0, 2.0, 3.0]
+    with open(os.path.join(version, "_SUCCESS"), "w"):
         pass
-    assert sinks.finish_pending_replacements(utc, root) == 1
     assert _prices(read_store(utc, root)) == [1.0, 2.0, 4.0]
-    assert sinks.finish_pending_replacements(utc, root) == 0
+    assert _prices(read_partitions(utc, root, ["2019-11-01"])) == [2.0, 4.0]
 
 
-def test_incomplete_staging_is_ignored(utc):
+def test_writes_go_on_after_a_stopped_replacement(utc):
     root = _store(utc, STORED)
-    staged = os.path.join(sinks.staging_root(root), "run1", "rows")
-    sinks.overwrite_partitions(store_rows(utc, INCOMING), staged)
-    assert sinks.finish_pending_replacements(utc, root) == 0
-    assert _prices(read_store(utc, root)) == [1.0, 2.0, 3.0]
+    _stopped_merge(utc, root, INCOMING)
+    sinks.append_partitions(store_rows(utc, INCOMING[:1]), root)
+    assert _prices(read_store(utc, root)) == [1.0, 2.0, 3.0, 4.0]
+    sinks.merge_partitions(utc, store_rows(utc, INCOMING), root)
+    assert _prices(read_store(utc, root)) == [1.0, 2.0, 4.0, 5.0]
+
+
+def test_merged_rows_are_written_once_and_old_files_stay(utc):
+    root = _store(utc, STORED)
+    files = {os.path.join(d, f) for d, _, fs in os.walk(root) for f in fs}
+    sinks.merge_partitions(utc, store_rows(utc, INCOMING), root)
+    assert files == {os.path.join(d, f) for d, _, fs in os.walk(root) for f in fs}
+    written = utc.read.option("recursiveFileLookup", "true").parquet(versions_root(root))
+    assert written.count() == 3
+
+
+def test_table_readers_see_old_or_new_rows_of_a_merge(utc):
+    root = _store(utc, STORED + [(None, "view", 1, 1, None, None, 8.0, None, None, None)])
+    create_external_table(utc, "switched_log", root)
+    repair_partitions(utc, "switched_log")
+    sinks.merge_partitions(utc, store_rows(utc, INCOMING), root)
+    assert _prices(utc.table("switched_log")) == [1.0, 2.0, 3.0, 8.0]
+    newer = [(None, "view", 1, 1, None, None, 7.0, None, None, None)]
+    sinks.merge_partitions(utc, store_rows(utc, newer), root, table="switched_log")
+    assert _prices(utc.table("switched_log")) == [1.0, 2.0, 4.0, 5.0, 7.0]
+    sinks.append_partitions(store_rows(utc, newer + INCOMING[:1]), root)
+    insert_dynamic(store_rows(utc, STORED[:1]), "switched_log")
+    assert _prices(utc.table("switched_log")) == _prices(read_store(utc, root)) == [1.0, 1.0, 2.0, 4.0, 4.0, 5.0, 7.0, 7.0]
+    utc.sql("DROP TABLE switched_log")
+
+
+def test_cleared_copies_hold_no_rows_and_change_nothing(utc):
+    root = _store(utc, STORED)
+    sinks.merge_partitions(utc, store_rows(utc, INCOMING), root)
+    sinks.merge_partitions(utc, store_rows(utc, INCOMING[:1]), root)
+    _stopped_merge(utc, root, INCOMING)
+    before = multiset(read_store(utc, root))
+    assert sinks.clear_replaced(utc, root) == 3
+    assert multiset(read_store(utc, root)) == before
+    everything = [utc.read.option("recursiveFileLookup", "true").option("mergeSchema", "true").parquet(f)
+                  for f in (root, versions_root(root))]
+    assert sum(df.where("price is not null").count() for df in everything) == sum(before.values())
 
 
 def test_deduplicate_store_rewrites_only_partitions_with_repeats(utc):
@@ -115,7 +158,7 @@ def test_compaction_keeps_every_row(utc):
     before = multiset(read_store(utc, root))
     sinks.compact_partitions(utc, root)
     assert multiset(read_store(utc, root)) == before
-    files = [f for f in os.listdir(os.path.join(root, "partition_date=2019-11-01")) if f.endswith(".parquet")]
+    files = [f for f in os.listdir(partition_folders(utc, root)["2019-11-01"]) if f.endswith(".parquet")]
     assert len(files) == 1
 
 
@@ -167,7 +210,7 @@ def test_compaction_splits_heavy_partitions_near_the_target(utc):
     before = multiset(read_store(utc, root))
     sinks.compact_partitions(utc, root, target_file_bytes=4096)
     assert multiset(read_store(utc, root)) == before
-    files = [f for f in os.listdir(os.path.join(root, "partition_date=2019-11-01")) if f.endswith(".parquet")]
+    files = [f for f in os.listdir(partition_folders(utc, root)["2019-11-01"]) if f.endswith(".parquet")]
     assert len(files) > 1
 
 
@@ -181,8 +224,7 @@ def test_compaction_reaches_its_target_whatever_the_shuffle_setting(utc):
     sinks.append_partitions(rows.repartition(30), root, rebalance=False)
     target = 150_000
     assert set(sinks.compact_partitions(utc, root, target)) == {None, "2019-11-01"}
-    for name in ("2019-11-01", "__HIVE_DEFAULT_PARTITION__"):
-        folder = os.path.join(root, f"partition_date={name}")
+    for folder in partition_folders(utc, root).values():
         sizes = [os.path.getsize(os.path.join(folder, f)) for f in os.listdir(folder) if f.endswith(".parquet")]
         assert len(sizes) == -(-sum(sizes) // target)
     assert sinks.compact_partitions(utc, root, target) == []
@@ -205,15 +247,3 @@ def test_compaction_leaves_compact_partitions_alone(utc):
     assert sinks.compact_partitions(utc, root) == ["2019-11-01"]
     assert set(os.listdir(os.path.join(root, "partition_date=2019-10-30"))) == before
     assert sinks.compact_partitions(utc, root) == []
-
-
-def test_append_finishes_a_pending_swap_first(utc):
-    root = _store(utc, STORED)
-    staged = os.path.join(sinks.staging_root(root), "run1", "rows")
-    sinks._overwrite(store_rows(utc, STORED[:2] + INCOMING[:1]), staged, rebalance=False)
-    with open(os.path.join(staged, "_SUCCESS"), "w"):
-        pass
-    sinks.append_partitions(store_rows(utc, [INCOMING[0][:6] + (9.0,) + INCOMING[0][7:]]), root)
-    # The later append survives: the staged swap was applied before it, not after.
-    assert _prices(read_store(utc, root)) == [1.0, 2.0, 4.0, 9.0]
-    assert sinks.finish_pending_replacements(utc, root) == 0

@@ -61,9 +61,9 @@ def test_insert_survives_a_merge_that_was_interrupted_before_it(utc, monkeypatch
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as patch:
-        patch.setattr(sinks, "_swap_in", stop)
+        patch.setattr(sinks, "repair_partitions", stop)
         with pytest.raises(RuntimeError, match="stopped"):
-            sinks.merge_partitions(utc, rows, job.root)
+            sinks.merge_partitions(utc, rows, job.root, table=job.table)
     catalog.insert_dynamic(rows, job.table)
     sinks.append_partitions(rows, job.root)
     assert _products(read_store(utc, job.root)) == [1, 1, 1]
