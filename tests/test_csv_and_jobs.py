@@ -297,7 +297,7 @@ def test_files_with_other_columns_load_merge_and_publish(utc):
     rows = loaded.where("visit = 1 and channel = 'web'").select(*schema.names, "partition_date")
     sinks.merge_partitions(utc, rows, root, options["key"], schema=loaded.schema)
     sinks.compact_partitions(utc, root)
-    stored = utc.read.parquet(root)
+    stored = read_store(utc, root, loaded.schema)
     assert sorted((r["visit"], r["channel"]) for r in stored.collect()) == [(1, "web"), (2, "web")]
 
 
