@@ -2,7 +2,7 @@
 
 Each function takes a ``SparkSession`` and a folder with the Parquet tables
 ``documents`` (doc_id, text, lang, source, n_chars), ``pages`` (page_id, url, html)
-and ``embeddings`` (vec_id, embedding), runs one operator of this package over the
+and ``embeddings`` (vec_id, embedding), some also ``labels`` (doc_id, toxic), runs one operator of this package over the
 whole table and returns its result.
 """
 
@@ -24,6 +24,8 @@ from activity_lake.llm.repeated_text import remove_repeats
 from activity_lake.llm.similar_texts import link_similar_texts
 from activity_lake.llm.source_mix import mix_sources
 from activity_lake.llm.token_sections import count_section_tokens
+from activity_lake.llm.toxicity import fit_toxicity, score_toxicity
+from activity_lake.llm.word_runs import find_word_runs
 from activity_lake.queries import table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -101,3 +103,32 @@ def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.size("repeats_spans").cast("long").alias("n_spans"),
         F.sha2("repeats_kept", 256).alias("kept_sha256"),
     )
+
+
+def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; a fifth of them is held out from learning."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = table(spark, tables_dir, "labels").filter(~held_out).select("doc_id", "toxic")
+    scored = score_toxicity(docs, fit_toxicity(docs.join(labels, "doc_id").select("text", "toxic")))
+    predicted = (F.col("toxicity") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), predicted, "toxic_passages")
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Per document, how many runs of repeated words it has, the longest, and digests of runs and text left."""
+    found = find_word_runs(docs.select("doc_id", "text"))
+    longest = F.array_max(F.transform("word_runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    longest = F.transform(F.array(longest), lambda r: F.struct(
+        (-r["col2"]).alias("start"), r["length"].alias("length"), (-r["col3"]).alias("period")
+    ))[0]
+    lines = F.transform("word_runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    listed = F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), "")
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("word_runs").cast("long").alias("n_runs"),
+        "longest.*",
+        F.floor(1000 * F.col("longest.length") / F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(listed.cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed_text").cast("binary"), 256).alias("collapsed_sha256"),
+    )
