@@ -110,7 +110,7 @@ def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     labels = table(spark, tables_dir, "labels").filter(~held_out).select("doc_id", "toxic")
-    scored = score_toxicity(docs, fit_toxicity(docs.join(labels, "doc_id").select("text", "toxic")))
+    scored = score_toxicity(docs, fit_toxicity(docs, labels))
     predicted = (F.col("toxicity") >= 0.5).cast("int").alias("predicted")
     return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), predicted, "toxic_passages")
 

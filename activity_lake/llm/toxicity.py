@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from activity_lake.llm.intermediate import saved
 from activity_lake.llm.text_arrays import text_slices
 
 _WORD = re.compile(r"[^\W\d_]+")
@@ -149,16 +150,26 @@ def _best_cut(levels: list[tuple[float, int, int]]) -> float:
     return cut
 
 
-def fit_toxicity(labelled: DataFrame, most_words: int = 20_000) -> ToxicityModel:
-    """Learn word scores and the cut from rows of ``text`` and ``toxic`` (0 or 1).
+def _labelled_texts(docs: DataFrame, labels: DataFrame, most_texts: int) -> DataFrame:
+    """Distinct (text, toxic) of a sample of about ``most_texts`` labelled rows, chosen by a hash of the id."""
+    labels = labels.filter("doc_id is not null and toxic in (0, 1)")
+    share = most_texts / max(most_texts, labels.count())
+    sample = labels.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30))
+    # The sample is bounded, so the texts of all documents stay where they are.
+    texts = docs.join(F.broadcast(sample), "doc_id").filter("text is not null")
+    key = F.xxhash64("text", "toxic").alias("key")
+    return saved(texts.groupBy(key).agg(F.first("text").alias("text"), F.first("toxic").cast("int").alias("toxic")))
 
-    Equal texts with equal labels count once. Words are counted in all labelled
-    texts; the model keeps at most ``most_words`` forms, those with the highest
-    scores. Rows with a null text or label are left out. Without toxic or without other
-    rows, the model finds nothing.
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, most_texts: int = 20_000, most_words: int = 20_000) -> ToxicityModel:
+    """Learn word scores and the cut from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic: 0 or 1).
+
+    The model is fitted on a sample of about ``most_texts`` labelled rows; reruns agree.
+    Equal texts with equal labels count once. The model keeps at most ``most_words``
+    forms, those with the highest scores. Rows with a null id, text or label are left
+    out. Without toxic or without other rows, the model finds nothing.
     """
-    usable = labelled.filter("text is not null and toxic in (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"))
-    texts = usable.groupBy(F.xxhash64("text", "toxic").alias("key")).agg(F.first("text").alias("text"), F.first("toxic").alias("toxic"))
+    texts = _labelled_texts(docs, labels, most_texts)
     sizes = texts.agg(F.count_if(F.col("toxic") == 0).alias("o"), F.count_if(F.col("toxic") == 1).alias("t")).first()
     if not sizes["o"] or not sizes["t"]:
         return ToxicityModel({}, 1.0, math.inf)

@@ -126,7 +126,8 @@ def test_toxic_passages_are_found_in_new_texts(spark):
     rows = [(i, text(i % 5 == 0), int(i % 5 == 0)) for i in range(1200)]
     odd = [(-1, None, 1), (-2, "", 0), (-3, "grobianx", None), (-4, "...", 1), (-5, rows[0][1], 1)]
     table = spark.createDataFrame(rows + odd, "doc_id long, text string, toxic int")
-    model = fit_toxicity(table.filter("doc_id < 800"))
+    texts, labels = table.select("doc_id", "text"), table.select("doc_id", "toxic")
+    model = fit_toxicity(texts, labels.filter("doc_id < 800"))
     found = {row["doc_id"]: row for row in score_toxicity(table.repartition(3), model).collect()}
     assert len(found) == len(rows) + len(odd)
     held_out = [row for row in rows if row[0] >= 800]
@@ -137,6 +138,6 @@ def test_toxic_passages_are_found_in_new_texts(spark):
                        for p in found[i]["toxic_passages"])
     assert [found[i]["toxicity"] for i in (-1, -2, -4)] == [0.0] * 3
     assert found[-5]["toxicity"] == found[0]["toxicity"]
-    nothing = fit_toxicity(table.filter("toxic = 0"))
+    nothing = fit_toxicity(texts, labels.filter("toxic = 0"))
     assert score_toxicity(table, nothing).where("toxicity > 0").isEmpty()
     assert score_toxicity(table.limit(0), model).isEmpty()
