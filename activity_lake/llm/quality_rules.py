@@ -19,12 +19,22 @@ SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]+"
 
 #: Frequent function words; running text in these languages always has some.
+#: They cover the common languages written in the letters of Western Europe.
 STOP_WORDS = {
     "en": "the of and to a in is it that for was with be this on are by as",
     "de": "der die und das den von zu mit ist des im ein eine nicht auf für",
     "fr": "le la les de des et un une du en est que qui dans pour sur",
     "es": "el la los las de que y en un una del se con para por es",
+    "it": "il la di che e un una per non con del della sono",
+    "pt": "o a os as de que e do da em um uma para com não",
+    "nl": "de het een en van in is dat op te zijn met voor niet",
+    "sv": "och att det som en på är av för med den till inte",
+    "da": "og at det som en på er af for med den til ikke",
+    "fi": "ja on ei että oli se hän mutta ovat myös kun",
+    "id": "yang dan di ini itu dengan untuk tidak dari dalam",
 }
+#: Letters of other languages, for which there is no list.
+OTHER_LETTERS = r"[\p{L}&&[^A-Za-z\u00C0-\u00FF\u0152\u0153]]+"
 
 
 @dataclass(frozen=True)
@@ -38,12 +48,13 @@ class Rule:
 
 
 #: Counts that measures can use: n_words, word_chars, n_symbols, n_lines,
-#: n_dup_lines, n_repeat_words, n_stop_words, n_cut_lines (lines ending in dots).
+#: n_dup_lines, n_repeat_words, n_stop_words, n_cut_lines (lines ending in dots),
+#: n_other_letters. Text with over 2% of other letters has no list of stop words.
 RULES = (
-    Rule("length", "n_words", 50, 1e6),
+    Rule("length", "n_words", 50, 1e18),
     Rule("word_length", "try_divide(word_chars, n_words)", 2, 15),
     Rule("symbols", "try_divide(n_symbols, n_words)", 0, 0.2),
-    Rule("stop_words", "try_divide(n_stop_words, n_words)", 0.03, 1),
+    Rule("stop_words", "if(50 * n_other_letters > word_chars, 1, try_divide(n_stop_words, n_words))", 0.03, 1),
     Rule("repeated_lines", "try_divide(n_dup_lines, n_lines)", 0, 0.7),
     Rule("cut_lines", "try_divide(n_cut_lines, n_lines)", 0, 0.5),
 )
@@ -122,6 +133,7 @@ def _counts(text: Column) -> Column:
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _n_repeat_words(words),
             "n_stop_words": F.size(F.filter(words, lambda word: word.isin(stop_words))),
+            "n_other_letters": F.char_length(text) - F.char_length(F.regexp_replace(text, OTHER_LETTERS, "")),
             "n_cut_lines": F.size(F.filter(lines, lambda line: line.rlike(r"(\.\.\.|…)\s*$"))),
         }
         return F.struct(*[count.cast("long").alias(name) for name, count in counts.items()])
@@ -139,8 +151,8 @@ def apply_quality_rules(
     A text fails the base check with under 50 words, or with more than half of
     its words in repeated three-word windows. ``kept`` is true if it passes that
     and every rule; ``failed_rules`` names the rules it breaks. A null or blank
-    text has no words and fails. A column of ``docs`` that has the name of a
-    result column is replaced.
+    text has no words and fails. A column of ``docs`` that is named like a
+    result column, in any case, is replaced.
     """
     results = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     results += ["base_failed", "failed_rules", "kept"]
@@ -157,5 +169,5 @@ def apply_quality_rules(
         (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")),
     ).withColumn("failed_rules", F.array_compact(F.array(*breaks)))
     judged = judged.withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
-    own = [F.col(f"_row.`{name}`") for name in docs.columns if name not in results]
+    own = [F.col(f"_row.`{name}`") for name in docs.columns if name.lower() not in results]
     return judged.select(*own, *results)

@@ -9,6 +9,10 @@ prefix sum of words reaches the budget. Keys come from a hash, so reruns agree.
 The prefix sum needs no source in one task: the n documents of a source fall into
 about sqrt(n) ordered buckets of sqrt(n) keys, bucket totals locate the bucket in
 which the budget runs out, and only that bucket is sorted.
+
+Where the next document is too large for what is left of the budget, sampling goes
+on in rounds among the documents that still bring the sum nearer to the target, until
+there are none. A round leaves at most half a document of the one before.
 """
 
 from __future__ import annotations
@@ -66,6 +70,60 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> Data
     )
 
 
+#: What each round took of a source: documents below a size, up to a key.
+_ROUNDS = "array<struct<below:double,last_key:double>>"
+
+
+def _chosen() -> Column:
+    """Whether some round took the document with this ``size`` and ``key``."""
+    return F.exists("rounds", lambda one: (F.col("size") < one["below"]) & (F.col("key") <= one["last_key"]))
+
+
+def _next_round(slim: DataFrame, plan: DataFrame) -> DataFrame | None:
+    """``plan`` after one more round of sampling, or None if no document brings a source nearer to its target.
+
+    ``slim`` has source, size and key of all documents; ``plan`` a row per source with
+    its remaining ``budget`` and the ``rounds`` so far.
+    """
+    # Exponential keys of rate 1 spread evenly over the buckets.
+    bucket = F.floor((1 - F.exp(-F.col("key"))) * F.col("buckets"))
+    open_ = slim.filter("size > 0").join(plan, F.col("source").eqNullSafe(F.col("of"))).filter("size < 2 * budget")
+    placed = open_.filter(~_chosen()).select("of", "budget", "size", "key", bucket.alias("bucket"))
+    in_order = Window.partitionBy("of").orderBy("bucket")
+    totals = placed.groupBy("of", "budget", "bucket").agg(F.sum("size").alias("words"), F.max("key").alias("highest"))
+    totals = saved(totals.withColumn("before", F.sum("words").over(in_order) - F.col("words")).filter("before <= budget"))
+    if totals.isEmpty():
+        return None
+    # The last bucket that begins within the budget is the one in which it runs out, if it does.
+    cut = totals.groupBy(F.col("of").alias("cut_of")).agg(
+        F.max_by(F.struct("bucket", "before"), "bucket").alias("cut"), F.max("bucket").alias("cut_bucket")
+    )
+    by_key = Window.partitionBy("of").orderBy("key").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    alike = Window.partitionBy("of", "key")
+    edge = (
+        placed.join(cut, F.col("of").eqNullSafe(F.col("cut_of")) & (F.col("bucket") == F.col("cut_bucket")))
+        .withColumn("reached", F.col("cut.before") + F.sum("size").over(by_key))
+        .withColumn("nearer", F.col("reached") - F.sum("size").over(alike) / 2 <= F.col("budget"))
+        .groupBy("of")
+        .agg(F.max(F.when(F.col("nearer"), F.struct("key", F.col("reached").alias("taken")))).alias("inside"))
+    )
+    # Where not even the first document of that bucket is taken, the round ends with the bucket before.
+    whole = totals.join(cut.select("cut_of", "cut_bucket"), F.col("of").eqNullSafe(F.col("cut_of"))).filter("bucket < cut_bucket")
+    whole = whole.groupBy("of").agg(F.max(F.struct(F.col("highest").alias("key"), (F.col("before") + F.col("words")).alias("taken"))).alias("full"))
+    ends = edge.join(whole.withColumnRenamed("of", "full_of"), F.col("of").eqNullSafe(F.col("full_of")), "left")
+    ends = ends.select(F.col("of").alias("end_of"), F.coalesce("inside", "full").alias("end"))
+    taken = F.struct((2 * F.col("budget")).alias("below"), F.col("end.key").alias("last_key"))
+    # A source from which a round takes nothing, as repeated rows go together, is done.
+    left = F.when(F.col("end").isNotNull(), F.col("budget") - F.col("end.taken")).otherwise(0.0)
+    return saved(
+        plan.join(ends, F.col("of").eqNullSafe(F.col("end_of")), "left").select(
+            *(name for name in plan.columns if name not in ("budget", "rounds")),
+            left.alias("budget"),
+            F.when(F.col("end").isNotNull(), F.array_append("rounds", taken)).otherwise(F.col("rounds")).alias("rounds"),
+        )
+    )
+
+
 def mix_sources(
     docs: DataFrame,
     id_column: str = "doc_id",
@@ -77,9 +135,9 @@ def mix_sources(
 
     ``copies`` says how often the mix takes the document, 0 to ``MOST_EPOCHS``
     times. A null source is a source of its own. Null and blank texts have no
-    words and are never taken. Of the document at which the budget runs out, the
-    nearer side is chosen. Repeated rows share their key and are taken together.
-    A column of ``docs`` that has the name of a result column is replaced.
+    words and are never taken. No document that the mix leaves out would bring its
+    source nearer to the target. Repeated rows share their key and are taken together.
+    A column of ``docs`` that is named like a result column, in any case, is replaced.
     """
     text = F.col(f"`{text_column}`").cast("string")
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col(f"`{id_column}`"), text), F.lit(1 << 52))
@@ -99,39 +157,19 @@ def mix_sources(
         .withColumn("epochs", F.floor(F.col("target") / F.col("source_size")))
         .withColumn("budget", F.col("target") - F.col("epochs") * F.col("source_size"))
         .withColumn("buckets", F.ceil(F.sqrt("rows")))
+        .withColumn("rounds", F.array().cast(_ROUNDS))
         .drop("rows", "source")
     )
-    # Exponential keys of rate 1 spread evenly over the buckets.
-    bucket = F.floor((1 - F.exp(-F.col("key"))) * F.col("buckets"))
-    placed = slim.filter("size > 0").join(plan, F.col("source").eqNullSafe(F.col("of"))).withColumn("bucket", bucket)
-    in_order = Window.partitionBy("of").orderBy("bucket")
-    cut = (
-        placed.groupBy("of", "budget", "bucket")
-        .agg(F.sum("size").alias("words"))
-        .withColumn("before", F.sum("words").over(in_order) - F.col("words"))
-        .filter("before <= budget and budget < before + words")
-        .select(F.col("of").alias("cut_of"), F.col("bucket").alias("cut_bucket"), "before")
-    )
-    by_key = Window.partitionBy("of").orderBy("key").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    edge = (
-        placed.join(cut, F.col("of").eqNullSafe(F.col("cut_of")) & (F.col("bucket") == F.col("cut_bucket")))
-        .withColumn("reached", F.col("before") + F.sum("size").over(by_key))
-        .groupBy("of", "cut_bucket")
-        .agg(F.max(F.when(F.col("reached") - F.col("size") / 2 <= F.col("budget"), F.col("key"))).alias("last_key"))
-        .withColumnRenamed("of", "edge_of")
-    )
-    decided = saved(plan.join(edge, F.col("of").eqNullSafe(F.col("edge_of")), "left").drop("edge_of"))
-    chosen = (bucket < F.col("cut_bucket")) | (
-        (bucket == F.col("cut_bucket")) & (F.col("key") <= F.col("last_key"))
-    )
-    copies = F.when(F.col("size") > 0, F.col("epochs") + F.coalesce(chosen, F.lit(False)).cast("long"))
+    while (further := _next_round(slim, plan)) is not None:
+        plan = further
+    copies = F.when(F.col("size") > 0, F.col("epochs") + F.coalesce(_chosen(), F.lit(False)).cast("long"))
     results = {
         "size": F.col("size"),
         "source_size": F.coalesce("source_size", F.lit(0)),
         "target": F.coalesce("target", F.lit(0.0)),
         "copies": F.coalesce(copies, F.lit(0)),
     }
-    own = [F.col(f"row.`{name}`") for name in docs.columns if name not in results]
-    return keyed.join(decided, F.col("source").eqNullSafe(F.col("of")), "left").select(
+    own = [F.col(f"row.`{name}`") for name in docs.columns if name.lower() not in results]
+    return keyed.join(plan, F.col("source").eqNullSafe(F.col("of")), "left").select(
         *own, *[column.alias(name) for name, column in results.items()]
     )
