@@ -48,6 +48,9 @@ LENGTH = 100
 GRAM = 32
 
 _KEY = "key struct<id: long, text: int>"
+#: A run as it is shuffled. ``place`` holds the first string, and in its last two bytes how far
+#: from there the last string and the elected substring are, both less than ``LENGTH``.
+_RUN = "id long, text int, place long, gram long, whole long"
 
 #: Strings per block in each round of the refinement.
 BLOCKS = (16, 1)
@@ -113,15 +116,13 @@ def _runs(texts: DataFrame) -> DataFrame:
     def of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             runs = elected_runs(*utf8_bytes(batch.column("text")), LENGTH)
-            key = batch.column("key").take(pa.array(runs.pop("row")))
-            yield pa.RecordBatch.from_arrays([key, *map(pa.array, runs.values())], schema=schema)
+            key = batch.column("key").take(pa.array(runs["row"]))
+            first = runs["first"]
+            place = first << 16 | (runs["last"] - first) << 8 | (runs["anchor"] - first)
+            numbers = [pa.array(values) for values in (place, runs["gram"], runs["whole"])]
+            yield pa.RecordBatch.from_arrays([*key.flatten(), *numbers], ["id", "text", "place", "gram", "whole"])
 
-    names = "first long, last long, anchor long, gram long, whole long"
-    schema = pa.schema(
-        [("key", pa.struct([("id", pa.int64()), ("text", pa.int32())]))]
-        + [(name.split()[0], pa.int64()) for name in names.split(", ")]
-    )
-    return texts.mapInArrow(of, f"{_KEY}, {names}")
+    return texts.mapInArrow(of, _RUN)
 
 
 def _sorted_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,16 +138,14 @@ def _sorted_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             continue
         rows = pa.Table.from_batches([batch] if last is None else [last, batch]).combine_chunks()
         old = int(last is not None)
-        gram, whole, first = (rows.column(c).to_numpy() for c in ("gram", "whole", "first"))
-        key = rows.column("key").combine_chunks()
-        number = pc.fill_null(key.field("id"), -(1 << 63)).to_numpy(zero_copy_only=False)
-        text = key.field("text").to_numpy(zero_copy_only=False)
+        gram, whole, place, text = (rows.column(c).to_numpy() for c in ("gram", "whole", "place", "text"))
+        number = pc.fill_null(rows.column("id"), -(1 << 63)).to_numpy()
         in_bucket = np.zeros(len(gram), bool)
         in_bucket[1:] = gram[1:] == gram[:-1]
         repeat = in_bucket.copy()
         repeat[1:] &= whole[1:] == whole[:-1]
         again = repeat.copy()  # the same place once more: a repeated row of the table
-        again[1:] &= (number[1:] == number[:-1]) & (text[1:] == text[:-1]) & (first[1:] == first[:-1])
+        again[1:] &= (number[1:] == number[:-1]) & (text[1:] == text[:-1]) & (place[1:] == place[:-1])
         heads = np.flatnonzero(~repeat[old:]) + old
         if len(heads) and waiting is not None:
             if waiting[1] or in_bucket[heads[0]]:
@@ -167,9 +166,13 @@ def _sorted_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _marked(rows: pa.Table, repeat: np.ndarray) -> pa.RecordBatch:
-    columns = [rows.column(name).combine_chunks() for name in ("key", "first", "last", "anchor")]
+    number, text = (rows.column(name).combine_chunks() for name in ("id", "text"))
+    place = rows.column("place").to_numpy()
+    first = place >> 16
+    columns = [first, first + (place >> 8 & 255), first + (place & 255), repeat]
     return pa.RecordBatch.from_arrays(
-        [*columns, pa.array(repeat)], ["key", "first", "last", "anchor", "repeat"]
+        [pa.StructArray.from_arrays([number, text], ["id", "text"]), *map(pa.array, columns)],
+        ["key", "first", "last", "anchor", "repeat"],
     )
 
 
@@ -211,8 +214,9 @@ def _refined(runs: DataFrame, texts: DataFrame) -> DataFrame:
         )
     place = F.struct("key", "start")
     earlier = Window.partitionBy("string").orderBy("key", "start")
+    # Saved, so that the shuffled texts and bytes do not stay until the end.
     return (
-        blocks.select("key", "start", F.xxhash64("bytes").alias("string"))
+        saved(blocks.select("key", "start", F.xxhash64("bytes").alias("string")))
         .withColumn("repeat", place > F.first(place).over(earlier))
         .filter("repeat")
         .select("key", "start", (F.col("start") + LENGTH).alias("end"))
@@ -277,7 +281,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     runs = saved(
         _runs(long_enough)
         .repartition("gram")
-        .sortWithinPartitions("gram", "whole", "key", "first")
+        .sortWithinPartitions("gram", "whole", "id", "text", "place")
         .mapInArrow(_sorted_buckets, f"{_KEY}, first long, last long, anchor long, repeat boolean")
     )
     whole = runs.filter("repeat").select(
