@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
-from activity_lake.session import shared_scratch
+from activity_lake.session import remove_path, shared_scratch
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -17,6 +19,11 @@ def saved(df: DataFrame) -> DataFrame:
     table stays in the folder that ``spark.checkpoint.dir`` names, to be
     cleared with the checkpoints there.
     """
+    return saved_for_now(df)[0]
+
+
+def saved_for_now(df: DataFrame) -> tuple[DataFrame, Callable[[], None]]:
+    """As ``saved``, with a function that removes the table once nothing reads it any more."""
     spark = df.sparkSession
     path = f"{shared_scratch(spark)}/table"
     before = spark.conf.get(_FREE_SHUFFLES, None)
@@ -28,4 +35,4 @@ def saved(df: DataFrame) -> DataFrame:
             spark.conf.unset(_FREE_SHUFFLES)
         else:
             spark.conf.set(_FREE_SHUFFLES, before)
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path), lambda: remove_path(spark, path)

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from activity_lake.llm.components import connected_components
-from activity_lake.llm.intermediate import saved
+from activity_lake.llm.intermediate import saved, saved_for_now
 from activity_lake.llm.text_arrays import BASE, BYTE_VALUES, mix, powers, text_slices, utf8_bytes
 
 #: Counts per point of the tree, and texts per tree or block.
@@ -108,7 +108,12 @@ def size_bands(percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def range_keys(grams: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of the content of each hash range of one sorted set, per band it can pair in."""
+    """Hashes of the content of hash ranges of one sorted set, per band it can pair in.
+
+    With at most ``d`` differences to any partner, the first ``d + 1`` ranges that hold
+    anything will do: before the first equal one of these, a partner too has only
+    ranges that differ, so it is among its first as well.
+    """
     lows, ranges, most = size_bands(percent)
     n = len(grams)
     own = int(np.searchsorted(lows, n, "right")) - 1
@@ -116,12 +121,16 @@ def range_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     for band in (own, own + 1):
         if most[band] == 0 or (band > own and 100 * n < percent * lows[band]):
             continue
+        partner = min(int(lows[band + 1]) - 1, 100 * n // percent)
+        differences = (100 - percent) * (n + partner) // (100 + percent)
         count = int(ranges[band])
         part = ((grams >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
         head = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
         content = np.add.reduceat(mix(grams ^ np.uint64(BASE)), head)
         used = part[head]
-        if len(head) <= most[band]:
+        if len(head) > differences:
+            used, content = used[: differences + 1], content[: differences + 1]
+        else:
             # So few ranges hold anything that the equal one may be empty.
             empty = np.setdiff1d(np.arange(count, dtype=np.uint64), used)
             used = np.append(used, empty)
@@ -282,8 +291,9 @@ def link_similar_texts(
     texts = docs.select(
         F.col(f"`{id_column}`").cast("long").alias("id"), F.col(f"`{text_column}`").cast("string").alias("text")
     )
-    sets = saved(texts.mapInArrow(describe, "id long, size long, whole long, keys array<long>"))
-    points = sets.filter("size > 0 and id is not null")
+    keyed, remove_keyed = saved_for_now(texts.mapInArrow(describe, "id long, size long, whole long, keys array<long>"))
+    sets = saved(keyed.select("id", "size"))
+    points = keyed.filter("size > 0 and id is not null")
 
     # Texts with equal sets: all point to the first of them, which stands for them.
     # As the firsts are a table of their own, Spark can split the join of a very large group.
@@ -297,15 +307,16 @@ def link_similar_texts(
     )
     repeats = equal.select(F.col("a").alias("id"), "size", "whole")
     standing = points.join(repeats, ["id", "size", "whole"], "left_anti")
-    # Content that very many texts share is a table of its own for the same reason.
-    contents = standing.select("id", F.explode("keys").alias("key"))
+    # The contents are shuffled once, for finding the first text of each and for joining it back.
+    contents = standing.select("id", F.explode("keys").alias("key")).repartition("key")
     shared = contents.groupBy("key").agg(F.min("id").alias("family"), F.max("id").alias("last"))
     families = saved(
-        contents.join(saved(shared.filter("family <> last").drop("last")), "key")
+        contents.join(shared.filter("family <> last").drop("last").hint("shuffle_hash"), "key")
         .filter("family <> id")
         .select("family", "id")
         .distinct()
     )
+    remove_keyed()
     # A table of its own, so that Spark can split the join of a very large family.
     trees = saved(families.groupBy("family").agg(F.ceil(F.count("*") / TREE_TEXTS).alias("trees")))
     tree = F.xxhash64("family", F.col("slot"))
