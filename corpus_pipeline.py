@@ -2,7 +2,8 @@
 
 ``STAGES`` names the steps in order. Each takes (spark, docs, tables folder) and
 returns the documents that go on, with the columns they came with; the last one
-adds piece ids.
+adds piece ids. Documents without text end at the first stage; an empty table gives
+an empty result.
 """
 
 from __future__ import annotations
@@ -26,10 +27,15 @@ def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The first document of each group that shares 80% of its five-word shingles."""
-    groups = link_similar_texts(docs)
-    others = groups.filter("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group that shares 80% of its five-word shingles.
+
+    Documents are told apart by id and text, so a text is not lost because another
+    one with the same id has a copy. Rows that repeat both stay together.
+    """
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    groups = link_similar_texts(keyed.select("_key", "text"), id_column="_key")
+    others = groups.filter("component_id <> _key").select("_key").distinct()
+    return keyed.join(others, "_key", "left_anti").select(*docs.columns)
 
 
 def masked_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
