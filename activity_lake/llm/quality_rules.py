@@ -33,8 +33,8 @@ STOP_WORDS = {
     "fi": "ja on ei että oli se hän mutta ovat myös kun",
     "id": "yang dan di ini itu dengan untuk tidak dari dalam",
 }
-#: Letters of other languages, for which there is no list.
-OTHER_LETTERS = r"[\p{L}&&[^A-Za-z\u00C0-\u00FF\u0152\u0153]]+"
+#: Letters for which there is no list: all but those of Western Europe. The gap leaves out punctuation and symbols.
+OTHER_LETTERS = r"[\u0100-\u0151\u0154-\u1FFF\u2C00-\uD7FF]+"
 
 
 @dataclass(frozen=True)
