@@ -11,13 +11,15 @@ batch it reloads, and so on.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from activity_lake.functions.periods import month_range
 from activity_lake.ledger import ledger as ledger_ops
 from activity_lake.operators import labels as label_ops
-from activity_lake.operators import quality, reports, sessions
+from activity_lake.operators import quality, reports, sessions, shop
 from activity_lake.operators.dedup import deduplicate as dedup_rows
 from activity_lake.schema import EVENT_COLUMNS, LABEL_COL, STORE_COLUMNS
 from activity_lake.session import require_utc, shared_scratch
@@ -29,6 +31,7 @@ ZONE = "Asia/Seoul"
 GRAIN = "day"
 BATCH_PERIOD = "2019-Dec"
 CHECKED_PERIODS = ("2019-Oct", "2019-Nov", "2019-Dec")
+FORECAST_START = dt.date(2019, 12, 15)
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -325,3 +328,33 @@ def weekly_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per week of first activity, how many users come back in each later week."""
     require_utc(spark)
     return reports.weekly_retention(stored_table(spark, tables_dir), ZONE)
+
+
+def abandoned_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products left in users' carts, for reminder mails."""
+    return shop.abandoned_carts(stored_table(spark, tables_dir))
+
+
+def best_sellers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best-selling products of each week and top-level category."""
+    require_utc(spark)
+    return shop.best_sellers(stored_table(spark, tables_dir), ZONE)
+
+
+def price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every price of each product with the time span in which it applied."""
+    return shop.price_history(stored_table(spark, tables_dir))
+
+
+def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Buyers scored by how recently, how often and for how much they bought."""
+    found = shop.buyers(stored_table(spark, tables_dir))
+    path = f"{shared_scratch(spark)}/buyers"
+    found.write.parquet(path)
+    return shop.score_buyers(spark.read.schema(found.schema).parquet(path))
+
+
+def forecast_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases expected per category and day in the two weeks after the stored data."""
+    require_utc(spark)
+    return shop.forecast_demand(stored_table(spark, tables_dir), ZONE, FORECAST_START)

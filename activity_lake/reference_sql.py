@@ -400,6 +400,54 @@ SELECT strftime(cohort, '%Y-%m-%d') AS cohort_week, CAST((week - cohort) // 7 AS
        count(*) AS n_users, count(*) / any_value(size) AS share
 FROM active JOIN first_week USING (user_id) JOIN sizes USING (cohort) GROUP BY cohort, week"""
 
+ABANDONED_CARTS_SQL = """
+WITH e AS (SELECT * FROM activity_store WHERE user_id IS NOT NULL AND product_id IS NOT NULL AND event_time IS NOT NULL),
+c AS (SELECT user_id, product_id, max(event_time) AS carted_at FROM e WHERE event_type = 'cart' GROUP BY ALL)
+SELECT *, (SELECT min(price) FROM e WHERE e.user_id = c.user_id AND e.product_id = c.product_id
+           AND e.event_type = 'cart' AND e.event_time = c.carted_at) AS price
+FROM c WHERE NOT EXISTS (SELECT 1 FROM e WHERE e.user_id = c.user_id AND e.product_id = c.product_id
+                         AND e.event_type IN ('remove_from_cart', 'purchase') AND e.event_time >= c.carted_at)"""
+
+# Purchases with a time, each event once.
+PURCHASES_CTE = f"""{STORE_CTE},
+purchases AS (SELECT *, split_part(category_code, '.', 1) AS category, event_time + INTERVAL 9 HOUR AS local_time FROM store
+              WHERE event_type = 'purchase' AND event_time IS NOT NULL
+              QUALIFY row_number() OVER (PARTITION BY event_time, user_id, product_id, event_type, user_session
+              ORDER BY category_id NULLS LAST, category_code NULLS LAST, brand NULLS LAST, price NULLS LAST) = 1)"""
+
+BEST_SELLERS_SQL = f"""WITH {PURCHASES_CTE},
+counts AS (SELECT strftime(date_trunc('week', local_time), '%Y-%m-%d') AS week, category, product_id, count(*) AS n_purchases
+           FROM purchases WHERE product_id IS NOT NULL GROUP BY ALL)
+SELECT *, row_number() OVER (PARTITION BY week, category ORDER BY n_purchases DESC, product_id) AS position
+FROM counts QUALIFY position <= 10"""
+
+PRICE_HISTORY_SQL = f"""WITH {STORE_CTE},
+instants AS (SELECT product_id, event_time, min(price) AS price FROM store
+             WHERE product_id IS NOT NULL AND event_time IS NOT NULL AND price IS NOT NULL AND NOT isnan(price) GROUP BY ALL),
+starts AS (SELECT * FROM instants
+           QUALIFY price IS DISTINCT FROM lag(price) OVER (PARTITION BY product_id ORDER BY event_time))
+SELECT product_id, price, event_time AS valid_from,
+       lead(event_time) OVER (PARTITION BY product_id ORDER BY event_time) AS valid_to FROM starts"""
+
+CUSTOMER_SEGMENTS_SQL = f"""WITH {PURCHASES_CTE},
+b AS (SELECT user_id, max(event_time) AS last_purchase, count(*) AS n_purchases,
+             CAST(coalesce(sum(CASE WHEN NOT isnan(price) THEN CAST(round(price * 100) AS BIGINT) END), 0) AS BIGINT) AS revenue_cents
+      FROM purchases WHERE user_id IS NOT NULL GROUP BY user_id)
+SELECT *, 1 + 5 * (rank() OVER (ORDER BY last_purchase) - 1) // count(*) OVER () AS recency,
+       1 + 5 * (rank() OVER (ORDER BY n_purchases) - 1) // count(*) OVER () AS frequency,
+       1 + 5 * (rank() OVER (ORDER BY revenue_cents) - 1) // count(*) OVER () AS monetary FROM b"""
+
+DEMAND_FORECAST_SQL = f"""WITH {PURCHASES_CTE},
+sold AS (SELECT category, DATE '2019-12-15' - CAST(local_time AS DATE) AS age FROM purchases),
+categories AS (SELECT DISTINCT category FROM sold WHERE age > 0),
+weeks AS (SELECT c.category, w, count(s.age) AS n FROM categories c CROSS JOIN range(8) r(w)
+          LEFT JOIN sold s ON s.category IS NOT DISTINCT FROM c.category AND s.age BETWEEN 7 * w + 1 AND 7 * w + 7 GROUP BY ALL),
+levels AS (SELECT category, median(n) / 7 AS level, sum(n) AS total FROM weeks GROUP BY category)
+SELECT l.category, strftime(DATE '2019-12-15' + CAST(ahead AS INT), '%Y-%m-%d') AS forecast_date,
+       level * CASE WHEN total > 0 THEN 0.5 + 3.5 * (SELECT count(*) FROM sold s WHERE s.category IS NOT DISTINCT FROM l.category
+           AND s.age BETWEEN 1 AND 56 AND (s.age + ahead) % 7 = 0) / total ELSE 1 END AS n_purchases
+FROM levels l CROSS JOIN range(14) r(ahead)"""
+
 # Query name -> reference SQL, for the queries of activity_lake.queries.
 BY_QUERY = {
     "parse_event_time": PARSE_EVENT_TIME_SQL,
@@ -445,4 +493,9 @@ BY_QUERY = {
     "also_viewed": ALSO_VIEWED_SQL,
     "product_catalog": PRODUCT_CATALOG_SQL,
     "weekly_retention": WEEKLY_RETENTION_SQL,
+    "abandoned_carts": ABANDONED_CARTS_SQL,
+    "best_sellers": BEST_SELLERS_SQL,
+    "price_history": PRICE_HISTORY_SQL,
+    "customer_segments": CUSTOMER_SEGMENTS_SQL,
+    "forecast_demand": DEMAND_FORECAST_SQL,
 }

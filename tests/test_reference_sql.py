@@ -24,7 +24,8 @@ def test_query_matches_reference_sql(spark, sf001, name):
      "reconcile_store_rows", "partition_skew", "failed_loads", "current_load_status", "shared_partitions",
      "period_load_report", "quarantine_bad_rows", "funnel_by_day", "category_daily_revenue",
      "sessions_across_days", "price_changes", "crawler_share_by_day",
-     "build_session_table", "session_paths", "also_viewed", "product_catalog", "weekly_retention"],
+     "build_session_table", "session_paths", "also_viewed", "product_catalog", "weekly_retention",
+     "abandoned_carts", "best_sellers", "price_history", "customer_segments", "forecast_demand"],
 )
 def test_query_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     spark.conf.set("spark.sql.session.timeZone", "UTC")
