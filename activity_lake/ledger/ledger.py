@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from activity_lake.schema import (
@@ -21,6 +21,7 @@ from activity_lake.schema import (
     STARTED,
     SUCCESS,
     TYPE_FILE,
+    WITHDRAWN,
 )
 from activity_lake.session import path_exists
 
@@ -88,11 +89,18 @@ def current_load_status(ledger: DataFrame) -> DataFrame:
     return latest.select(*GROUP_COLUMNS, *[F.col(f"_row.{c}").alias(c) for c in rest])
 
 
+def standing_outcomes(ledger: DataFrame) -> DataFrame:
+    """Ledger rows that no later withdrawal of the same load has taken back."""
+    taken_back = F.max(F.when(F.col("status") == WITHDRAWN, F.col("id"))).over(Window.partitionBy(*GROUP_COLUMNS))
+    return ledger.withColumn("_taken_back", taken_back).where("_taken_back is null or id > _taken_back").drop("_taken_back")
+
+
 def failed_loads(ledger: DataFrame) -> DataFrame:
     """Period loads whose current outcome is a failure or an unfinished start.
 
-    Groups with a success anywhere in their history are not listed.
+    Groups with a success anywhere in their history, since the last withdrawal, are not listed.
     """
+    ledger = standing_outcomes(ledger)
     succeeded = ledger.where(F.col("status") == SUCCESS).select(*GROUP_COLUMNS).distinct()
     current = current_load_status(ledger).where(
         (F.col("type") == TYPE_FILE) & F.col("status").isin(FAILURE, STARTED)
@@ -107,12 +115,12 @@ def exclude_loaded(ledger: DataFrame, periods: Sequence[str], zone: str, grain:
     """Periods still to load, with whether a ``started`` row exists for them.
 
     A period is skipped when a ``success`` row matches the exact (grain,
-    period, zone); failure rows never block. The ledger side is reduced to
+    period, zone) that was not withdrawn; failure rows never block. The ledger side is reduced to
     one row per period before the join, so the join input is tiny.
     """
     spark = ledger.sparkSession
     wanted = spark.createDataFrame([(p, i) for i, p in enumerate(periods)], "period string, _ord int")
-    mine = ledger.where((F.col("partition_key") == grain) & (F.col("timezone") == zone))
+    mine = standing_outcomes(ledger).where((F.col("partition_key") == grain) & (F.col("timezone") == zone))
     marks = mine.groupBy(F.col("process_name").alias("period")).agg(
         F.max(F.col("status") == SUCCESS).alias("_done"),
         F.max(F.col("status") == STARTED).alias("_started"),

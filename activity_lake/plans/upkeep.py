@@ -1,6 +1,6 @@
-"""Changes to data already stored: erasing users and rebuilding damaged partitions.
+"""Changes to data already stored: erasing users, withdrawing months, rebuilding damaged partitions.
 
-Both first find the partitions concerned, then write only those anew, so their
+All first find the partitions concerned, then write only those anew, so their
 cost follows the change and not the size of the store.
 """
 
@@ -9,13 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from activity_lake.ledger.ledger import exclude_loaded, read_ledger, record_loads
+from activity_lake.catalog.tables import repair_partitions
+from activity_lake.ledger.ledger import exclude_loaded, read_ledger, record_loads, standing_outcomes
 from activity_lake.operators.labels import with_partition
 from activity_lake.plans.jobs import Job
-from activity_lake.schema import LABEL_COL, SUCCESS, TYPE_FILE
+from activity_lake.schema import LABEL_COL, SUCCESS, TYPE_FILE, WITHDRAWN
 from activity_lake.session import require_utc
-from activity_lake.sinks.parquet import clear_replaced, replace_partitions
-from activity_lake.sources.csv import read_months
+from activity_lake.sinks.parquet import clear_replaced, replace_partitions, was_replaced
+from activity_lake.sources.csv import MissingPeriodError, period_files, read_layout_groups, read_months
 from activity_lake.sources.store import files_schema, label_filter, partition_folders, read_folders, read_store
 from activity_lake.streaming.ingest import unfinished_arrivals
 
@@ -93,3 +94,47 @@ def rebuild_damaged_days(spark: SparkSession, job: Job) -> list[str | None]:
     todo = exclude_loaded(read_ledger(spark, job.ledger), job.periods, job.zone, job.grain).collect()
     record_loads(spark, job.ledger, [(job.grain, row["period"], SUCCESS, "", job.zone, TYPE_FILE) for row in todo])
     return labels
+
+
+def withdraw_month(spark: SparkSession, job: Job, period: str, table: str | None = None) -> list[str | None]:
+    """Take the rows of one loaded month (``2020-Jan``) out of the store of ``job`` again.
+
+    The files of the month must still lie in the landing folder as they were loaded:
+    each of their rows is removed from the store once, so equal rows that other months
+    brought stay. Only days that the month has rows for are written anew. Its load is
+    recorded as withdrawn, and the next normal load reads it again. A month that is
+    not loaded changes nothing. A run that stopped halfway is finished by the next
+    one, which does not remove rows twice. ``table`` names a published table to
+    switch. Returns the labels rewritten.
+    """
+    require_utc(spark)
+    job.validate()
+    loads = standing_outcomes(read_ledger(spark, job.ledger)).where(
+        (F.col("partition_key") == job.grain)
+        & (F.col("timezone") == job.zone)
+        & (F.col("process_name") == period)
+        & (F.col("status") == SUCCESS)
+    )
+    load = loads.agg(F.max("id")).first()[0]
+    if load is None:
+        return []
+    labels: list[str | None] = []
+    mark = f"withdrawn-{period}-{load}"
+    if not was_replaced(spark, job.root, mark):
+        files = period_files(spark, job.landing_root, period, period)[period]
+        if not files:
+            raise MissingPeriodError(f"no data file for period {period} under {job.landing_root}")
+        tagged = [(period, uri, header) for uri, header in files]
+        rows = read_layout_groups(spark, tagged, job.schema, job.time_col, any_columns=True).drop("_tag")
+        month = with_partition(rows, job.zone, job.grain, job.time_col)
+        current = partition_folders(spark, job.root)
+        labels = [row[0] for row in month.select(LABEL_COL).distinct().collect() if row[0] in current]
+        folders = [current[label] for label in labels]
+        stored = read_folders(spark, folders, files_schema(spark, folders)) if folders else None
+        if stored is not None:
+            same = [F.col(c) if c in month.columns else F.lit(None).alias(c) for c in stored.columns]
+            replace_partitions(stored.exceptAll(month.select(*same)), job.root, labels, mark=mark)
+    if table is not None:
+        repair_partitions(spark, table)
+    record_loads(spark, job.ledger, [(job.grain, period, WITHDRAWN, "", job.zone, TYPE_FILE)])
+    return labels

@@ -78,6 +78,7 @@ LEDGER_COLUMNS = [f.name for f in LEDGER_SCHEMA.fields]
 SUCCESS = "success"
 FAILURE = "failure"
 STARTED = "started"
+WITHDRAWN = "withdrawn"
 TYPE_FILE = "file"
 TYPE_HIVE = "hive"
 

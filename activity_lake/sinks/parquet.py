@@ -30,13 +30,13 @@ from activity_lake.catalog.tables import create_external_table, quote_ident, rep
 from activity_lake.operators.dedup import deduplicate
 from activity_lake.operators.labels import with_partition
 from activity_lake.schema import LABEL_COL, MERGE_KEY, STORE_COLUMNS, STORE_SCHEMA, SURVIVOR_ORDER
-from activity_lake.session import list_dirs, make_dirs, path_exists, remove_path
+from activity_lake.session import list_dirs, make_dirs, path_exists, remove_path, write_marker
 from activity_lake.sources.store import (
-    DEFAULT_PARTITION,
     complete_versions,
     files_schema,
     labelled_dirs,
     partition_dir,
+    partition_files,
     partition_folders,
     read_folders,
     store_root,
@@ -103,7 +103,9 @@ def append_partitions(
         _writer(rows, rebalance).mode("append").parquet(root)
 
 
-def _write_version(rows: DataFrame, root: str, labels: Iterable[str | None], rebalance: bool = True) -> str:
+def _write_version(
+    rows: DataFrame, root: str, labels: Iterable[str | None], rebalance: bool = True, mark: str | None = None
+) -> str:
     """Write a new version folder and return it; ``labels`` without rows in it become empty."""
     spark, base = rows.sparkSession, versions_root(root)
     _note_columns(rows, root)
@@ -112,6 +114,8 @@ def _write_version(rows: DataFrame, root: str, labels: Iterable[str | None], reb
     try:
         for label in labels:
             make_dirs(spark, partition_dir(version, label))
+        if mark is not None:
+            write_marker(spark, f"{version}/_{mark}")
         _writer(rows, rebalance).mode("append").parquet(version)
     except Exception:
         remove_path(spark, version)
@@ -120,21 +124,27 @@ def _write_version(rows: DataFrame, root: str, labels: Iterable[str | None], reb
 
 
 def replace_partitions(
-    rows: DataFrame, root: str, labels: Iterable[str | None] = (), table: str | None = None
+    rows: DataFrame, root: str, labels: Iterable[str | None] = (), table: str | None = None, mark: str | None = None
 ) -> list[str | None]:
     """Make ``rows`` the full contents of their partitions; leave all others.
 
     Partitions of ``labels`` without rows end up empty. ``table`` names a
     published table to switch to the new contents; without it, the next
-    ``publish_table`` does so. Returns the labels replaced.
+    ``publish_table`` does so. ``mark`` names the change, so that ``was_replaced``
+    can tell a restarted run that it is done. Returns the labels replaced.
     """
     spark = rows.sparkSession
-    version = _write_version(rows, root, labels)
+    version = _write_version(rows, root, labels, mark=mark)
     if table is not None:
         repair_partitions(spark, table)
     return list(labelled_dirs(spark, version))
 
 
+def was_replaced(spark: SparkSession, root: str, mark: str) -> bool:
+    """Whether a change of partitions with this ``mark`` is in force."""
+    return any(path_exists(spark, f"{version}/_{mark}") for version in complete_versions(spark, root))
+
+
 def overwrite_partitions(df: DataFrame, root: str, table: str | None = None) -> list[str | None]:
     """Replace exactly the partitions a labelled batch has rows for with those rows."""
     return replace_partitions(df.select(*STORE_COLUMNS), root, table=table)
@@ -209,17 +219,8 @@ def deduplicate_store(
 
 def _partition_files(spark: SparkSession, folders: Iterable[str], target_file_bytes: int) -> DataFrame:
     """(label, files, needed) of each partition folder: its data files and how many its size needs."""
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.parquet")
-        .option("recursiveFileLookup", "true")
-        .load(list(folders))
-    )
-    name = F.url_decode(F.regexp_extract("path", f"/{LABEL_COL}=([^/]*)/[^/]*$", 1))
     needed = F.ceil(F.sum("length") / target_file_bytes)
-    return files.groupBy(F.nullif(name, F.lit(DEFAULT_PARTITION)).alias("label")).agg(
-        F.count(F.lit(1)).alias("files"), needed.alias("needed")
-    )
+    return partition_files(spark, folders).groupBy("label").agg(F.count(F.lit(1)).alias("files"), needed.alias("needed"))
 
 
 def _dealt_to_files(rows: DataFrame, needed: dict[str | None, int]) -> DataFrame:

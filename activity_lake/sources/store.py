@@ -98,6 +98,16 @@ def read_folders(spark: SparkSession, folders: Iterable[str], schema: StructType
     return reduce(DataFrame.unionByName, scans) if scans else empty_store(spark, schema)
 
 
+def partition_files(spark: SparkSession, folders: Iterable[str]) -> DataFrame:
+    """``label``, ``path`` and ``length`` of every data file in partition directories; none is opened."""
+    folders = list(folders)
+    if not folders:
+        return spark.createDataFrame([], "label string, path string, length bigint")
+    reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true")
+    name = F.url_decode(F.regexp_extract("path", f"/{LABEL_COL}=([^/]*)/[^/]*$", 1))
+    return reader.load(folders).select(F.nullif(name, F.lit(DEFAULT_PARTITION)).alias("label"), "path", "length")
+
+
 def read_store(spark: SparkSession, root: str, schema: StructType = STORE_SCHEMA) -> DataFrame:
     """Every stored row of the store at ``root``; empty when nothing was written yet."""
     if path_exists(spark, versions_root(root)):

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from activity_lake.ledger.ledger import read_ledger
 from activity_lake.operators import sessions
+from activity_lake.operators.reports import daily_activity_summary
 from activity_lake.plans import jobs, upkeep
+from activity_lake.plans.daily_report import read_daily_report, refresh_daily_report
 from activity_lake.sinks import parquet as sinks
 from activity_lake.sources.csv import MissingPeriodError
 from activity_lake.sources.store import partition_folders, read_store, versions_root
@@ -121,3 +123,44 @@ def test_a_long_session_is_paired_in_blocks(utc, monkeypatch):
     want = {(p, i, q, n) for p, others in together.items()
             for i, (q, n) in enumerate(sorted(others.items(), key=lambda item: (-item[1], item[0]))[:5], 1)}
     assert set(map(tuple, sessions.also_viewed(store_rows(utc, rows + rows)).collect())) == want
+
+
+def test_a_withdrawn_month_leaves_equal_rows_of_others_and_can_be_loaded_again(utc, monkeypatch):
+    shared, own = _line("2019-11-01 01:00:00"), _line("2019-11-02 01:00:00")
+    landing = _months({"2019-Oct": [shared, _line("2019-10-05 01:00:00"), _line("no time")],
+                       "2019-Nov": [shared, own, own, _line("no time")]})
+    job = jobs.Job(landing, f"{scratch()}/out", "2019-Oct", "2019-Nov")
+    jobs.load_months(utc, job)
+    whole = multiset(read_store(utc, job.root))
+    untouched = partition_folders(utc, job.root)["2019-10-05"]
+
+    # The first run stops after it has changed the store and before it records that.
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(upkeep, "record_loads", stop)
+        with pytest.raises(KeyboardInterrupt):
+            upkeep.withdraw_month(utc, job, "2019-Nov")
+    upkeep.withdraw_month(utc, job, "2019-Nov")
+    left = Counter(row["partition_date"] for row in read_store(utc, job.root).collect())
+    assert left == {"2019-11-01": 1, "2019-10-05": 1, None: 1}
+    assert partition_folders(utc, job.root)["2019-10-05"] == untouched
+    assert upkeep.withdraw_month(utc, job, "2019-Nov") == []
+    assert [o.status for o in jobs.load_months(utc, job)] == ["skipped", "success"]
+    assert multiset(read_store(utc, job.root)) == whole
+    assert set(upkeep.withdraw_month(utc, job, "2019-Nov")) == {"2019-11-01", "2019-11-02", None}
+
+
+def test_the_daily_report_follows_the_store(utc):
+    root, report = f"{scratch()}/store", f"{scratch()}/report"
+    assert read_daily_report(utc, report).count() == 0 and refresh_daily_report(utc, root, report) == []
+    sinks.append_partitions(store_rows(utc, [_event("2019-10-01", 7), _event("2019-10-02", 8), _event(None, 7)]), root)
+    assert set(refresh_daily_report(utc, root, report)) == {"2019-10-01", "2019-10-02", None}
+    sinks.append_partitions(store_rows(utc, [_event("2019-10-01", 7), _event("2019-10-03", 9)]), root)
+    assert set(refresh_daily_report(utc, root, report)) == {"2019-10-01", "2019-10-03"}
+    sinks.merge_partitions(utc, store_rows(utc, [_event(None, 7)]), root)
+    sinks.replace_partitions(store_rows(utc, []), root, ["2019-10-02"])
+    assert refresh_daily_report(utc, root, report) == [None]
+    assert multiset(read_daily_report(utc, report)) == multiset(daily_activity_summary(read_store(utc, root)))
+    assert refresh_daily_report(utc, root, report) == []
