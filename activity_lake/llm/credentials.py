@@ -3,9 +3,9 @@
 Some strings give themselves away: assigned passwords, cloud access ids, long
 hexadecimal keys. Others are weak evidence alone: a user name, an endpoint, a
 random-looking string. A weak candidate is reported only when complementary
-parts of a credential lie within the same stretch of text: an identifier with a
-secret, an endpoint with both. Parts are intervals of the text and are joined on
-the ``SCOPE``-character scopes that they start in.
+parts of a credential lie near it: a secret by an identifier, an identifier by a
+secret, both by an endpoint. Near means that the two start at most ``SCOPE``
+characters apart, wherever in the text they are.
 
 Everything is one Spark expression on the text, without user functions or a
 shuffle. Cheap substring tests come first, so clean text costs little.
@@ -87,27 +87,39 @@ def _any(text: Column, *words: str) -> Column:
     return found
 
 
-def _linked(text: Column, strong: Column) -> Column:
-    """Spans of the weak candidates that complementary parts support."""
+def _scopes(*parts: Column) -> Column:
+    """Stretches (first, last) of the text in which a part starts at most ``SCOPE`` characters away.
+
+    Scopes that touch are one, so there are at most as many as the text has room for.
+    """
 
-    def scopes(*parts: Column) -> Column:
-        return F.array_distinct(F.transform(F.concat(*parts), lambda part: F.floor(part["start"] / SCOPE)))
+    def merged(starts: Column) -> Column:
+        def apart(start: Column, other: Column) -> Column:
+            return other.isNull() | (F.abs(start - other) > 2 * SCOPE)
 
-    def beside(part: Column, others: Column) -> Column:
-        scope = F.floor(part["start"] / SCOPE)
-        return F.arrays_overlap(F.array(scope - 1, scope, scope + 1), others)
+        firsts = F.filter(starts, lambda x, i: apart(x, F.get(starts, i - 1)))
+        lasts = F.filter(starts, lambda x, i: apart(x, F.get(starts, i + 1)))
+        return F.zip_with(firsts, lasts, lambda x, y: F.struct((x - SCOPE).alias("first"), (y + SCOPE).alias("last")))
+
+    return bind(F.array_sort(F.transform(F.concat(*parts), lambda part: part["start"])), merged)
 
-    def report(identities: Column, keys: Column, endpoints: Column) -> Column:
-        names = scopes(identities, strong["access"])
-        secrets = scopes(keys, strong["assign"])
 
+def _within(part: Column, scopes: Column) -> Column:
+    return F.exists(scopes, lambda scope: part["start"].between(scope["first"], scope["last"]))
+
+
+def _linked(text: Column, strong: Column) -> Column:
+    """Spans of the weak candidates that complementary parts support."""
+
+    def report(identities: Column, keys: Column, endpoints: Column) -> Column:
         def supported(names: Column, secrets: Column) -> Column:
             return F.concat(
-                F.filter(identities, lambda part: beside(part, secrets)),
-                F.filter(keys, lambda part: beside(part, names)),
-                F.filter(endpoints, lambda part: beside(part, names) & beside(part, secrets)),
+                F.filter(identities, lambda part: _within(part, secrets)),
+                F.filter(keys, lambda part: _within(part, names)),
+                F.filter(endpoints, lambda part: _within(part, names) & _within(part, secrets)),
             )
 
+        names, secrets = _scopes(identities, strong["access"]), _scopes(keys, strong["assign"])
         return bind(names, lambda n: bind(secrets, lambda s: supported(n, s)))
 
     low = F.lower(text)

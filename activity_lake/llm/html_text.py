@@ -2,16 +2,19 @@
 
 A page is parsed into a tree with the tags that HTML lets authors leave out, what
 a browser hides is dropped, and the rest is laid out: a line per block, an empty
-line around paragraphs and headings, markers and indents for lists, columns for
-table cells, and white space as written in preformatted text.
+line around paragraphs and headings, markers and indents for lists, and white space
+as written in preformatted text. The cells of a table are laid out in the same way,
+each on its own, and stand side by side in their columns.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -45,9 +48,15 @@ IMPLIED_ENDS = {
     **{tag: ("p", "td th li div table button") for tag in BLOCKS - {"li", "dt", "dd", "tr", "body", "html"}},
 }
 ENDS = {tag: (frozenset(ended.split()), frozenset(stop.split())) for tag, (ended, stop) in IMPLIED_ENDS.items()}
-INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
+VISIBILITY = re.compile(r"visibility\s*:\s*(visible|hidden|collapse)", re.I)
 SPACE = re.compile(r"[ \t\n\r\f]+")
 
+#: Columns of a table are aligned up to this width; longer text moves the rest of its line.
+WIDEST_COLUMN = 80
+#: The most columns and rows that HTML lets a cell span.
+MOST_COLUMNS, MOST_ROWS = 1000, 65534
+
 
 @dataclass
 class Node:
@@ -56,15 +65,24 @@ class Node:
     start: int = 1
     marker: str = ""
     children: list[Node | str] = field(default_factory=list)
+    visible: bool = True  # its own text; parts of an invisible element can be visible again
+    closed: bool = False  # shows only its summary
+    spans: tuple[int, int] = (1, 1)  # columns and rows of a cell
+    lines: list[str] = field(default_factory=list)  # of a table, once laid out
+
+
+def _number(text: str | None, default: int = 1) -> int:
+    return int(text) if text and text.isascii() and text.isdigit() and len(text) < 10 else default
 
 
 class TreeBuilder(HTMLParser):
-    """Builds the tree of a page; ``root`` is its top."""
+    """Builds the tree of a page; ``root`` is its top, ``tables`` holds outer tables before inner ones."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = Node("html")
         self.open = [self.root]
+        self.tables: list[Node] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.open[-1].tag == "head" and tag not in IN_HEAD:
@@ -76,10 +94,18 @@ class TreeBuilder(HTMLParser):
                 break
             if name in ended:
                 del self.open[depth:]
-        values = dict(attrs)
-        hidden = tag in HIDDEN or "hidden" in values or bool(INVISIBLE.search(values.get("style") or ""))
-        first = values.get("start") or ""
-        node = Node(tag, hidden, int(first) if first.isascii() and first.isdigit() else 1)
+        values, parent = dict(attrs), self.open[-1]
+        style = values.get("style") or ""
+        closed = tag in ("details", "dialog") and "open" not in values
+        hidden = tag in HIDDEN or "hidden" in values or bool(NOT_SHOWN.search(style)) or (closed and tag == "dialog")
+        node = Node(tag, hidden or (parent.closed and tag != "summary"), _number(values.get("start")), closed=closed)
+        said = VISIBILITY.findall(style)
+        node.visible = said[-1].lower() == "visible" if said else parent.visible
+        if tag in ("td", "th"):
+            columns, rows = _number(values.get("colspan")) or 1, _number(values.get("rowspan")) or MOST_ROWS
+            node.spans = min(columns, MOST_COLUMNS), min(rows, MOST_ROWS)
+        if tag == "table":
+            self.tables.append(node)
         self.open[-1].children.append(node)
         if tag not in VOID:
             self.open.append(node)
@@ -99,7 +125,8 @@ class TreeBuilder(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self.open[-1].tag == "head" and SPACE.sub("", data):
             self.open.pop()
-        self.open[-1].children.append(data)
+        if self.open[-1].visible and not self.open[-1].closed:
+            self.open[-1].children.append(data)
 
 
 class Page:
@@ -158,11 +185,11 @@ class Page:
             if tag == "table":
                 self.end_line()
                 self.gap = True
-                for line in table_lines(node):
+                self.preformatted += 1
+                for line in node.lines:
                     self.line.append(line)
-                    self.preformatted += 1
-                    self.end_line()
-                    self.preformatted -= 1
+                    self.end_line(keep=True)
+                self.preformatted -= 1
                 self.gap = True
                 continue
             if tag in BLOCKS:
@@ -187,12 +214,12 @@ class Page:
 def table_lines(table: Node) -> list[str]:
     """Rows of a table with its cells in columns; text outside cells comes first.
 
-    A cell is laid out on one line. A table within a cell becomes part of its text.
+    Tables within its cells must have their ``lines`` already.
     """
-    rows: list[list[str]] = []
+    rows: list[list[Node]] = []
     outside: list[str] = []
     # Nodes with the row they are in; forms and the like may stand between a row and its cells.
-    stack: list[tuple[Node | str, list[str] | None]] = [(child, None) for child in reversed(table.children)]
+    stack: list[tuple[Node | str, list[Node] | None]] = [(child, None) for child in reversed(table.children)]
     while stack:
         node, row = stack.pop()
         if isinstance(node, str):
@@ -200,7 +227,7 @@ def table_lines(table: Node) -> list[str]:
         elif node.hidden:
             continue
         elif node.tag in ("td", "th") and row is not None:
-            row.append(plain_text(node))
+            row.append(node)
         elif node.tag == "caption":
             outside.append(plain_text(node))
         else:
@@ -208,12 +235,60 @@ def table_lines(table: Node) -> list[str]:
                 row = []
                 rows.append(row)
             stack.extend((child, row) for child in reversed(node.children))
-    widths: list[int] = []
-    for row in rows:
-        widths.extend([0] * (len(row) - len(widths)))
-        widths[: len(row)] = map(max, widths, map(len, row))
-    lines = ["  ".join(map(str.ljust, row, widths)).rstrip() for row in rows]
-    return [line for line in (" ".join(outside), *lines) if line]
+    lines = [" ".join(outside)] if outside else []
+    return lines + side_by_side([[(cell.spans, cell_lines(cell)) for cell in row] for row in rows])
+
+
+def cell_lines(cell: Node) -> list[str]:
+    """The text of a cell, laid out like a page of its own."""
+    text = Page().render(Node("div", children=cell.children))
+    return text.split("\n") if text else []
+
+
+def side_by_side(rows: list[list[tuple[tuple[int, int], list[str]]]]) -> list[str]:
+    """Lines of rows of cells, each given as ((columns, rows) that it spans, lines).
+
+    A cell that spans rows keeps its columns free in the later ones; its lines stand
+    in the first. Columns that no cell starts in take no room.
+    """
+    placed: list[list[tuple[int, int, list[str]]]] = []  # first column, end and lines of each cell
+    held: list[tuple[int, int, int]] = []  # first column, end and last row of cells from rows above
+    for number, row in enumerate(rows):
+        held = sorted(cell for cell in held if cell[2] >= number)
+        column, above, cells = 0, iter([*held, (1 << 60, 0, 0)]), []
+        taken = next(above)
+        for (columns, n_rows), lines in row:
+            while taken[0] <= column:
+                column, taken = max(column, taken[1]), next(above)
+            cells.append((column, column + columns, lines))
+            if n_rows > 1:
+                held.append((column, column + columns, number + n_rows - 1))
+            column += columns
+        placed.append(cells)
+
+    starts = sorted({first for cells in placed for first, _, _ in cells})
+    widths = [0] * len(starts)
+    spans = [
+        (bisect_left(starts, end), bisect_left(starts, first), min(max(map(len, lines)), WIDEST_COLUMN))
+        for cells in placed
+        for first, end, lines in cells
+        if lines
+    ]
+    for end, first, width in sorted(spans, key=lambda span: span[0] - span[1]):
+        room = sum(w + 2 for w in widths[first:end] if w) - 2
+        widths[end - 1] += max(0, width - max(room, 0))
+    offsets = dict(zip(starts, accumulate((w + 2 if w else 0 for w in widths), initial=0), strict=False))
+
+    laid_out = []
+    for cells in placed:
+        for i in range(max((len(lines) for _, _, lines in cells), default=0)):
+            line = ""
+            for first, _, lines in cells:
+                if i < len(lines) and lines[i]:
+                    gap = max(offsets[first] - len(line), 2 if line else 0)
+                    line += " " * gap + lines[i]
+            laid_out.append(line)
+    return laid_out
 
 
 def plain_text(node: Node) -> str:
@@ -234,6 +309,8 @@ def visible_text(html: str) -> str:
     builder = TreeBuilder()
     builder.feed(html)
     builder.close()
+    for table in reversed(builder.tables):
+        table.lines = table_lines(table)
     return Page().render(builder.root)
 
 

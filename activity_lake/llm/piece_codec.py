@@ -6,9 +6,9 @@ batches of texts in several threads: character map, white space rules, the
 ``▁`` marker, unigram scores or merges in score order, and byte fallback.
 
 Texts in which single spaces part the words are encoded word by word, each
-distinct word of a batch once. All others go through the pipeline as a whole and
-are verified against the SentencePiece library, which breaks ties between equal
-merges by place; where the two differ, its ids are used.
+distinct word once. All others go through the pipeline as a whole. Whatever is
+encoded, word or text, is verified against the SentencePiece library, which breaks
+ties between equal merges by place; where the two differ, its ids are used.
 """
 
 from __future__ import annotations
@@ -181,8 +181,7 @@ class PieceCodec:
         coded = words.flatten().dictionary_encode()
         distinct, place = coded.dictionary.to_pylist(), coded.indices.to_numpy()
         new = [word for word in distinct if word not in self.known]
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update((word, x.ids) for word, x in zip(new, encoded, strict=True))
+        self.known.update(zip(new, self._encode_whole(new), strict=True))
         found = [self.known[word] for word in distinct]
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
