@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from activity_lake.functions.periods import month_range
 from activity_lake.ledger import ledger as ledger_ops
 from activity_lake.operators import labels as label_ops
-from activity_lake.operators import quality, reports, sessions, shop
+from activity_lake.operators import quality, recommend, reports, sessions, shop
 from activity_lake.operators.dedup import deduplicate as dedup_rows
 from activity_lake.schema import EVENT_COLUMNS, LABEL_COL, STORE_COLUMNS
 from activity_lake.session import require_utc, shared_scratch
@@ -358,3 +358,8 @@ def forecast_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Purchases expected per category and day in the two weeks after the stored data."""
     require_utc(spark)
     return shop.forecast_demand(stored_table(spark, tables_dir), ZONE, FORECAST_START)
+
+
+def recommend_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten products that each user is likely to want next."""
+    return recommend.recommend_products(stored_table(spark, tables_dir))
