@@ -328,7 +328,7 @@ def extract_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
             texts = [None if html is None else visible_text(html) for html in batch.column("html").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string())], ["row", "text"])
 
-    others = [c for c in pages.columns if c not in (html_column, "text")]
+    others = [c for c in pages.columns if c.lower() not in (html_column.lower(), "text")]
     row = F.struct(*[F.col(f"`{c}`") for c in others]) if others else F.struct(F.lit(0).alias("_"))
     packed = pages.select(row.alias("row"), F.col(f"`{html_column}`").cast("string").alias("html"))
     kind = packed.schema["row"].dataType.simpleString()

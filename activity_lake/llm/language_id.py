@@ -159,7 +159,7 @@ def predict_languages(docs: DataFrame, languages: LanguageFilter, text_column: s
             columns = [batch.column("row"), pa.array(names, pa.string()), pa.array(score)]
             yield pa.RecordBatch.from_arrays(columns, ["row", "lang_pred", "score"])
 
-    others = [c for c in docs.columns if c not in (text_column, "lang_pred", "score")]
+    others = [c for c in docs.columns if c != text_column and c.lower() not in ("lang_pred", "score")]
     row = F.struct(*[F.col(f"`{c}`") for c in others]) if others else F.struct(F.lit(0).alias("_"))
     packed = docs.select(row.alias("row"), F.col(f"`{text_column}`").cast("string").alias("text"))
     kind = packed.schema["row"].dataType.simpleString()

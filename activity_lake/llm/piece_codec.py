@@ -260,7 +260,7 @@ def encode_texts(docs: DataFrame, model: bytes, text_column: str = "text") -> Da
     packed = docs.select(row.alias("row"), F.col(f"`{text_column}`").cast("string").alias("text"))
     kind = packed.schema["row"].dataType.simpleString()
     encoded = packed.mapInArrow(of, f"row {kind}, piece_ids array<int>, n_pieces long, decoded_equal boolean")
-    return encoded.select(*[F.col(f"row.`{c}`") for c in docs.columns if c not in results], *results)
+    return encoded.select(*[F.col(f"row.`{c}`") for c in docs.columns if c.lower() not in results], *results)
 
 
 def decode_pieces(rows: DataFrame, model: bytes, ids_column: str = "piece_ids") -> DataFrame:
@@ -279,4 +279,4 @@ def decode_pieces(rows: DataFrame, model: bytes, ids_column: str = "piece_ids")
     packed = rows.select(row.alias("row"), F.col(f"`{ids_column}`").cast("array<int>").alias("ids"))
     kind = packed.schema["row"].dataType.simpleString()
     decoded = packed.mapInArrow(of, f"row {kind}, decoded string")
-    return decoded.select(*[F.col(f"row.`{c}`") for c in rows.columns if c != "decoded"], "decoded")
+    return decoded.select(*[F.col(f"row.`{c}`") for c in rows.columns if c.lower() != "decoded"], "decoded")
