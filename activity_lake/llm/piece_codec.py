@@ -14,10 +14,10 @@ ties between equal merges by place; where the two differ, its ids are used.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +38,9 @@ UNIGRAM, BPE = 1, 2
 #: Encoded words that a worker keeps between batches.
 KNOWN_WORDS = 300_000
 
+#: Bytes of text encoded at a time, which bound the memory of a worker.
+ENCODED_AT_ONCE = 1 << 20
+
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
     """(field number, value) of each field of a protobuf message."""
@@ -145,7 +148,7 @@ class PieceCodec:
         os.environ["RAYON_NUM_THREADS"] = str(threads)
         model = PieceModel.parse(data)
         self.tokenizer, self.by_word = model.tokenizer(), model.words_stand_alone
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}  # 32-bit ids
         self.original = SentencePieceProcessor(model_proto=data)
         spelled = [
             bytes([int(text[3:5], 16)]) if kind == BYTE else text.replace(MARK, " ").encode()
@@ -181,15 +184,15 @@ class PieceCodec:
         coded = words.flatten().dictionary_encode()
         distinct, place = coded.dictionary.to_pylist(), coded.indices.to_numpy()
         new = [word for word in distinct if word not in self.known]
-        self.known.update(zip(new, self._encode_whole(new), strict=True))
+        self.known.update((word, array("i", ids).tobytes()) for word, ids in zip(new, self._encode_whole(new), strict=True))
         found = [self.known[word] for word in distinct]
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        size = np.array([len(x) for x in found])
+        size = np.array([len(x) for x in found]) // 4
         start = np.cumsum(size) - size
         lengths = size[place]
         before = np.cumsum(lengths) - lengths
-        flat = np.fromiter(chain.from_iterable(found), np.int32, size.sum())
+        flat = np.frombuffer(b"".join(found), np.int32)
         ids = flat[np.repeat(start[place] - before, lengths) + np.arange(lengths.sum())]
         heads = np.cumsum(n_words := pc.list_value_length(words).to_numpy()) - n_words
         sizes = np.add.reduceat(lengths, heads)
@@ -248,7 +251,7 @@ def encode_texts(docs: DataFrame, model: bytes, text_column: str = "text") -> Da
 
     def of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(model, threads)
-        for batch in text_slices(batches, most=4 << 20):
+        for batch in text_slices(batches, most=ENCODED_AT_ONCE):
             ids, equal = codec.encode(pc.fill_null(batch.column("text"), ""))
             sizes = pc.list_value_length(ids).cast(pa.int64())
             ids = pc.if_else(batch.column("text").is_valid(), ids, pa.scalar(None, ids.type))
