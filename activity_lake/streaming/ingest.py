@@ -12,8 +12,10 @@ header lacks a column fails the batch instead of being passed over. Hidden files
   idempotent, so a replayed batch changes nothing.
 
 Progress of both lives in the checkpoint folder passed in, which must be
-on shared storage on a cluster. Micro-batches take at most 1000 new files
-by default, so a backlog is worked off in bounded steps.
+on shared storage on a cluster. Appended micro-batches take at most 1000 new
+files by default, so a backlog is worked off in bounded steps. An upsert takes
+all new files at once: each of its micro-batches rewrites the partitions it
+touches, so many small steps would write the same stored rows again and again.
 """
 
 from __future__ import annotations
@@ -137,7 +139,7 @@ def start_upsert(
     zone: str = "Asia/Seoul",
     grain: str = "day",
     available_now: bool = True,
-    max_files_per_trigger: int | None = 1000,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Merge every new landing file's rows into the store, one micro-batch at a time."""
 

@@ -6,8 +6,9 @@ import os
 
 from activity_lake import queries as Q
 from activity_lake.catalog import tables as catalog
+from activity_lake.session import first_line
 from activity_lake.sinks.parquet import append_partitions
-from activity_lake.sources.store import read_partitions, read_store
+from activity_lake.sources.store import complete_versions, read_partitions, read_store
 from activity_lake.streaming import ingest
 from helpers import HEADER, multiset, scratch, write_file
 
@@ -53,6 +54,24 @@ def test_stream_upsert_keeps_one_row_per_key(utc):
     assert rows[1] == (2, 8, 3.0)
 
 
+def test_upsert_rewrites_partitions_once_for_a_backlog_of_any_size(utc):
+    base = scratch()
+    # Made-up events, one in each of more than a thousand files.
+    for i in range(1001):
+        line = f"2019-10-01 00:00:00 UTC,view,{i},1,a,b,1.0,7,s1\n"
+        write_file(f"{base}/landing/2019-Oct.csv/part-{i:05d}.csv", f"{HEADER}\n{line}")
+    ingest.start_upsert(utc, f"{base}/landing", f"{base}/store", f"{base}/ck").awaitTermination()
+    assert read_store(utc, f"{base}/store").count() == 1001
+    assert len(complete_versions(utc, f"{base}/store")) == 1
+
+
+def test_header_lines_of_any_length_are_read_whole(utc):
+    base = scratch()
+    for length in (1, 1023, 1024, 1025, 5000):
+        write_file(f"{base}/{length}.csv", "é" * length + "\r\nrow\n")
+        assert first_line(utc, f"{base}/{length}.csv") == "é" * length + "\r"
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
