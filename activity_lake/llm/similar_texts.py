@@ -15,6 +15,10 @@ A family of many texts is dealt out over several trees, each with the family's
 first text, which ties their groups together. Texts that did not join it are
 then compared with the whole family, one pair of blocks of texts at a time, so
 that no task holds more than two blocks.
+
+Many texts share a range by chance, the more the larger the corpus. So trees are
+first filled with sketches of a few dozen bytes, and a text is only sent to those
+trees in which the sketch of another one is close enough for a link.
 """
 
 from __future__ import annotations
@@ -24,6 +28,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -77,6 +82,57 @@ def ngram_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     return grams, np.searchsorted(of, np.arange(len(offsets)))
 
 
+def parity_sketches(grams: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """For each set bits that tell whether an odd number of its n-grams falls on them.
+
+    Two sets differ in at least as many n-grams as their sketches in bits. A sketch
+    has one to two bits for each n-gram, in a power of two, and 64 at least.
+    """
+    sizes = np.diff(offsets)
+    widths = 64 << np.ceil(np.log2(np.maximum(sizes, 64) / 64)).astype(np.int64)
+    ends = np.append(0, np.cumsum(widths))
+    place = (grams & np.repeat(widths - 1, sizes).astype(np.uint64)).astype(np.int64)
+    odd = np.bincount(np.repeat(ends[:-1], sizes) + place, minlength=ends[-1]) & 1
+    data = np.packbits(odd.astype(bool), bitorder="little")
+    buffers = [None, pa.py_buffer((ends // 8).astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(sizes), buffers)
+
+
+def close_in_tree(
+    trees: np.ndarray, asked: np.ndarray, sizes: np.ndarray, sketches: pa.Array, percent: int
+) -> np.ndarray:
+    """Whether each text may link to another one that it is compared with in its tree.
+
+    Texts are sorted by tree. Sketches of two widths are compared at the smaller one,
+    to which the other is folded; sets that differ more in size do not link.
+    """
+    close = np.zeros(len(trees), bool)
+    if not len(trees):
+        return close
+    heads = np.flatnonzero(np.append(True, trees[1:] != trees[:-1]))
+    all_asked = np.repeat(np.logical_and.reduceat(asked, heads), np.diff(np.append(heads, len(trees))))
+    widths = pc.binary_length(sketches).to_numpy()
+    for width in np.unique(widths):
+        rows = np.flatnonzero((widths == width) | (widths == 2 * width))
+        bits = np.zeros((len(rows), width // 8), np.uint64)
+        for folds in (1, 2):
+            of = widths[rows] == folds * width
+            if of.any():
+                data = np.frombuffer(b"".join(sketches.take(pa.array(rows[of])).to_pylist()), np.uint64)
+                bits[of] = np.bitwise_xor.reduce(data.reshape(-1, folds, width // 8), axis=1)
+        # Every text meets the next one of its tree, then the one after that, and so on.
+        first, step = np.arange(len(rows) - 1), 1
+        while len(first := first[trees[rows[first]] == trees[rows[first + step]]]):
+            a, b = rows[first], rows[first + step]
+            differ = np.bitwise_count(bits[first] ^ bits[first + step]).sum(axis=1, dtype=np.int64)
+            near = (100 + percent) * differ <= (100 - percent) * (sizes[a] + sizes[b])
+            near &= (np.minimum(widths[a], widths[b]) == width) & (all_asked[a] | (asked[a] != asked[b]))
+            close[a[near]] = close[b[near]] = True
+            step += 1
+            first = first[first + step < len(rows)]
+    return close
+
+
 @lru_cache(maxsize=8)
 def size_bands(percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(smallest set size of each band, hash ranges it uses, most differences).
@@ -198,10 +254,26 @@ def groups_in_tree(texts: pa.Array, asked: np.ndarray, words: int, percent: int)
     return first[group]
 
 
-def _tree_links(members: DataFrame, words: int, percent: int) -> DataFrame:
+def _close_members(members: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The ``members`` that may link to another one of their tree, judged by ``sketches``."""
+
+    def of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _closed_batches(batches):
+            trees, sizes = batch.column("tree").to_numpy(), batch.column("size").to_numpy()
+            asked = batch.column("asked").to_numpy(zero_copy_only=False)
+            close = close_in_tree(trees, asked, sizes, batch.column("sketch"), percent)
+            yield batch.select(["tree", "id", "asked"]).filter(pa.array(close))
+
+    rows = members.join(sketches, "id").select("tree", "id", "asked", "size", "sketch")
+    by_tree = rows.repartition("tree").sortWithinPartitions("tree")
+    return by_tree.mapInArrow(of, "tree long, id long, asked boolean").distinct()
+
+
+def _tree_links(members: DataFrame, sketches: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Links ``a`` to ``b``, the smallest id of its group, within each ``tree`` of ``members``.
 
-    ``members`` has the columns tree, id, text and asked.
+    ``members`` has the columns tree, id and asked, ``sketches`` id, size and sketch,
+    ``texts`` id and text.
     """
 
     def of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,7 +284,9 @@ def _tree_links(members: DataFrame, words: int, percent: int) -> DataFrame:
             linked = least != ids
             yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(least[linked])], ["a", "b"])
 
-    return members.repartition("tree").sortWithinPartitions("tree", "id").mapInArrow(of, "a long, b long")
+    # A table of its own, so that Spark knows its size and need not shuffle all texts for a small one.
+    sent = saved(_close_members(members, sketches, percent)).join(texts, "id")
+    return sent.repartition("tree").sortWithinPartitions("tree", "id").mapInArrow(of, "a long, b long")
 
 
 def _block_pairs(members: DataFrame) -> DataFrame:
@@ -244,6 +318,19 @@ def _block_pairs(members: DataFrame) -> DataFrame:
     )
 
 
+def _closed_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches``, which are sorted by tree, in batches that end where a tree ends."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if batch.num_rows:
+            whole = pa.concat_batches([*held, batch])
+            tree = whole.column("tree").to_numpy()
+            last = int(np.searchsorted(tree, tree[-1]))
+            yield whole.slice(0, last)
+            held = [whole.slice(last)]
+    yield from held
+
+
 def _whole_trees(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows of each tree in one batch, from batches sorted by tree."""
     held: list[pa.RecordBatch] = []
@@ -283,16 +370,18 @@ def link_similar_texts(
             keys = [range_keys(s, percent) if len(s) else s for s in sets]
             ends = pa.array(np.cumsum([0, *map(len, keys)]), pa.int32())
             flat = pa.array(np.concatenate(keys).view(np.int64) if keys else np.zeros(0, np.int64))
-            columns = [batch.column("id"), pa.array(np.diff(offsets)), pa.array(whole, pa.int64())]
-            yield pa.RecordBatch.from_arrays(
-                [*columns, pa.ListArray.from_arrays(ends, flat)], ["id", "size", "whole", "keys"]
-            )
+            columns = [batch.column("id"), pa.array(np.diff(offsets)), parity_sketches(grams, offsets)]
+            columns += [pa.array(whole, pa.int64()), pa.ListArray.from_arrays(ends, flat)]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "size", "sketch", "whole", "keys"])
 
     texts = docs.select(
         F.col(f"`{id_column}`").cast("long").alias("id"), F.col(f"`{text_column}`").cast("string").alias("text")
     )
-    keyed, remove_keyed = saved_for_now(texts.mapInArrow(describe, "id long, size long, whole long, keys array<long>"))
-    sets = saved(keyed.select("id", "size"))
+    keyed, remove_keyed = saved_for_now(
+        texts.mapInArrow(describe, "id long, size long, sketch binary, whole long, keys array<long>")
+    )
+    sets = saved(keyed.select("id", "size", "sketch"))
+    sketches = sets.filter("size > 0 and id is not null")
     points = keyed.filter("size > 0 and id is not null")
 
     # Texts with equal sets: all point to the first of them, which stands for them.
@@ -326,9 +415,8 @@ def link_similar_texts(
     )
     members = dealt.select("family", "id", "trees", "slot").unionByName(heads.select("family", "id", "trees", "slot"))
     known = texts.filter("id is not null and text is not null")
-    links = saved(
-        _tree_links(members.select(tree.alias("tree"), "id", F.lit(True).alias("asked")).join(known, "id"), words, percent)
-    )
+    asked = members.select(tree.alias("tree"), "id", F.lit(True).alias("asked"))
+    links = saved(_tree_links(asked, sketches, known, words, percent))
 
     # In families with several trees, texts apart from the first one meet all others.
     # The first text has the smallest id, so those that joined it point to it.
@@ -339,7 +427,7 @@ def link_similar_texts(
         .join(joined, ["family", "id"], "left")
         .select("family", "id", F.coalesce("apart", F.lit(True)).alias("apart"))
     )
-    more = _tree_links(_block_pairs(several).join(known, "id"), words, percent)
+    more = _tree_links(_block_pairs(several), sketches, known, words, percent)
 
     parts = connected_components(links.unionByName(more).unionByName(equal.select("a", "b")))
     return sets.join(parts, F.col("id") == F.col("node"), "left").select(

@@ -34,7 +34,8 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     """
     keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
     groups = link_similar_texts(keyed.select("_key", "text"), id_column="_key")
-    others = groups.filter("component_id <> _key").select("_key").distinct()
+    # A table of its own, so that Spark knows its size and need not shuffle all documents for a small one.
+    others = saved(groups.filter("component_id <> _key").select("_key").distinct())
     return keyed.join(others, "_key", "left_anti").select(*docs.columns)
 
 
