@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from activity_lake.llm.credentials import mask_credentials
 from activity_lake.llm.intermediate import saved
+from activity_lake.llm.membership import without_listed
 from activity_lake.llm.piece_codec import encode_texts
 from activity_lake.llm.quality_rules import apply_quality_rules
 from activity_lake.llm.queries import PIECE_MODEL, vocabulary
@@ -34,9 +35,8 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     """
     keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
     groups = link_similar_texts(keyed.select("_key", "text"), id_column="_key")
-    # A table of its own, so that Spark knows its size and need not shuffle all documents for a small one.
     others = saved(groups.filter("component_id <> _key").select("_key").distinct())
-    return keyed.join(others, "_key", "left_anti").select(*docs.columns)
+    return without_listed(keyed, others, ["_key"]).select(*docs.columns)
 
 
 def masked_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
