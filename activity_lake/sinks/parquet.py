stream_upsert_activity: write the first merge without keeping a copy of the batch

Symptom: The first merge into an empty store, often the whole backlog of files, kept every row on the executors and read the copy twice.
Evidence: The copy only served to find which stored partitions to read, and an empty store has none. Building it cost about as much CPU as parsing the files.
Fix: merge_partitions looks at the store first; if it holds nothing, the batch goes straight through deduplication to the write.
Effect: at 1 GB of input CPU 1354 -> 1066 s, shuffle 4.16 -> 4.15 GB, spill 0.00 -> 0.00 GB, read 4.83 -> 3.59 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4978 -> 3240 s, shuffle 25.20 -> 25.16 GB, spill 0.00 -> 0.00 GB, read 30.72 -> 23.27 GB, longest task 29 -> 22 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 854 -> 1043 s, shuffle 4.15 -> 4.14 GB, spill 0.00 -> 0.00 GB, read 4.82 -> 3.58 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -173,19 +173,25 @@ def merge_partitions(
 
     The incoming batch is read once: Spark keeps it on the executors' disks
     (and reads it anew where one is lost) while its labels tell which stored
-    partitions to read. Merged rows are written once. Returns the labels replaced.
+    partitions to read. Where nothing is stored yet, no labels are needed and the
+    batch is not kept. Merged rows are written once. Returns the labels replaced.
     """
     rank = F.col(priority).cast("int") if priority else F.lit(0)
-    batch = incoming.select(*schema.names, rank.alias("_rank")).persist()
+    batch = incoming.select(*schema.names, rank.alias("_rank"))
+    keyed = [*key, LABEL_COL]
+    current = partition_folders(spark, root)
+    # Further columns are noted before a write, which a batch without rows must not cause.
+    if not current and set(schema.names) <= set(STORE_COLUMNS):
+        merged = deduplicate(batch, keyed, order or [c for c in schema.names if c not in keyed], rank="_rank")
+        return replace_partitions(merged, root, table=table)
+    batch.persist()
     try:
         labels = [r[0] for r in batch.select(LABEL_COL).distinct().collect()]
         if not labels:
             return []
-        current = partition_folders(spark, root)
         folders = [current[label] for label in labels if label in current]
         stored = StructType([*schema.fields, *(f for f in files_schema(spark, folders) if f.name not in schema.names)])
         rows = read_folders(spark, folders, stored).withColumn("_rank", F.lit(_STORED_RANK))
-        keyed = [*key, LABEL_COL]
         union = batch.unionByName(rows, allowMissingColumns=True)
         merged = deduplicate(union, keyed, order or [c for c in stored.names if c not in keyed], rank="_rank")
         return replace_partitions(merged, root, table=table)

@@ -57,6 +57,29 @@ def test_merging_twice_equals_merging_once(utc):
     assert multiset(read_store(utc, root)) == once
 
 
+def test_the_first_merge_reads_its_batch_once_and_keeps_no_copy(utc, monkeypatch):
+    root = os.path.join(scratch(), "store")
+    nulls = [(None, "view", 1, 1, None, None, price, None, None, None) for price in (8.0, None, 7.0)]
+    batch = store_rows(utc, STORED + INCOMING + nulls)
+    read, kept = utc.sparkContext.accumulator(0), []
+    counted = batch.rdd.map(lambda row: read.add(1) or row)
+    persist = type(batch).persist
+    monkeypatch.setattr(type(batch), "persist", lambda df, *level: kept.append(df) or persist(df, *level))
+    labels = sinks.merge_partitions(utc, utc.createDataFrame(counted, batch.schema), root)
+    assert set(labels) == {"2019-10-30", "2019-11-01", "2019-11-02", None}
+    assert read.value == 9 and not kept
+    assert _prices(read_store(utc, root)) == [1.0, 2.0, 3.0, 5.0, 7.0]
+
+
+def test_a_first_merge_without_rows_stores_nothing(utc):
+    root = os.path.join(scratch(), "store")
+    assert sinks.merge_partitions(utc, store_rows(utc, []), root) == []
+    assert read_store(utc, root).isEmpty()
+    sinks.append_partitions(store_rows(utc, STORED), root)
+    sinks.merge_partitions(utc, store_rows(utc, INCOMING), root)
+    assert _prices(read_store(utc, root)) == [1.0, 2.0, 4.0, 5.0]
+
+
 def test_append_keeps_repeats_and_old_files(utc):
     root = _store(utc, STORED)
     old = {f for _, _, fs in os.walk(root) for f in fs}
