@@ -51,6 +51,22 @@ def test_an_unreadable_file_fails_only_its_period(utc, load):
     assert _products(read_store(utc, job.root)) == [1, 3]
 
 
+def test_a_recovery_lists_the_files_of_all_its_months_together(utc, monkeypatch):
+    landing = _landing({"2019-Oct": "2019-10-05", "2019-Nov": "2019-11-05", "2020-Jan": "2020-01-05"})
+    write_file(f"{landing}/2020-Feb.csv/part-0.csv", "")
+    listed, period_files = [], jobs.period_files
+
+    def noted(spark, root, start, end, periods=None):
+        listed.append(periods)
+        return period_files(spark, root, start, end, periods)
+
+    monkeypatch.setattr(jobs, "period_files", noted)
+    job = jobs.Job(landing, f"{scratch()}/out", start="2019-Oct", end="2020-Feb")
+    assert [o.status for o in jobs.recover_months(utc, job)] == ["success", "success", "failure", "success", "success"]
+    assert listed == [["2019-Oct", "2019-Nov", "2019-Dec", "2020-Jan", "2020-Feb"]]
+    assert _products(read_store(utc, job.root)) == [1, 2, 3]
+
+
 def test_insert_survives_a_merge_that_was_interrupted_before_it(utc, monkeypatch):
     landing = _landing({"2019-Oct": "2019-10-05"})
     job = jobs.Job(landing, f"{scratch()}/out", start="2019-Oct", end="2019-Oct", table="interrupted_log")
