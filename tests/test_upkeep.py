@@ -91,6 +91,25 @@ def test_rebuilding_records_a_success_and_needs_all_files(utc):
     assert read_store(utc, job.root).count() == 1
 
 
+def test_a_rebuild_reads_files_of_a_month_never_loaded_once(utc, monkeypatch):
+    repeated, no_time = _line("2019-10-01 01:00:00"), _line("no time", "", "")
+    landing = _months({"2019-Oct": [repeated, repeated, no_time], "2019-Nov": [_line("2019-11-02 01:00:00")]})
+    jobs.load_months(utc, jobs.Job(landing, output := f"{scratch()}/out", "2019-Oct", "2019-Oct"))
+    job = jobs.Job(landing, output, "2019-Oct", "2019-Nov")
+    sinks.overwrite_partitions(store_rows(utc, [_event("2019-10-01", 7), _event(None, 7)]), job.root)
+    read, read_months = utc.sparkContext.accumulator(0), upkeep.read_months
+
+    def counted(*args, **options):
+        rows = read_months(*args, **options)
+        return utc.createDataFrame(rows.rdd.map(lambda row: read.add(1) or row), rows.schema)
+
+    monkeypatch.setattr(upkeep, "read_months", counted)
+    assert set(upkeep.rebuild_damaged_days(utc, job)) == {"2019-10-01", "2019-11-02", None}
+    assert read.value == 4
+    rows = read_store(utc, job.root).collect()
+    assert Counter((r["partition_date"], r["price"]) for r in rows) == {("2019-10-01", 1.0): 2, ("2019-11-02", 1.0): 1, (None, None): 1}
+
+
 def test_new_columns_reach_a_table_published_before(utc):
     landing = _months({"2019-Oct": [_line("2019-10-01 01:00:00")]})
     output = f"{scratch()}/out"
